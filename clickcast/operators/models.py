@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import Param, Params, TypeConverters
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -36,7 +36,8 @@ from clickcast.operators.encoding import (
     indexer_from_labels,
     max_category_count,
 )
-from clickcast.operators.sampling import DEFAULT_SEED, assign_folds, class_counts
+from clickcast.operators.sampling import DEFAULT_SEED, assign_folds, balance_classes, class_counts
+from clickcast.sources.tables import materialize
 
 RANDOM_FOREST = "RANDOM_FOREST"
 LOGISTIC_REGRESSION = "LOGISTIC_REGRESSION"
@@ -207,8 +208,17 @@ def fit_click_model(
         stages = [indexer]
         coded = indexer.transform(persisted)
         if settings.one_hot:
+            # The indexer's metadata names each category by its value, and the encoder cannot name
+            # an indicator after an empty value; plain numeric copies of the codes carry no names.
+            plain = SQLTransformer(
+                statement="SELECT *, "
+                + ", ".join(f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}_code`" for c in FEATURE_COLUMNS)
+                + " FROM __THIS__"
+            )
+            coded = plain.transform(coded)
+            stages.append(plain)
             encoder = OneHotEncoder(
-                inputCols=[indexed_name(c) for c in FEATURE_COLUMNS],
+                inputCols=[indexed_name(c) + "_code" for c in FEATURE_COLUMNS],
                 outputCols=[indexed_name(c) + "_onehot" for c in FEATURE_COLUMNS],
                 dropLast=False, handleInvalid="keep",
             ).fit(coded)
@@ -279,3 +289,34 @@ def feature_importances(model: PipelineModel, columns: Sequence[str] = FEATURE_C
     classifier = model.stages[-1]
     imp = classifier.featureImportances.toArray()
     return [(c, i, float(imp[i])) for i, c in enumerate(columns)]
+
+
+@dataclass
+class EncodedRows:
+    """Balanced rows encoded for a learner: ``impid``, the numeric label and the feature vector."""
+
+    rows: DataFrame
+    labels: list[list[str]]
+    max_codes: int
+
+
+def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
+                          interest_match: str = "substring") -> EncodedRows:
+    """Balance, clean and encode labelled impressions with codes fitted on the kept rows.
+
+    The encoded rows are written once to the shared checkpoint folder, because learners and
+    cross-validation read them many times.
+    """
+    balanced = balance_classes(impressions, seed=seed)
+    cleaned = ImpressionCleaner(interestMatch=interest_match).transform(balanced).select(
+        *[c for c in ("impid",) if c in balanced.columns], LABEL, *feature_inputs()
+    )
+    cleaned = materialize(cleaned)
+    dictionary = fit_category_dictionary(
+        cleaned.select(*[F.col(FEATURE_PREFIX + c).alias(c) for c in FEATURE_COLUMNS]), FEATURE_COLUMNS
+    )
+    labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
+    indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
+    assembled = feature_assembler(FEATURE_COLUMNS, FEATURES).transform(indexer.transform(cleaned))
+    rows = assembled.select(*[c for c in ("impid",) if c in cleaned.columns], LABEL, FEATURES)
+    return EncodedRows(materialize(rows), labels, max_category_count(labels))

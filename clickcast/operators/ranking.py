@@ -10,15 +10,17 @@ running sums in parallel:
 3. add, per (group, slice), the totals of the earlier slices of that group. The slice totals are a
    summary of at most ``slices + number of groups`` rows.
 
-Both uses of the range-partitioned rows read one shuffle (Spark reuses the identical exchange), so
-a row sees the same slice number in steps 2 and 3. When exchange reuse is switched off the rows are
-checkpointed first to keep that guarantee.
+Steps 2 and 3 must see the same slice number for a row, but each branch of a plan may run its own
+range exchange with its own sampled bounds. So the sliced rows are written once to the shared
+checkpoint folder (``DataFrame.checkpoint``) and both steps read them from there; this also cuts
+the lineage. Without a checkpoint folder the sliced rows are cached and materialised instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,20 @@ def _slice_count(df: DataFrame, slices: int | None) -> int:
     return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _fixed_slices(ranged: DataFrame) -> DataFrame:
+    """Pin the slice numbers: checkpoint to the shared folder, or cache when there is none."""
+    spark = ranged.sparkSession
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir() and configured:
+        sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir():
+        return ranged.checkpoint(eager=True)
+    pinned = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
+
+
 def running_sums(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -47,12 +63,11 @@ def running_sums(
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     n = _slice_count(df, slices)
-    spark = df.sparkSession
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols).withColumn(
-        _SLICE, F.spark_partition_id()
+    ranged = _fixed_slices(
+        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols).withColumn(
+            _SLICE, F.spark_partition_id()
+        )
     )
-    if str(spark.conf.get("spark.sql.exchange.reuse", "true")).lower() != "true":
-        ranged = ranged.checkpoint(eager=True)
 
     local_w = (
         Window.partitionBy(_SLICE, *group_cols)

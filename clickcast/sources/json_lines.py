@@ -113,6 +113,13 @@ def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_
     appears when some non-blank line is not a JSON object. Blank lines are ignored.
     """
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(scratch)
-    schema = spark.read.option("mode", "PERMISSIVE").json(scratch).schema
+    # Keys that differ only in case (bidFloor, bidfloor) are separate fields: resolve names
+    # case-sensitively while the schema is inferred, then restore the session's setting.
+    previous = spark.conf.get("spark.sql.caseSensitive", "false")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        schema = spark.read.option("mode", "PERMISSIVE").json(scratch).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "field string, data_type string")
