@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.cleaning import clean_impressions
+from clickcast.plans import sql_fragments as sq
 from clickcast.operators.encoding import (
     feature_array,
     fit_category_dictionary,
@@ -181,3 +182,36 @@ def scoring_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def indexed_columns() -> list[str]:
     return [indexed_name(c) for c in FEATURE_COLUMNS]
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what each job returns.
+_FLAGS = ", ".join(f"{sq.flag_substring_sql(n)} AS C{n}" for n in range(1, 27))
+_TOKEN_FLAGS = ", ".join(f"{sq.flag_token_sql(n)} AS C{n}" for n in range(1, 27))
+NORMALIZE_OS_SQL = f"SELECT impid, os AS os_raw, {sq.os_sql()} AS os FROM impressions"
+ENCODE_LABEL_SQL = f"SELECT impid, label AS label_raw, {sq.label_sql()} AS label FROM impressions"
+BID_FLOOR_BAND_SQL = f"SELECT impid, bidFloor AS bid_raw, {sq.band_sql()} AS band FROM impressions"
+HOUR_OF_DAY_SQL = f"SELECT impid, timestamp AS ts_raw, {sq.hour_sql()} AS hour FROM impressions"
+BANNER_SIZE_CLASS_SQL = f"SELECT impid, size, {sq.size_sql()} AS sizeReset FROM impressions"
+FILL_MEDIA_SQL = f"SELECT impid, media AS media_raw, {sq.media_sql()} AS media FROM impressions"
+INTEREST_FLAGS_SQL = f"SELECT impid, interests, {_FLAGS} FROM impressions"
+INTEREST_FLAGS_TOKEN_SQL = f"SELECT impid, interests, {_TOKEN_FLAGS} FROM impressions"
+CLEAN_IMPRESSIONS_SQL = sq.cleaned_sql("impressions")
+SELECT_CLASS_ROWS_SQL = f"SELECT impid, {sq.label_sql()} AS label, publisher, timestamp FROM impressions WHERE label"
+CLASS_WEIGHTS_SQL = (
+    "WITH r AS (SELECT CAST(count(*) FILTER (WHERE label) AS DOUBLE) / count(*) AS rate FROM impressions) "
+    f"SELECT impid, {sq.label_sql()} AS label, CASE WHEN label THEN 1 - rate ELSE rate END AS weight "
+    "FROM impressions, r"
+)
+_DICTIONARY_COUNTS = (
+    f"WITH c AS ({sq.cleaned_sql('impressions')}), v AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{col}' AS column_name, CAST({col} AS VARCHAR) AS value FROM c" if col not in ("C1", "C2", "C6", "C7", "C8", "C9", "C12", "C14", "C17", "C18", "C19", "C20", "C22")
+        else f"SELECT '{col}' AS column_name, CASE WHEN {col} = 1 THEN '1.0' ELSE '0.0' END AS value FROM c"
+        for col in FEATURE_COLUMNS
+    )
+    + "), n AS (SELECT column_name, value, count(*) AS count FROM v WHERE value IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) - 1 AS INTEGER) "
+    "AS code FROM n) "
+)
+CATEGORY_DICTIONARY_SQL = _DICTIONARY_COUNTS + "SELECT column_name, value, count, code FROM r"
+CATEGORY_DICTIONARY_CAPPED_SQL = _DICTIONARY_COUNTS + "SELECT column_name, value, count, code FROM r WHERE code < 100"

@@ -63,3 +63,19 @@ def frequent_categories_approx(spark: SparkSession, table_dir: str) -> DataFrame
     """Values holding at least 1% of rows in each cleaned non-flag feature, with counts."""
     cleaned = clean_impressions(read_table(spark, table_dir, "impressions"))
     return q.frequent_values(cleaned, SEGMENT_COLUMNS, support=0.01)
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what each job returns.
+DEDUPE_IMPRESSIONS_SQL = f"SELECT DISTINCT {', '.join(IMPRESSION_ORDER)} FROM impressions"
+CONFLICTING_IMPRESSIONS_SQL = (
+    f"WITH v AS (SELECT {', '.join(IMPRESSION_ORDER)}, count(*) AS copies FROM impressions WHERE impid IS NOT NULL "
+    "GROUP BY ALL) SELECT impid, sum(copies)::BIGINT AS rows, count(*) AS versions, bool_or(coalesce(label, false)) AS clicked "
+    "FROM v GROUP BY impid HAVING count(*) > 1"
+)
+VALIDATE_IMPRESSIONS_SQL = (
+    "WITH r AS (SELECT impid, publisher, timestamp, list_filter([CASE WHEN bidFloor < 0 THEN 'bad_bid' END, "
+    "CASE WHEN size IS NULL OR len(size) <> 2 OR list_contains(list_transform(size, lambda x: x IS NULL), true) "
+    "THEN 'bad_size' END, CASE WHEN impid IS NULL THEN 'missing_impid' END, "
+    "CASE WHEN label IS NULL THEN 'missing_label' END, CASE WHEN timestamp IS NULL THEN 'missing_timestamp' END], "
+    "lambda x: x IS NOT NULL) AS reasons FROM impressions) SELECT * FROM r WHERE len(reasons) > 0"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, RAW_COLUMNS, SEGMENT_COLUMNS
 from clickcast.operators.cleaning import clean_impressions
+from clickcast.plans import sql_fragments as sq
 from clickcast.sources.tables import read_table
 
 
@@ -258,3 +259,61 @@ def unseen_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     seen = values("impressions").groupBy("column_name", "value").agg(F.lit(1).alias("one")).drop("one")
     asked = values("bid_requests").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     return asked.join(seen, ["column_name", "value"], "left_anti")
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what each report returns.
+_SQL_RATE = (
+    "count(*) AS impressions, count(*) FILTER (WHERE label) AS clicks, "
+    "CAST(count(*) FILTER (WHERE label) AS DOUBLE) / count(*) AS click_rate"
+)
+CLICK_RATE_BY_SEGMENT_SQL = (
+    f"SELECT {sq.os_sql()} AS os, {sq.band_sql()} AS band, {sq.size_sql()} AS sizeReset, {_SQL_RATE} "
+    "FROM impressions GROUP BY ALL"
+)
+CLICK_RATE_BY_HOUR_SQL = f"SELECT {sq.hour_sql()} AS hour, {_SQL_RATE} FROM impressions GROUP BY ALL"
+CLICK_RATE_BY_INTEREST_SQL = (
+    "WITH f AS (SELECT label, " + ", ".join(f"{sq.flag_substring_sql(n)} AS C{n}" for n in range(1, 27))
+    + " FROM impressions), per AS ("
+    + " UNION ALL ".join(
+        f"SELECT {n} AS cat_no, CAST(sum(C{n}) AS BIGINT) AS impressions, "
+        f"CAST(sum(CASE WHEN label THEN C{n} ELSE 0 END) AS BIGINT) AS clicks FROM f" for n in range(1, 27)
+    )
+    + ") SELECT CAST(c.cat_no AS INTEGER) AS cat_no, c.code, c.name, coalesce(p.impressions, 0) AS impressions, "
+    "coalesce(p.clicks, 0) AS clicks, CAST(p.clicks AS DOUBLE) / nullif(p.impressions, 0) AS click_rate "
+    "FROM interest_categories c LEFT JOIN per p ON c.cat_no = p.cat_no "
+    "WHERE NOT coalesce(c.retired, false) AND c.cat_no BETWEEN 1 AND 26"
+)
+TOP_PUBLISHERS_BY_CLICKS_SQL = (
+    f"WITH p AS (SELECT publisher, {_SQL_RATE} FROM impressions WHERE publisher IS NOT NULL GROUP BY publisher) "
+    "SELECT CAST(row_number() OVER (ORDER BY clicks DESC, impressions DESC, publisher) AS INTEGER) AS rank, * "
+    "FROM p ORDER BY clicks DESC, impressions DESC, publisher LIMIT 20"
+)
+CLASS_BALANCE_SQL = (
+    "SELECT count(*) AS rows, count(*) FILTER (WHERE label) AS positives, "
+    "CAST(count(*) FILTER (WHERE label) AS DOUBLE) / nullif(count(*), 0) AS rate FROM impressions"
+)
+INTEREST_MODE_MISMATCH_SQL = (
+    "WITH f AS (SELECT "
+    + ", ".join(f"{sq.flag_substring_sql(n)} AS s{n}, {sq.flag_token_sql(n)} AS t{n}" for n in range(1, 27))
+    + " FROM impressions) "
+    + " UNION ALL ".join(
+        f"SELECT {n} AS cat_no, count(*) FILTER (WHERE s{n} = 1 AND t{n} = 0) AS substring_only, "
+        f"count(*) FILTER (WHERE s{n} = 0 AND t{n} = 1) AS token_only, "
+        f"count(*) FILTER (WHERE s{n} = 1 AND t{n} = 1) AS both FROM f" for n in range(1, 27)
+    )
+)
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM impressions"
+    for c in RAW_COLUMNS
+)
+UNSEEN_CATEGORIES_SQL = (
+    f"WITH t AS ({sq.cleaned_sql('impressions')}), r AS ({sq.cleaned_sql('bid_requests', with_label=False)}), "
+    "tv AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM t" for c in SEGMENT_COLUMNS
+    ) + "), rv AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM r" for c in SEGMENT_COLUMNS
+    ) + ") SELECT column_name, value, count(*) AS rows FROM rv WHERE value IS NOT NULL "
+    "AND (column_name, value) NOT IN (SELECT (column_name, value) FROM tv WHERE value IS NOT NULL) "
+    "GROUP BY column_name, value"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickcast.functions import features as fx
 from clickcast.functions.layout import export_columns
 from clickcast.operators import evaluation as ev
+from clickcast.plans import sql_fragments as sq
 from clickcast.sources.tables import read_table
 
 DEFAULT_EXPORT_MODEL = "forest-v3"
@@ -190,3 +191,82 @@ def export_unlabelled(spark: SparkSession, table_dir: str, model: str = DEFAULT_
     )
 
 
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what each job returns.
+_W = f"WITH {sq.PAIRS_SQL}, {sq.CELLS_SQL} "
+OUTCOME_COUNTS_SQL = _W + "SELECT model, tp, fn, fp, tn, total FROM cells"
+CONFUSION_MATRIX_SQL = _W + (
+    "SELECT model, 0.0::DOUBLE AS actual, 0.0::DOUBLE AS predicted, tn AS n FROM cells UNION ALL "
+    "SELECT model, 0.0, 1.0, fp FROM cells UNION ALL SELECT model, 1.0, 0.0, fn FROM cells UNION ALL "
+    "SELECT model, 1.0, 1.0, tp FROM cells"
+)
+ACCURACY_SQL = _W + "SELECT model, total AS pairs, CAST(tp + tn AS DOUBLE) / total AS accuracy FROM cells"
+PER_LABEL_METRICS_SQL = _W + (
+    "SELECT model, 0.0::DOUBLE AS label, coalesce(CAST(tn AS DOUBLE) / nullif(tn + fn, 0), 0.0) AS precision, "
+    "CAST(tn AS DOUBLE) / nullif(tn + fp, 0) AS recall, CAST(fn AS DOUBLE) / nullif(tp + fn, 0) AS fpr FROM cells "
+    "UNION ALL SELECT model, 1.0, coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0), "
+    "CAST(tp AS DOUBLE) / nullif(tp + fn, 0), CAST(fp AS DOUBLE) / nullif(tn + fp, 0) FROM cells"
+)
+_WEIGHTED = (
+    "SELECT model, "
+    "coalesce(CAST(tn AS DOUBLE) / nullif(tn + fn, 0), 0.0) * (tn + fp) / total "
+    "+ coalesce(CAST(tp AS DOUBLE) / nullif(tp + fp, 0), 0.0) * (tp + fn) / total AS weighted_precision, "
+    "CAST(tp + tn AS DOUBLE) / total AS weighted_recall, "
+    "CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN CAST(fn AS DOUBLE) / (tp + fn) * (tn + fp) / total "
+    "+ CAST(fp AS DOUBLE) / (tn + fp) * (tp + fn) / total END AS weighted_fpr"
+)
+WEIGHTED_METRICS_SQL = _W + _WEIGHTED + " FROM cells"
+RMSE_SQL = f"WITH {sq.PAIRS_SQL} SELECT model, sqrt(avg((prediction - label) * (prediction - label))) AS rmse FROM pairs GROUP BY model"
+_T = f"WITH {sq.PAIRS_SQL}, {sq.THRESHOLDS_SQL} "
+THRESHOLD_METRICS_SQL = _T + (
+    "SELECT model, threshold, CAST(cum_pos AS DOUBLE) / (cum_pos + cum_neg) AS precision, "
+    "CAST(cum_pos AS DOUBLE) / nullif(total_pos, 0) AS recall FROM cum"
+)
+ROC_CURVE_SQL = _T + (
+    "SELECT model, threshold, CAST(cum_neg AS DOUBLE) / nullif(total_neg, 0) AS fpr, "
+    "CAST(cum_pos AS DOUBLE) / nullif(total_pos, 0) AS tpr FROM cum"
+)
+ROC_AUC_SQL = _T + (
+    "SELECT model, CASE WHEN max(total_pos) > 0 AND max(total_neg) > 0 THEN "
+    "sum(neg * (cum_pos - pos / 2.0)) / (max(total_pos) * max(total_neg)) END AS auc FROM cum GROUP BY model"
+)
+PR_AUC_SQL = _T + (
+    ", pts AS (SELECT *, CAST(cum_pos AS DOUBLE) / (cum_pos + cum_neg) AS p, "
+    "lag(CAST(cum_pos AS DOUBLE) / (cum_pos + cum_neg)) OVER (PARTITION BY model ORDER BY threshold DESC) AS prev_p FROM cum) "
+    "SELECT model, CASE WHEN max(total_pos) > 0 THEN sum(CAST(pos AS DOUBLE) / total_pos * (p + coalesce(prev_p, p)) / 2) END "
+    "AS auc_pr FROM pts GROUP BY model"
+)
+CALIBRATION_BY_SCORE_BUCKET_SQL = (
+    f"WITH {sq.PAIRS_SQL} SELECT model, CAST(least(floor(score * 10), 9) AS INTEGER) AS bucket, count(*) AS pairs, "
+    "avg(score) AS mean_score, avg(label) AS click_rate FROM pairs GROUP BY ALL"
+)
+EVALUATION_REPORT_SQL = (
+    f"WITH {sq.PAIRS_SQL}, {sq.CELLS_SQL}, {sq.THRESHOLDS_SQL}, "
+    "auc AS (SELECT model, CASE WHEN max(total_pos) > 0 AND max(total_neg) > 0 THEN "
+    "sum(neg * (cum_pos - pos / 2.0)) / (max(total_pos) * max(total_neg)) END AS auc FROM cum GROUP BY model), "
+    "err AS (SELECT model, sqrt(avg((prediction - label) * (prediction - label))) AS rmse FROM pairs GROUP BY model), "
+    f"w AS ({_WEIGHTED} FROM cells) "
+    "SELECT c.model, c.total AS pairs, tp, fp, fn, tn, CAST(tp + tn AS DOUBLE) / total AS accuracy, "
+    "weighted_precision, weighted_recall, weighted_fpr, auc, rmse FROM cells c JOIN w USING (model) "
+    "JOIN auc USING (model) JOIN err USING (model)"
+)
+ORPHAN_SCORES_SQL = (
+    "SELECT s.model, count(*) AS score_rows, count(*) FILTER (WHERE k.impid IS NULL) AS orphans, "
+    "count(*) FILTER (WHERE s.impid IS NULL) AS null_impid FROM model_scores s "
+    "LEFT JOIN (SELECT DISTINCT impid FROM impressions WHERE impid IS NOT NULL) k ON s.impid = k.impid GROUP BY s.model"
+)
+ATTACH_PREDICTIONS_SQL = (
+    "SELECT s.impid, s.model, s.score, s.prediction, s.scored_at, i.label, i.publisher "
+    "FROM model_scores s JOIN impressions i ON s.impid = i.impid"
+)
+_EXPORT_RAW = "appOrSite, bidFloor, city, exchange, i.impid, interests, {label}media, network, os, publisher, timestamp, type, user"
+EXPORT_LABELLED_SQL = (
+    f"SELECT {sq.size_sql()} AS sizeReset, s.prediction, " + _EXPORT_RAW.format(label="label, ")
+    + " FROM impressions i JOIN model_scores s ON i.impid = s.impid WHERE s.model = 'forest-v3'"
+)
+EXPORT_UNLABELLED_SQL = (
+    f"SELECT {sq.size_sql()} AS sizeReset, " + _EXPORT_RAW.format(label="")
+    + ", coalesce(s.prediction = 1.0, false) AS label FROM impressions i JOIN model_scores s ON i.impid = s.impid "
+    "WHERE s.model = 'forest-v3'"
+)

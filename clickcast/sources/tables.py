@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs on one machine, so a private folder is shared by every task.
+        configured = tempfile.mkdtemp(prefix="clickcast-")
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
