@@ -60,6 +60,7 @@ LOGISTIC_MAX_ITER = 10
 LOGISTIC_REG = 0.3
 LOGISTIC_ELASTIC_NET = 0.8
 THRESHOLD = 0.5
+TREE_MEMORY_MB = 64
 
 
 def check_model_type(model_type: str) -> str:
@@ -126,6 +127,9 @@ class ClassifierSettings:
     one_hot: bool = False
     weight_col: str | None = None
     cv_parallelism: int = 4
+    categorical_limit: int = FOREST_MIN_BINS
+    # Memory for one task's split statistics; tasks run side by side, so keep it modest.
+    tree_memory_mb: int = TREE_MEMORY_MB
 
 
 def make_classifier(model_type: str, max_codes: int, settings: ClassifierSettings):
@@ -137,12 +141,14 @@ def make_classifier(model_type: str, max_codes: int, settings: ClassifierSetting
     if model_type == RANDOM_FOREST:
         return RandomForestClassifier(
             numTrees=settings.num_trees, maxDepth=settings.forest_depth, impurity="gini",
-            maxBins=max(settings.forest_min_bins, max_codes), seed=settings.seed, **common,
+            maxBins=max(settings.forest_min_bins, max_codes), seed=settings.seed,
+            maxMemoryInMB=settings.tree_memory_mb, **common,
         )
     if model_type == DECISION_TREE:
         return DecisionTreeClassifier(
             maxDepth=settings.tree_depth, impurity="gini",
-            maxBins=max(settings.tree_min_bins, max_codes), seed=settings.seed, **common,
+            maxBins=max(settings.tree_min_bins, max_codes), seed=settings.seed,
+            maxMemoryInMB=settings.tree_memory_mb, **common,
         )
     return LogisticRegression(
         maxIter=settings.max_iter, regParam=settings.reg_param, elasticNetParam=settings.elastic_net,
@@ -150,6 +156,32 @@ def make_classifier(model_type: str, max_codes: int, settings: ClassifierSetting
     )
 
 
+ORDINAL_SUFFIX = "_rank"
+
+
+def _tree_inputs(labels: list[list[str]], categorical_limit: int):
+    """The vector assembler for the codes, plus a stage that turns very large code sets into
+    plain numbers.
+
+    A feature with at most ``categorical_limit`` codes enters the vector as a category (trees
+    search splits over its categories ordered by click share). MLlib's split search over one
+    categorical feature costs O(k^2) per tree node in its number of codes k, so a feature with
+    more codes (publisher, media) enters as its code number instead: codes are frequency ranks,
+    so a split is "among the t commonest values", one bin per code. Returns (stage or None,
+    assembler).
+    """
+    large = [c for c, values in zip(FEATURE_COLUMNS, labels) if len(values) + 1 > categorical_limit]
+    inputs = [indexed_name(c) + (ORDINAL_SUFFIX if c in large else "") for c in FEATURE_COLUMNS]
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
+    if not large:
+        return None, assembler
+    # Arithmetic on the code drops the category metadata the indexer attached to it.
+    statement = "SELECT *, " + ", ".join(
+        f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}{ORDINAL_SUFFIX}`" for c in large
+    ) + " FROM __THIS__"
+    return SQLTransformer(statement=statement), assembler
+
+
 def require_both_classes(rows: DataFrame, label: str = "label") -> tuple[int, int]:
     positives, negatives = class_counts(rows, label)
     if positives == 0 or negatives == 0:
@@ -228,7 +260,10 @@ def fit_click_model(
             )
             stages.append(encoder)
         else:
-            assembler = feature_assembler(FEATURE_COLUMNS, FEATURES)
+            ordinal, assembler = _tree_inputs(labels, settings.categorical_limit)
+            if ordinal is not None:
+                coded = ordinal.transform(coded)
+                stages.append(ordinal)
         stages.append(assembler)
         assembled = assembler.transform(coded)
         estimator = make_classifier(model_type, max_category_count(labels), settings)
@@ -301,7 +336,8 @@ class EncodedRows:
 
 
 def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
-                          interest_match: str = "substring") -> EncodedRows:
+                          interest_match: str = "substring",
+                          categorical_limit: int = FOREST_MIN_BINS) -> EncodedRows:
     """Balance, clean and encode labelled impressions with codes fitted on the kept rows.
 
     The encoded rows are written once to the shared checkpoint folder, because learners and
@@ -317,6 +353,10 @@ def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
     )
     labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
     indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
-    assembled = feature_assembler(FEATURE_COLUMNS, FEATURES).transform(indexer.transform(cleaned))
+    coded = indexer.transform(cleaned)
+    ordinal, assembler = _tree_inputs(labels, categorical_limit)
+    if ordinal is not None:
+        coded = ordinal.transform(coded)
+    assembled = assembler.transform(coded)
     rows = assembled.select(*[c for c in ("impid",) if c in cleaned.columns], LABEL, FEATURES)
     return EncodedRows(materialize(rows), labels, max_category_count(labels))
