@@ -3,7 +3,7 @@
 The dictionary is computed as a DataFrame: the feature columns are stacked into (column, value)
 pairs, counted with partial aggregation (so hot values cost nothing extra) and ranked by falling
 count, ties by value, with the distributed ranking helper. Only the finished dictionary -- one row
-per distinct value -- is ever collected, and only to build the ``StringIndexerModel`` that is saved
+per distinct value -- is ever collected, and only to build the ``StringIndexerModel`` stages that are saved
 with a model; its size is checked first.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,24 +71,30 @@ def dictionary_labels(dictionary: DataFrame, columns: Sequence[str] = FEATURE_CO
 
 
 def indexer_from_labels(labels: list[list[str]], columns: Sequence[str] = FEATURE_COLUMNS,
-                        input_cols: Sequence[str] | None = None) -> StringIndexerModel:
-    """A ``StringIndexerModel`` with the given codes. Null and unseen values get the column's count
-    of known values (``handleInvalid="keep"``), so a row's code never depends on its batch."""
+                        input_cols: Sequence[str] | None = None) -> PipelineModel:
+    """One ``StringIndexerModel`` per column with the given codes, as one pipeline stage.
+
+    Null and unseen values get the column's count of known values (``handleInvalid="keep"``), so
+    a row's code never depends on its batch. Single-column indexers are used because the
+    multi-column constructor pads every column's labels to the longest list.
+    """
     inputs = list(input_cols) if input_cols is not None else list(columns)
-    return StringIndexerModel.from_arrays_of_labels(
-        labels,
-        inputCols=inputs,
-        outputCols=[indexed_name(c) for c in columns],
-        handleInvalid="keep",
+    return PipelineModel(
+        stages=[
+            StringIndexerModel.from_labels(
+                list(values), inputCol=source, outputCol=indexed_name(c), handleInvalid="keep"
+            )
+            for c, source, values in zip(columns, inputs, labels)
+        ]
     )
 
 
 def indexer_from_dictionary(dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
-                            input_cols: Sequence[str] | None = None) -> StringIndexerModel:
+                            input_cols: Sequence[str] | None = None) -> PipelineModel:
     return indexer_from_labels(dictionary_labels(dictionary, columns), columns, input_cols)
 
 
-def index_categories(cleaned: DataFrame, indexer: StringIndexerModel, keep: Sequence[str] = ("impid",),
+def index_categories(cleaned: DataFrame, indexer: PipelineModel, keep: Sequence[str] = ("impid",),
                      columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """``<name>_indexed`` codes (doubles) for each feature column, plus the ``keep`` columns."""
     coded = indexer.transform(cleaned)

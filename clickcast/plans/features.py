@@ -215,3 +215,39 @@ _DICTIONARY_COUNTS = (
 )
 CATEGORY_DICTIONARY_SQL = _DICTIONARY_COUNTS + "SELECT column_name, value, count, code FROM r"
 CATEGORY_DICTIONARY_CAPPED_SQL = _DICTIONARY_COUNTS + "SELECT column_name, value, count, code FROM r WHERE code < 100"
+_FLAG_COLUMNS = tuple(c for c in FEATURE_COLUMNS if c.startswith("C"))
+
+
+def _code_text(col: str, alias: str = "c") -> str:
+    """A cleaned feature as the text the dictionary holds (hour 7 as '7', flag 1.0 as '1.0')."""
+    if col in _FLAG_COLUMNS:
+        return f"CASE WHEN {alias}.{col} = 1 THEN '1.0' ELSE '0.0' END"
+    return f"CAST({alias}.{col} AS VARCHAR)"
+
+
+def _code_sql(col: str) -> str:
+    return (
+        f"CAST(coalesce((SELECT code FROM r WHERE column_name = '{col}' AND value = {_code_text(col)}), "
+        f"(SELECT count(*) FROM r WHERE column_name = '{col}')) AS DOUBLE)"
+    )
+
+
+INDEX_CATEGORIES_SQL = (
+    _DICTIONARY_COUNTS.replace("WITH c AS (", "WITH c0 AS (", 1).replace("FROM c", "FROM c0")
+    + f", c AS ({sq.cleaned_sql('impressions')}) SELECT impid, "
+    + ", ".join(f"{_code_sql(col)} AS {indexed_name(col)}" for col in FEATURE_COLUMNS)
+    + " FROM c"
+)
+ASSEMBLE_FEATURES_SQL = (
+    _DICTIONARY_COUNTS.replace("WITH c AS (", "WITH c0 AS (", 1).replace("FROM c", "FROM c0")
+    + f", c AS ({sq.cleaned_sql('impressions')}) SELECT impid, ["
+    + ", ".join(_code_sql(col) for col in FEATURE_COLUMNS)
+    + "] AS features FROM c"
+)
+SCORING_FEATURES_SQL = (
+    _DICTIONARY_COUNTS.replace("WITH c AS (", "WITH c0 AS (", 1).replace("FROM c", "FROM c0")
+    + f", c AS ({sq.cleaned_sql('bid_requests', with_label=False)}) SELECT impid, os, appOrSite, bidFloor, "
+    "publisher, hour, sizeReset, media, ["
+    + ", ".join(_code_sql(col) for col in FEATURE_COLUMNS)
+    + "] AS features FROM c"
+)

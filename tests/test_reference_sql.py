@@ -33,6 +33,9 @@ CASES = {
     "class_weights": (features.class_weights, features.CLASS_WEIGHTS_SQL),
     "category_dictionary": (features.category_dictionary, features.CATEGORY_DICTIONARY_SQL),
     "category_dictionary_capped": (features.category_dictionary_capped, features.CATEGORY_DICTIONARY_CAPPED_SQL),
+    "index_categories": (features.index_categories, features.INDEX_CATEGORIES_SQL),
+    "assemble_features": (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
+    "scoring_features": (features.scoring_features, features.SCORING_FEATURES_SQL),
     "outcome_counts": (scores.outcome_counts, scores.OUTCOME_COUNTS_SQL),
     "confusion_matrix": (scores.confusion_matrix, scores.CONFUSION_MATRIX_SQL),
     "accuracy": (scores.accuracy, scores.ACCURACY_SQL),
