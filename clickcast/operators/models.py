@@ -277,6 +277,7 @@ def fit_click_model(
                     labelCol=LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
                 ),
                 foldCol="__fold",
+                numFolds=folds,
                 parallelism=settings.cv_parallelism,
             )
             cv_model = cv.fit(folded)

@@ -100,7 +100,7 @@ def unlabelled_export(scored: DataFrame, raw_columns) -> DataFrame:
     )
 
 
-def test_click_model(rows: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
+def evaluate_click_model(rows: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Score labelled rows with a saved model, write the labelled export as CSV to ``output`` and
     the evaluation report to ``output/_report``. Returns (export rows, report)."""
     require_label(rows)
@@ -145,7 +145,7 @@ def train_model(spark: SparkSession, table_dir: str) -> DataFrame:
 def test_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score labelled impressions with a freshly trained saved model, write the CSV and report."""
     path = _trained_model_path(spark, table_dir, "test_model")
-    export, _ = test_click_model(_impressions(spark, table_dir), path, scratch_path(spark, "test_model") + "/out")
+    export, _ = evaluate_click_model(_impressions(spark, table_dir), path, scratch_path(spark, "test_model") + "/out")
     return export
 
 
@@ -291,7 +291,7 @@ def tune_hyperparameters(spark: SparkSession, table_dir: str, folds: int = 3, se
     cv = CrossValidator(
         estimator=forest, estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC", numBins=0),
-        foldCol="__fold", parallelism=4,
+        foldCol="__fold", numFolds=folds, parallelism=4,
     )
     model = cv.fit(folded)
     rows = []
@@ -346,7 +346,7 @@ def run_command(command: str, read_input: Callable[[], DataFrame], input_path: s
     if command == "train":
         train_click_model(rows, output, model_type)
     elif command == "test":
-        test_click_model(rows, model, output)
+        evaluate_click_model(rows, model, output)
     else:
         predict_click_model(rows, model, output)
     elapsed = int((time.monotonic() - start) * 1000)
