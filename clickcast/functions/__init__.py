@@ -3,6 +3,7 @@
 from clickcast.functions.features import (
     banner_size_class,
     bid_floor_band,
+    click_filter,
     encode_label,
     fill_media,
     hour_of_day,
@@ -14,6 +15,7 @@ from clickcast.functions.features import (
     interest_flags_token,
     is_click,
     label_from_text,
+    non_click_filter,
     normalize_os,
 )
 from clickcast.functions.layout import (
@@ -32,6 +34,7 @@ __all__ = [
     "SEGMENT_COLUMNS",
     "banner_size_class",
     "bid_floor_band",
+    "click_filter",
     "encode_label",
     "export_columns",
     "fill_media",
@@ -45,5 +48,6 @@ __all__ = [
     "interest_flags_token",
     "is_click",
     "label_from_text",
+    "non_click_filter",
     "normalize_os",
 ]

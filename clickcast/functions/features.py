@@ -56,6 +56,16 @@ def is_click(label: Column | str) -> Column:
     return F.coalesce(_col(label) == F.lit(True), F.lit(False))
 
 
+def click_filter(label: Column | str) -> Column:
+    """Filter form of :func:`is_click` (``label = true``); Parquet scans can evaluate it."""
+    return _col(label) == F.lit(True)
+
+
+def non_click_filter(label: Column | str) -> Column:
+    """Filter form of "not a click" (false or null); Parquet scans can evaluate it."""
+    return (_col(label) == F.lit(False)) | _col(label).isNull()
+
+
 def encode_label(label: Column | str) -> Column:
     """Boolean click label as the double the models train on: true is 1.0, false and null 0.0."""
     return F.when(_col(label) == F.lit(True), F.lit(1.0)).otherwise(F.lit(0.0))

@@ -5,7 +5,7 @@ this library -- all distinct scores of one model, all distinct values of one fea
 group can be as large as the data, so one task would hold it. The helpers here compute the same
 running sums in parallel:
 
-1. range-partition the rows by (group, order) into ``slices`` balanced parts;
+1. range-partition the rows by (group, order) into balanced slices;
 2. compute running sums inside each (slice, group) -- each part is small;
 3. add, per (group, slice), the totals of the earlier slices of that group. The slice totals are a
    summary of at most ``slices + number of groups`` rows.
@@ -27,13 +27,6 @@ from pyspark.sql import functions as F
 _SLICE = "__slice"
 
 
-def _slice_count(df: DataFrame, slices: int | None) -> int:
-    if slices:
-        return int(slices)
-    conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def _fixed_slices(ranged: DataFrame) -> DataFrame:
     """Pin the slice numbers: checkpoint to the shared folder, or cache when there is none."""
     spark = ranged.sparkSession
@@ -62,12 +55,11 @@ def running_sums(
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
-    n = _slice_count(df, slices)
-    ranged = _fixed_slices(
-        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols).withColumn(
-            _SLICE, F.spark_partition_id()
-        )
-    )
+    keys = [*[F.col(g) for g in group_cols], *order_cols]
+    # Without a slice count, adaptive execution sizes the slices from the data; the checkpoint
+    # below pins whatever slicing it chose.
+    spread = df.repartitionByRange(int(slices), *keys) if slices else df.repartitionByRange(*keys)
+    ranged = _fixed_slices(spread.withColumn(_SLICE, F.spark_partition_id()))
 
     local_w = (
         Window.partitionBy(_SLICE, *group_cols)

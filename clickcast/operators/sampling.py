@@ -139,10 +139,9 @@ def balance_classes_sampled(df: DataFrame, seed: int = DEFAULT_SEED, label: str
     """
     positives, negatives = class_counts(df, label)
     rate = 1.0 if negatives == 0 else min(1.0, positives / negatives)
-    click = fx.is_click(label)
     cols = list(df.columns)
-    clicks = df.where(click)
-    grouped = df.where(~click).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    clicks = df.where(fx.click_filter(label))
+    grouped = df.where(fx.non_click_filter(label)).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     copies = F.col("__copies")
     # Ordinary rows re-expand their copies in place; a row with very many copies is first cut into
     # chunks that are spread over tasks, so no task generates a hot row's copies alone.

@@ -94,8 +94,7 @@ def clean_impressions_job(spark: SparkSession, table_dir: str) -> DataFrame:
 def select_class_rows(spark: SparkSession, table_dir: str, wanted: float = 1.0) -> DataFrame:
     """Impressions of one class (1.0 clicks, 0.0 non-clicks); a filter that pushes into the scan."""
     imp = _impressions(spark, table_dir)
-    click = fx.is_click("label")
-    rows = imp.where(click if wanted == 1.0 else ~click)
+    rows = imp.where(fx.click_filter("label") if wanted == 1.0 else fx.non_click_filter("label"))
     return rows.select("impid", fx.encode_label("label").alias("label"), "publisher", "timestamp")
 
 
