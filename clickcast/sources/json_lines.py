@@ -104,22 +104,26 @@ def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line
     )
 
 
-def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_col: str = "line") -> DataFrame:
-    """(field, data_type) of every top-level key in the lines, as Spark's JSON reader infers it.
-
-    The lines are written once as text under ``scratch`` (shared storage) and read back with the
-    JSON source, whose schema inference runs in parallel in the JVM: integers are bigint, decimals
-    double, mixed kinds string, nested objects structs with sorted fields, and ``_corrupt_record``
-    appears when some non-blank line is not a JSON object. Blank lines are ignored.
+def infer_json_schema_at(spark: SparkSession, path: str) -> DataFrame:
+    """(field, data_type) of every top-level key of the JSON-lines files at ``path``, as Spark's
+    JSON reader infers it: integers bigint, decimals double, mixed kinds string, nested objects
+    structs with sorted fields, and ``_corrupt_record`` when some non-blank line is not a JSON
+    object. Blank lines are ignored. The inference runs in parallel in the JVM over every line.
     """
-    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(scratch)
     # Keys that differ only in case (bidFloor, bidfloor) are separate fields: resolve names
     # case-sensitively while the schema is inferred, then restore the session's setting.
     previous = spark.conf.get("spark.sql.caseSensitive", "false")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        schema = spark.read.option("mode", "PERMISSIVE").json(scratch).schema
+        schema = spark.read.option("mode", "PERMISSIVE").json(path).schema
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "field string, data_type string")
+
+
+def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_col: str = "line") -> DataFrame:
+    """:func:`infer_json_schema_at` for lines held in a table column: the lines are written once as
+    text under ``scratch`` (shared storage) and inferred from there."""
+    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(scratch)
+    return infer_json_schema_at(spark, scratch)
