@@ -21,7 +21,9 @@ from clickcast.operators.ranking import rank_within_groups
 
 # Largest number of dictionary entries (all columns together) collected into a model. Columns with
 # more distinct values should be fitted with ``max_categories``.
-MAX_DICTIONARY_ENTRIES = 2_000_000
+MAX_DICTIONARY_ENTRIES = 1_000_000
+# Largest per-column dictionary joined by broadcast when encoding a table; larger ones shuffle.
+BROADCAST_CODES = 100_000
 
 
 def value_counts(cleaned: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -114,3 +116,32 @@ def feature_assembler(columns: Sequence[str] = FEATURE_COLUMNS, output: str = "f
 def max_category_count(labels: list[list[str]]) -> int:
     """Largest number of codes of any column, the unseen code included."""
     return max((len(values) + 1 for values in labels), default=1)
+
+
+def encode_with_dictionary(cleaned: DataFrame, dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
+                           broadcast_codes: int = BROADCAST_CODES) -> DataFrame:
+    """Add ``<name>_indexed`` codes to ``cleaned`` by joining each column with its dictionary.
+
+    Nothing is collected to the driver but the per-column entry counts (one row per column). A
+    column whose dictionary holds at most ``broadcast_codes`` entries is joined by broadcast, so it
+    adds no shuffle; a larger one is joined by key with a shuffle, where adaptive execution splits
+    hot values. Null and unseen values get the column's count of known values, exactly as the
+    saved indexers give.
+    """
+    sizes = {
+        r["column_name"]: int(r["n"])
+        for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    out = cleaned
+    for c in columns:
+        known = sizes.get(c, 0)
+        codes = dictionary.where(F.col("column_name") == F.lit(c)).select(
+            F.col("value").alias(f"__value_{c}"), F.col("code").cast("double").alias(f"__code_{c}")
+        )
+        if known <= broadcast_codes:
+            codes = F.broadcast(codes)
+        out = out.join(codes, F.col(c).cast("string") == F.col(f"__value_{c}"), "left")
+        out = out.withColumn(
+            indexed_name(c), F.coalesce(F.col(f"__code_{c}"), F.lit(float(known)))
+        ).drop(f"__value_{c}", f"__code_{c}")
+    return out

@@ -14,12 +14,7 @@ from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.cleaning import clean_impressions
 from clickcast.plans import sql_fragments as sq
-from clickcast.operators.encoding import (
-    feature_array,
-    fit_category_dictionary,
-    index_categories as apply_codes,
-    indexer_from_dictionary,
-)
+from clickcast.operators.encoding import encode_with_dictionary, feature_array, fit_category_dictionary
 from clickcast.operators.sampling import (
     DEFAULT_SEED,
     balance_classes as balance_rows,
@@ -136,21 +131,20 @@ def category_dictionary_capped(spark: SparkSession, table_dir: str, k: int = 100
     return fit_category_dictionary(clean_impressions(_impressions(spark, table_dir)), max_categories=k)
 
 
-def _dictionary_indexer(spark: SparkSession, table_dir: str):
+def _coded_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
     cleaned = clean_impressions(_impressions(spark, table_dir))
-    return cleaned, indexer_from_dictionary(fit_category_dictionary(cleaned))
+    return encode_with_dictionary(cleaned, fit_category_dictionary(cleaned))
 
 
 def index_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each impression's 20 feature codes, from the dictionary fitted on all impressions."""
-    cleaned, indexer = _dictionary_indexer(spark, table_dir)
-    return apply_codes(cleaned, indexer)
+    coded = _coded_impressions(spark, table_dir)
+    return coded.select("impid", *[indexed_name(c) for c in FEATURE_COLUMNS])
 
 
 def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each impression's 20 codes packed as one array in slot order."""
-    cleaned, indexer = _dictionary_indexer(spark, table_dir)
-    coded = indexer.transform(cleaned)
+    coded = _coded_impressions(spark, table_dir)
     return coded.select("impid", feature_array().alias("features"))
 
 
@@ -166,16 +160,15 @@ def training_features(spark: SparkSession, table_dir: str, seed: int = DEFAULT_S
     imp = _impressions(spark, table_dir)
     require_label(imp)
     cleaned = materialize(clean_impressions(balance_rows(imp, seed=seed)))
-    indexer = indexer_from_dictionary(fit_category_dictionary(cleaned))
-    coded = indexer.transform(cleaned)
+    coded = encode_with_dictionary(cleaned, fit_category_dictionary(cleaned))
     return coded.select("impid", "label", *CODED_COLUMNS[1:], feature_array().alias("features"))
 
 
 def scoring_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bid requests encoded with the codes fitted on all impressions; no label needed."""
-    _, indexer = _dictionary_indexer(spark, table_dir)
+    dictionary = fit_category_dictionary(clean_impressions(_impressions(spark, table_dir)))
     requests = clean_impressions(read_table(spark, table_dir, "bid_requests"))
-    coded = indexer.transform(requests)
+    coded = encode_with_dictionary(requests, dictionary)
     return coded.select(*CODED_COLUMNS, feature_array().alias("features"))
 
 
