@@ -79,8 +79,15 @@ def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
 
 def balance_classes(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "label",
                     buckets: int = BALANCE_BUCKETS) -> DataFrame:
+    """Every click and exactly ``min(P, N)`` non-clicks; see :func:`balance_with_counts`."""
+    return balance_with_counts(df, seed, label, buckets)[0]
+
+
+def balance_with_counts(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "label",
+                        buckets: int = BALANCE_BUCKETS) -> tuple[DataFrame, int, int]:
     """Keep every click and exactly ``min(P, N)`` non-clicks: those with the smallest seeded
     content hash. No clicks gives no rows. Rows keep all their columns; ``label`` is unchanged.
+    Returns (rows, P, N); the counts come from the same summary that finds the cut.
 
     The cut is found from a summary of at most ``buckets`` rows (non-clicks per hash bucket): all
     non-clicks in lower buckets are kept by a filter, and only the one bucket holding the cut is
@@ -104,9 +111,9 @@ def balance_classes(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "label
     clicks = keyed.where(F.col("__click")).select(*out_cols)
     wanted = min(positives, negatives)
     if positives == 0:
-        return clicks.where(F.lit(False))
+        return clicks.where(F.lit(False)), positives, negatives
     if wanted == 0:
-        return clicks
+        return clicks, positives, negatives
     running = 0
     cut_bucket, remaining = None, 0
     for r in sorted(summary, key=lambda r: r["__bucket"]):
@@ -127,7 +134,7 @@ def balance_classes(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "label
             cut_rows, [], [F.col("__h"), F.col("__h2"), F.col("__tie")], out="__rank"
         )
         result = result.unionByName(ranked.where(F.col("__rank") < F.lit(remaining)).select(*out_cols))
-    return result
+    return result, positives, negatives
 
 
 def balance_classes_sampled(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "label") -> DataFrame:

@@ -36,7 +36,7 @@ from clickcast.operators.sampling import (
     DEFAULT_SEED,
     assign_folds,
     balance_classes,
-    class_counts,
+    balance_with_counts,
     class_weights,
     split_sides,
 )
@@ -65,10 +65,9 @@ def train_click_model(rows: DataFrame, model_path: str, model_type: str = RANDOM
     """
     check_model_type(model_type)
     require_label(rows)
-    positives, negatives = class_counts(rows)
+    balanced, positives, negatives = balance_with_counts(rows, seed=seed)
     if positives == 0 or negatives == 0:
         raise ValueError(f"training needs clicks and non-clicks; got {positives} and {negatives}")
-    balanced = balance_classes(rows, seed=seed)
     fitted = fit_click_model(balanced, model_type, settings)
     save_model(fitted.pipeline, model_path)
     kept = min(positives, negatives)
