@@ -3,7 +3,7 @@
 The dictionary is computed as a DataFrame: the feature columns are stacked into (column, value)
 pairs, counted with partial aggregation (so hot values cost nothing extra) and ranked by falling
 count, ties by value, with the distributed ranking helper. Only the finished dictionary -- one row
-per distinct value -- is ever collected, and only to build the ``StringIndexerModel`` stages that are saved
+per distinct value -- is ever collected, and only to build the code stage that is saved
 with a model; its size is checked first.
 """
 
@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import Transformer
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.param.shared import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,31 +75,54 @@ def dictionary_labels(dictionary: DataFrame, columns: Sequence[str] = FEATURE_CO
     return [[v for _, v in sorted(by_column[c])] for c in columns]
 
 
-def indexer_from_labels(labels: list[list[str]], columns: Sequence[str] = FEATURE_COLUMNS,
-                        input_cols: Sequence[str] | None = None) -> PipelineModel:
-    """One ``StringIndexerModel`` per column with the given codes, as one pipeline stage.
+class CategoryCodes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage holding the fitted codes of several columns and applying them.
 
-    Null and unseen values get the column's count of known values (``handleInvalid="keep"``), so
-    a row's code never depends on its batch. Single-column indexers are used because the
-    multi-column constructor pads every column's labels to the longest list.
+    The codes are stored as parameters, so saving the stage writes one small metadata file. At
+    transform time it applies one single-column ``StringIndexerModel`` per column (the
+    multi-column constructor pads every column's labels to the longest list). Null and unseen
+    values get the column's count of known values (``handleInvalid="keep"``), so a row's code never
+    depends on its batch; each output column carries nominal metadata naming its categories.
     """
-    inputs = list(input_cols) if input_cols is not None else list(columns)
-    return PipelineModel(
-        stages=[
-            StringIndexerModel.from_labels(
-                list(values), inputCol=source, outputCol=indexed_name(c), handleInvalid="keep"
+
+    inputCols = Param(Params._dummy(), "inputCols", "columns to encode", typeConverter=TypeConverters.toListString)
+    outputCols = Param(Params._dummy(), "outputCols", "code columns", typeConverter=TypeConverters.toListString)
+    labels = Param(Params._dummy(), "labels", "per column, its values ordered by code")
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, labels=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        out = dataset
+        for source, target, values in zip(
+            self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols), self.getOrDefault(self.labels)
+        ):
+            model = StringIndexerModel.from_labels(
+                [str(v) for v in values], inputCol=source, outputCol=target, handleInvalid="keep"
             )
-            for c, source, values in zip(columns, inputs, labels)
-        ]
+            out = model.transform(out)
+        return out
+
+
+def indexer_from_labels(labels: list[list[str]], columns: Sequence[str] = FEATURE_COLUMNS,
+                        input_cols: Sequence[str] | None = None) -> CategoryCodes:
+    """A :class:`CategoryCodes` stage with the given codes for ``columns``."""
+    inputs = list(input_cols) if input_cols is not None else list(columns)
+    return CategoryCodes(
+        inputCols=inputs,
+        outputCols=[indexed_name(c) for c in columns],
+        labels=[list(values) for values in labels],
     )
 
 
 def indexer_from_dictionary(dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
-                            input_cols: Sequence[str] | None = None) -> PipelineModel:
+                            input_cols: Sequence[str] | None = None) -> CategoryCodes:
     return indexer_from_labels(dictionary_labels(dictionary, columns), columns, input_cols)
 
 
-def index_categories(cleaned: DataFrame, indexer: PipelineModel, keep: Sequence[str] = ("impid",),
+def index_categories(cleaned: DataFrame, indexer: CategoryCodes, keep: Sequence[str] = ("impid",),
                      columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """``<name>_indexed`` codes (doubles) for each feature column, plus the ``keep`` columns."""
     coded = indexer.transform(cleaned)
