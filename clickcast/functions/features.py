@@ -150,7 +150,7 @@ def interest_flag_names(count: int = INTEREST_CATEGORIES) -> list[str]:
 
 
 def interest_flags_substring(interests: Column | str) -> dict[str, Column]:
-    """Flags C1..C26 by case-sensitive substring, as the original pipeline matched them.
+    """Flags C1..C26 by case-sensitive substring, the default matching rule.
 
     C1 and C2 need ``IAB1-``/``IAB1,`` (resp. ``IAB2``) so a lone or final ``IAB1`` sets nothing;
     C3..C26 match ``IAB<n>`` anywhere, so ``IAB30`` sets C3. Null text gives 0.0 everywhere.
@@ -187,7 +187,7 @@ def interest_flags_token(interests: Column | str) -> dict[str, Column]:
 
 
 def interest_flags(interests: Column | str, match: str = "substring") -> dict[str, Column]:
-    """Interest flags by ``match="substring"`` (the original rule) or ``match="token"``."""
+    """Interest flags by ``match="substring"`` (the default) or ``match="token"``."""
     if match == "substring":
         return interest_flags_substring(interests)
     if match == "token":

@@ -49,7 +49,7 @@ LABEL = "label_value"
 LABEL_RAW = "label"
 FEATURES = "features"
 
-# Classifier settings of the original pipeline.
+# Default classifier settings.
 FOREST_TREES = 50
 FOREST_DEPTH = 5
 FOREST_MIN_BINS = 350
@@ -111,7 +111,7 @@ def feature_inputs(columns: Sequence[str] = FEATURE_COLUMNS) -> list[str]:
 
 @dataclass
 class ClassifierSettings:
-    """Settings of the three classifiers; the defaults are the original pipeline's."""
+    """Settings of the three classifiers and their defaults."""
 
     num_trees: int = FOREST_TREES
     forest_depth: int = FOREST_DEPTH
