@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickcast.functions.layout import SEGMENT_COLUMNS
 from clickcast.operators.cleaning import clean_impressions
 from clickcast.operators import quality as q
+from clickcast.plans import sql_fragments as sq
 from clickcast.sources.tables import read_table, scratch_path
 
 IMPRESSION_ORDER = (
@@ -79,3 +80,9 @@ VALIDATE_IMPRESSIONS_SQL = (
     "CASE WHEN label IS NULL THEN 'missing_label' END, CASE WHEN timestamp IS NULL THEN 'missing_timestamp' END], "
     "lambda x: x IS NOT NULL) AS reasons FROM impressions) SELECT * FROM r WHERE len(reasons) > 0"
 )
+FREQUENT_CATEGORIES_APPROX_SQL = (
+    f"WITH c AS ({sq.cleaned_sql('impressions')}), v AS ("
+    + " UNION ALL ".join(f"SELECT '{col}' AS column_name, CAST({col} AS VARCHAR) AS value FROM c" for col in SEGMENT_COLUMNS)
+    + ") SELECT column_name, value, CAST(count(*) AS DOUBLE) AS approx_count FROM v WHERE value IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) >= 0.01 * (SELECT count(*) FROM impressions)"
+)

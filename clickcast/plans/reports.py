@@ -317,3 +317,34 @@ UNSEEN_CATEGORIES_SQL = (
     "AND (column_name, value) NOT IN (SELECT (column_name, value) FROM tv WHERE value IS NOT NULL) "
     "GROUP BY column_name, value"
 )
+
+
+def _feature_text_sql(col: str) -> str:
+    """A cleaned feature as text, as the jobs compare it (flags as '1.0'/'0.0', hour as '7')."""
+    if col.startswith("C"):
+        return f"CASE WHEN {col} = 1 THEN '1.0' ELSE '0.0' END"
+    return f"CAST({col} AS VARCHAR)"
+
+
+CATEGORY_CARDINALITY_SQL = (
+    f"WITH c AS ({sq.cleaned_sql('impressions')}), v AS ("
+    + " UNION ALL ".join(f"SELECT '{col}' AS column_name, {_feature_text_sql(col)} AS value FROM c" for col in FEATURE_COLUMNS)
+    + "), per AS (SELECT column_name, count(DISTINCT value) AS distinct_values, bool_or(value IS NULL) AS has_null "
+    "FROM v GROUP BY column_name) SELECT * FROM per UNION ALL "
+    "SELECT '*', greatest(350, max(distinct_values) + 1), CAST(NULL AS BOOLEAN) FROM per"
+)
+CATEGORY_SHIFT_SQL = (
+    f"WITH t AS ({sq.cleaned_sql('impressions').replace('SELECT impid,', 'SELECT impid, exchange, type,', 1)}), "
+    f"r AS ({sq.cleaned_sql('bid_requests', with_label=False).replace('SELECT impid,', 'SELECT impid, exchange, type,', 1)}), "
+    "tv AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM t" for c in SHIFT_COLUMNS)
+    + "), rv AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM r" for c in SHIFT_COLUMNS)
+    + "), tn AS (SELECT column_name, value, count(*) AS n FROM tv GROUP BY ALL), "
+    "rn AS (SELECT column_name, value, count(*) AS n FROM rv GROUP BY ALL), "
+    "tt AS (SELECT count(*) AS total FROM impressions), rt AS (SELECT count(*) AS total FROM bid_requests), "
+    "j AS (SELECT coalesce(tn.column_name, rn.column_name) AS column_name, "
+    "CASE WHEN tn.column_name IS NOT NULL THEN tn.value ELSE rn.value END AS value, "
+    "coalesce(CAST(tn.n AS DOUBLE) / (SELECT total FROM tt), 0.0) AS train_share, "
+    "coalesce(CAST(rn.n AS DOUBLE) / (SELECT total FROM rt), 0.0) AS score_share "
+    "FROM tn FULL OUTER JOIN rn ON tn.column_name = rn.column_name AND tn.value IS NOT DISTINCT FROM rn.value) "
+    "SELECT column_name, value, train_share, score_share, score_share - train_share AS shift FROM j"
+)

@@ -270,3 +270,16 @@ EXPORT_UNLABELLED_SQL = (
     + ", coalesce(s.prediction = 1.0, false) AS label FROM impressions i JOIN model_scores s ON i.impid = s.impid "
     "WHERE s.model = 'forest-v3'"
 )
+METRICS_BY_SEGMENT_SQL = (
+    f"WITH {sq.PAIRS_SQL}, "
+    f"os_of AS (SELECT DISTINCT impid, {sq.os_sql()} AS os FROM impressions WHERE impid IS NOT NULL), "
+    "seg AS (SELECT p.*, o.os FROM pairs p JOIN os_of o ON p.impid = o.impid), "
+    "per_t AS (SELECT model, os, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg "
+    "FROM seg GROUP BY ALL), "
+    "cum AS (SELECT *, sum(pos) OVER (PARTITION BY model, os ORDER BY score DESC) AS cum_pos FROM per_t), "
+    "auc AS (SELECT model, os, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN "
+    "sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM cum GROUP BY ALL) "
+    "SELECT s.model, s.os, count(*) AS pairs, count(*) FILTER (WHERE label = 1) AS clicks, "
+    "CAST(count(*) FILTER (WHERE label = prediction) AS DOUBLE) / count(*) AS accuracy, any_value(a.auc) AS auc "
+    "FROM seg s JOIN auc a ON s.model = a.model AND s.os = a.os GROUP BY s.model, s.os"
+)

@@ -20,6 +20,10 @@ CASES = {
     "interest_mode_mismatch": (reports.interest_mode_mismatch, reports.INTEREST_MODE_MISMATCH_SQL),
     "column_profile": (reports.column_profile, reports.COLUMN_PROFILE_SQL),
     "unseen_categories": (reports.unseen_categories, reports.UNSEEN_CATEGORIES_SQL),
+    "category_cardinality": (reports.category_cardinality, reports.CATEGORY_CARDINALITY_SQL),
+    "category_shift": (reports.category_shift, reports.CATEGORY_SHIFT_SQL),
+    "metrics_by_segment": (scores.metrics_by_segment, scores.METRICS_BY_SEGMENT_SQL),
+    "frequent_categories_approx": (quality.frequent_categories_approx, quality.FREQUENT_CATEGORIES_APPROX_SQL),
     "normalize_os": (features.normalize_os, features.NORMALIZE_OS_SQL),
     "encode_label": (features.encode_label, features.ENCODE_LABEL_SQL),
     "bid_floor_band": (features.bid_floor_band, features.BID_FLOOR_BAND_SQL),
