@@ -51,3 +51,48 @@ def export_predictions_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     path = scratch_path(spark, "export_predictions_csv")
     write_csv(imp, path)
     return read_csv_strings(spark, path, EXPORT_SAMPLE_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what ingest returns, with DuckDB's own
+# JSON functions as an independent parser.
+def _json_string_sql(key: str) -> str:
+    return f"CASE WHEN json_type(js, '$.{key}') = 'VARCHAR' THEN json_extract_string(js, '$.{key}') END"
+
+
+def _json_double_sql(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(js, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN CAST(json_extract(js, '$.{key}') AS DOUBLE) "
+        f"WHEN json_type(js, '$.{key}') = 'VARCHAR' THEN TRY_CAST(json_extract_string(js, '$.{key}') AS DOUBLE) END"
+    )
+
+
+_LABEL_SQL = (
+    "CASE json_type(js, '$.label') "
+    "WHEN 'BOOLEAN' THEN CAST(json_extract(js, '$.label') AS BOOLEAN) "
+    "WHEN 'VARCHAR' THEN CASE WHEN lower(json_extract_string(js, '$.label')) IN ('true', '1', '1.0') THEN true "
+    "WHEN lower(json_extract_string(js, '$.label')) IN ('false', '0', '0.0') THEN false END "
+    "WHEN 'BIGINT' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END "
+    "WHEN 'UBIGINT' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END "
+    "WHEN 'DOUBLE' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END END"
+)
+_SIZE_SQL = (
+    "CASE WHEN json_type(js, '$.size') = 'ARRAY' AND len(list_filter(json_extract(js, '$.size[*]'), "
+    "lambda x: json_type(x) NOT IN ('BIGINT', 'UBIGINT', 'NULL'))) = 0 "
+    "THEN CAST(json_extract(js, '$.size') AS BIGINT[]) END"
+)
+INGEST_IMPRESSION_LINES_SQL = (
+    "WITH l AS (SELECT line_no, file, line, coalesce(json_valid(line) AND "
+    "CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT', false) AS ok FROM impression_lines), "
+    "j AS (SELECT *, CASE WHEN ok THEN line END AS js FROM l) "
+    "SELECT line_no, file, "
+    + f"{_json_string_sql('appOrSite')} AS appOrSite, "
+    + "CASE WHEN json_exists(js, '$.bidFloor') THEN " + _json_double_sql("bidFloor")
+    + " ELSE " + _json_double_sql("bidfloor") + " END AS bidFloor, "
+    + ", ".join(f"{_json_string_sql(k)} AS {k}" for k in ("city", "exchange", "impid", "interests", "media",
+                                                         "network", "os", "publisher"))
+    + ", CASE WHEN json_type(js, '$.timestamp') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract(js, '$.timestamp') AS BIGINT) END AS timestamp, "
+    + f"{_json_string_sql('type')} AS type, {_json_string_sql('user')} AS user, "
+    + f"{_LABEL_SQL} AS label, {_SIZE_SQL} AS size, CASE WHEN NOT ok THEN line END AS corrupt FROM j"
+)

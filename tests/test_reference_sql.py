@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from clickcast.plans import features, quality, reports, scores
+from clickcast.plans import features, ingest, quality, reports, scores
 
-TABLES = ("impressions", "bid_requests", "model_scores", "interest_categories")
+TABLES = ("impressions", "bid_requests", "model_scores", "interest_categories", "impression_lines")
 
 CASES = {
     "click_rate_by_segment": (reports.click_rate_by_segment, reports.CLICK_RATE_BY_SEGMENT_SQL),
@@ -57,6 +57,7 @@ CASES = {
     "export_labelled": (scores.export_labelled, scores.EXPORT_LABELLED_SQL),
     "export_unlabelled": (scores.export_unlabelled, scores.EXPORT_UNLABELLED_SQL),
     "dedupe_impressions": (quality.dedupe_impressions, quality.DEDUPE_IMPRESSIONS_SQL),
+    "ingest_impression_lines": (ingest.ingest_impression_lines, ingest.INGEST_IMPRESSION_LINES_SQL),
     "conflicting_impressions": (quality.conflicting_impressions, quality.CONFLICTING_IMPRESSIONS_SQL),
     "validate_impressions": (quality.validate_impressions, quality.VALIDATE_IMPRESSIONS_SQL),
 }
