@@ -36,7 +36,7 @@ from clickcast.operators.encoding import (
     indexer_from_labels,
     max_category_count,
 )
-from clickcast.operators.sampling import DEFAULT_SEED, assign_folds, balance_classes, class_counts
+from clickcast.operators.sampling import DEFAULT_SEED, assign_folds, balance_with_counts, class_counts
 from clickcast.sources.tables import materialize
 
 RANDOM_FOREST = "RANDOM_FOREST"
@@ -159,6 +159,18 @@ def make_classifier(model_type: str, max_codes: int, settings: ClassifierSetting
 ORDINAL_SUFFIX = "_rank"
 
 
+def category_budget(training_rows: int, folds: int = 0) -> int:
+    """Most codes a feature may have and still be given to trees as a category.
+
+    MLlib caps a tree's bins at its number of training rows, and a categorical feature needs one
+    bin per code; with cross-validation each fit sees only (folds - 1) / folds of the rows, and
+    folds vary in size, so a margin is kept.
+    """
+    if folds and folds > 1:
+        return max(2, int(training_rows * (folds - 1) / folds * 0.9))
+    return max(2, training_rows)
+
+
 def _tree_inputs(labels: list[list[str]], categorical_limit: int):
     """The vector assembler for the codes, plus a stage that turns very large code sets into
     plain numbers.
@@ -260,7 +272,8 @@ def fit_click_model(
             )
             stages.append(encoder)
         else:
-            ordinal, assembler = _tree_inputs(labels, settings.categorical_limit)
+            budget = category_budget(positives + negatives, folds if folds and folds > 1 else 0)
+            ordinal, assembler = _tree_inputs(labels, min(settings.categorical_limit, budget))
             if ordinal is not None:
                 coded = ordinal.transform(coded)
                 stages.append(ordinal)
@@ -338,13 +351,13 @@ class EncodedRows:
 
 def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
                           interest_match: str = "substring",
-                          categorical_limit: int = FOREST_MIN_BINS) -> EncodedRows:
+                          categorical_limit: int = FOREST_MIN_BINS, folds: int = 0) -> EncodedRows:
     """Balance, clean and encode labelled impressions with codes fitted on the kept rows.
 
     The encoded rows are written once to the shared checkpoint folder, because learners and
     cross-validation read them many times.
     """
-    balanced = balance_classes(impressions, seed=seed)
+    balanced, positives, negatives = balance_with_counts(impressions, seed=seed)
     cleaned = ImpressionCleaner(interestMatch=interest_match).transform(balanced).select(
         *[c for c in ("impid",) if c in balanced.columns], LABEL, *feature_inputs()
     )
@@ -355,7 +368,8 @@ def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
     labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
     indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
     coded = indexer.transform(cleaned)
-    ordinal, assembler = _tree_inputs(labels, categorical_limit)
+    budget = category_budget(positives + min(positives, negatives), folds)
+    ordinal, assembler = _tree_inputs(labels, min(categorical_limit, budget))
     if ordinal is not None:
         coded = ordinal.transform(coded)
     assembled = assembler.transform(coded)

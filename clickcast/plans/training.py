@@ -261,7 +261,7 @@ def cross_validate(spark: SparkSession, table_dir: str, folds: int = 10, seed: i
     Folds come from each row's impid (whole row when null) and the seed. The folds are fitted one
     after another; each fit is itself a distributed job.
     """
-    encoded = encoded_training_rows(_impressions(spark, table_dir), seed=seed)
+    encoded = encoded_training_rows(_impressions(spark, table_dir), seed=seed, folds=folds)
     folded = assign_folds(encoded.rows, folds, seed, out="__fold").persist()
     try:
         settings = ClassifierSettings(tree_folds=0)
@@ -283,7 +283,7 @@ def cross_validate(spark: SparkSession, table_dir: str, folds: int = 10, seed: i
 
 def tune_hyperparameters(spark: SparkSession, table_dir: str, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mean cross-validated ROC area of forests with 20 or 50 trees and depth 5 or 10."""
-    encoded = encoded_training_rows(_impressions(spark, table_dir), seed=seed)
+    encoded = encoded_training_rows(_impressions(spark, table_dir), seed=seed, folds=folds)
     folded = assign_folds(encoded.rows, folds, seed, out="__fold")
     forest = make_classifier(RANDOM_FOREST, encoded.max_codes, ClassifierSettings())
     grid = ParamGridBuilder().addGrid(forest.numTrees, [20, 50]).addGrid(forest.maxDepth, [5, 10]).build()
