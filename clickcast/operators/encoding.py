@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.ranking import rank_within_groups
+from clickcast.sources.tables import materialize
 
 # Largest number of dictionary entries (all columns together) collected into a model. Columns with
 # more distinct values should be fitted with ``max_categories``.
@@ -154,6 +155,8 @@ def encode_with_dictionary(cleaned: DataFrame, dictionary: DataFrame, columns: S
     hot values. Null and unseen values get the column's count of known values, exactly as the
     saved indexers give.
     """
+    # The dictionary feeds one join per column; write it once so each join reads the result.
+    dictionary = materialize(dictionary)
     sizes = {
         r["column_name"]: int(r["n"])
         for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()

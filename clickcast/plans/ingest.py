@@ -17,15 +17,19 @@ LANDED_COLUMNS = (
 EXPORT_SAMPLE_COLUMNS = ("impid", "city", "interests", "media", "os")
 
 
+OUTPUT_PART = "output"
+
+
 def land_impression_lines(lines: DataFrame, output: str) -> tuple[str, str]:
-    """Parse landing lines and write them: typed rows to ``<output>/impressions``, corrupt lines
-    with their text to ``<output>/quarantine``. One parse, two writes from one cached-free pass
-    each (the parse is a projection, so re-running it is cheaper than caching it)."""
+    """Parse landing lines once and write them in one pass: typed rows to
+    ``<output>/output=impressions``, corrupt lines with their text to ``<output>/output=quarantine``.
+    Returns the two folders."""
     parsed = parse_impression_lines(lines).select(*LANDED_COLUMNS)
-    good, bad = f"{output}/impressions", f"{output}/quarantine"
-    parsed.where(F.col(CORRUPT).isNull()).write.mode("overwrite").parquet(good)
-    parsed.where(F.col(CORRUPT).isNotNull()).write.mode("overwrite").parquet(bad)
-    return good, bad
+    tagged = parsed.withColumn(
+        OUTPUT_PART, F.when(F.col(CORRUPT).isNull(), F.lit("impressions")).otherwise(F.lit("quarantine"))
+    )
+    tagged.write.mode("overwrite").partitionBy(OUTPUT_PART).parquet(output)
+    return f"{output}/{OUTPUT_PART}=impressions", f"{output}/{OUTPUT_PART}=quarantine"
 
 
 def ingest_impression_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -34,8 +38,9 @@ def ingest_impression_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     Returns the typed table and the quarantine together, one row per input line.
     """
     lines = read_table(spark, table_dir, "impression_lines")
-    good, bad = land_impression_lines(lines, scratch_path(spark, "ingest_impression_lines"))
-    return spark.read.parquet(good).unionByName(spark.read.parquet(bad))
+    output = scratch_path(spark, "ingest_impression_lines")
+    land_impression_lines(lines, output)
+    return spark.read.parquet(output).select(*LANDED_COLUMNS)
 
 
 def infer_json_schema_job(spark: SparkSession, table_dir: str) -> DataFrame:
