@@ -37,14 +37,14 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from clickcast.sources.schema import conform_impressions
+    from clickcast.sources.json_lines import read_impressions_json
 
     spark = SparkSession.builder.appName(f"clickcast-{args.command}").getOrCreate()
 
     def read_input():
         if args.format == "parquet":
             return spark.read.parquet(args.input)
-        return conform_impressions(spark.read.json(args.input))
+        return read_impressions_json(spark, args.input)
 
     report = run_command(args.command, read_input, args.input, args.output, args.model, args.model_type)
     print(json.dumps(report))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.sources.schema import IMPRESSION_SCHEMA
+from clickcast.sources.schema import IMPRESSION_SCHEMA, conform_impressions
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_KINDS = INTEGER_KINDS + ("FLOAT", "DOUBLE")
@@ -127,3 +127,10 @@ def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_
     text under ``scratch`` (shared storage) and inferred from there."""
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(scratch)
     return infer_json_schema_at(spark, scratch)
+
+
+def read_impressions_json(spark: SparkSession, path: str) -> DataFrame:
+    """Impressions from JSON-lines files: the schema is inferred (in parallel, every line), then
+    known fields are conformed to the impression schema with ``try_cast``. Lines that are not JSON
+    objects land in ``_corrupt_record``; unknown fields are kept."""
+    return conform_impressions(spark.read.option("mode", "PERMISSIVE").json(path))
