@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.sources.schema import IMPRESSION_SCHEMA, conform_impressions
+from clickcast.sources.schema import IMPRESSION_SCHEMA
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_KINDS = INTEGER_KINDS + ("FLOAT", "DOUBLE")
@@ -129,8 +129,14 @@ def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_
     return infer_json_schema_at(spark, scratch)
 
 
-def read_impressions_json(spark: SparkSession, path: str) -> DataFrame:
-    """Impressions from JSON-lines files: the schema is inferred (in parallel, every line), then
-    known fields are conformed to the impression schema with ``try_cast``. Lines that are not JSON
-    objects land in ``_corrupt_record``; unknown fields are kept."""
-    return conform_impressions(spark.read.option("mode", "PERMISSIVE").json(path))
+def read_impressions_json(spark: SparkSession, path: str, with_corrupt: bool = False) -> DataFrame:
+    """Typed impressions from JSON-lines files, parsed by :func:`parse_impression_lines`.
+
+    The files are read as text, so keys that differ only in case never collide, and each value is
+    typed by its JSON kind. Lines that are not JSON objects are dropped unless ``with_corrupt``,
+    which keeps them with their text in ``corrupt`` and every field null.
+    """
+    parsed = parse_impression_lines(spark.read.text(path), line_col="value", keep=())
+    if with_corrupt:
+        return parsed
+    return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)

@@ -67,3 +67,21 @@ def test_csv_round_trip(spark):
         for g, w in zip(got, want):
             assert g == w or (w == "" and g is None)
     assert len(back) == 2
+
+
+def test_json_reader_keeps_broken_lines_and_unknown_keys(spark):
+    # Made-up feed: one good line, one broken line, one with a lower-case key and a text price.
+    folder = tempfile.mkdtemp(prefix="clickcast-test-")
+    with open(f"{folder}/part-0.jsonl", "w") as out:
+        out.write('{"impid":"a","bidFloor":2.5,"label":true,"size":[320,480]}\n')
+        out.write("{broken\n")
+        out.write('{"impid":"b","bidfloor":3,"bidFloor":"4.5","label":"true"}\n')
+    from clickcast.sources.json_lines import read_impressions_json
+
+    df = read_impressions_json(spark, folder, with_corrupt=True)
+    rows = {r.impid: r for r in df.collect()}
+    assert df.count() == 3
+    assert rows["a"].bidFloor == 2.5 and rows["a"].size == [320, 480]
+    assert rows["b"].bidFloor == 4.5 and rows["b"].label is True
+    assert rows[None].corrupt == "{broken"
+    assert read_impressions_json(spark, folder).count() == 2
