@@ -107,6 +107,17 @@ def hour_of_day(epoch_seconds: Column | str) -> Column:
     return F.floor(F.pmod(ts, F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)).cast("int")
 
 
+# Epoch values at or above this are taken as milliseconds by ``epoch_seconds_lenient``: as seconds
+# they would fall after the year 5000, as milliseconds they are after 1973.
+MILLISECOND_EPOCH_FLOOR = 100_000_000_000
+
+
+def epoch_seconds_lenient(epoch: Column | str) -> Column:
+    """Epoch seconds, reading implausibly large values as milliseconds (for reports by date)."""
+    ts = _col(epoch).cast("bigint")
+    return F.when(ts >= F.lit(MILLISECOND_EPOCH_FLOOR), F.floor(ts / F.lit(1000))).otherwise(ts)
+
+
 def hour_start(epoch_seconds: Column | str) -> Column:
     """Start of the UTC hour holding an epoch-seconds value, as a timestamp."""
     ts = _col(epoch_seconds).cast("bigint")

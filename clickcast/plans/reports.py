@@ -261,6 +261,46 @@ def unseen_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     return asked.join(seen, ["column_name", "value"], "left_anti")
 
 
+def click_rate_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Impressions, clicks and click rate per UTC event day; rows without a timestamp form a day of
+    their own (null). Values too large to be seconds are read as milliseconds, so a feed that
+    mixes the two units still lands on real days. One partially aggregated group-by."""
+    imp = read_table(spark, table_dir, "impressions")
+    seconds = fx.epoch_seconds_lenient("timestamp")
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return _rates(imp.select(day.alias("day"), "label").groupBy("day"))
+
+
+SKEW_COLUMNS = ("publisher", "user", "impid", "media", "city", "exchange")
+
+
+def key_skew_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For each key-like column: rows, distinct non-null values, the commonest non-null value, its
+    row count and its share of all rows. Shows which keys a join or aggregation on that column
+    must treat as hot.
+
+    Per-value counts come from one partially aggregated group-by over stacked (column, value)
+    pairs; the commonest value per column is a ``max_by``, so no column's values meet in one task.
+    """
+    imp = read_table(spark, table_dir, "impressions")
+    total = imp.count()
+    counts = _stack(imp, SKEW_COLUMNS).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_col = counts.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.max_by(F.struct("value", "n"), F.struct(F.col("n"), F.col("value"))).alias("top"),
+    )
+    return per_col.select(
+        "column_name",
+        F.lit(total).cast("bigint").alias("rows"),
+        "distinct_values",
+        F.col("top.value").alias("top_value"),
+        F.col("top.n").alias("top_rows"),
+        (F.col("top.n") / F.lit(float(total) if total else None)).alias("top_share"),
+    )
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what each report returns.
 _SQL_RATE = (
     "count(*) AS impressions, count(*) FILTER (WHERE label) AS clicks, "
@@ -348,3 +388,15 @@ CATEGORY_SHIFT_SQL = (
     "FROM tn FULL OUTER JOIN rn ON tn.column_name = rn.column_name AND tn.value IS NOT DISTINCT FROM rn.value) "
     "SELECT column_name, value, train_share, score_share, score_share - train_share AS shift FROM j"
 )
+CLICK_RATE_BY_DAY_SQL = (
+    "SELECT CAST(DATE '1970-01-01' + to_days(CAST(floor(CASE WHEN timestamp >= 100000000000 THEN floor(timestamp / 1000) "
+    f"ELSE timestamp END / 86400) AS INTEGER)) AS DATE) AS day, {_SQL_RATE} FROM impressions GROUP BY ALL"
+)
+KEY_SKEW_REPORT_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM impressions" for c in SKEW_COLUMNS)
+    + "), n AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value DESC) AS rk, "
+    "count(*) OVER (PARTITION BY column_name) AS distinct_values FROM n) "
+    "SELECT column_name, (SELECT count(*) FROM impressions) AS rows, distinct_values, value AS top_value, n AS top_rows, "
+    "CAST(n AS DOUBLE) / (SELECT count(*) FROM impressions) AS top_share FROM r WHERE rk = 1"
+)

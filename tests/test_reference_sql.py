@@ -21,6 +21,8 @@ CASES = {
     "column_profile": (reports.column_profile, reports.COLUMN_PROFILE_SQL),
     "unseen_categories": (reports.unseen_categories, reports.UNSEEN_CATEGORIES_SQL),
     "category_cardinality": (reports.category_cardinality, reports.CATEGORY_CARDINALITY_SQL),
+    "click_rate_by_day": (reports.click_rate_by_day, reports.CLICK_RATE_BY_DAY_SQL),
+    "key_skew_report": (reports.key_skew_report, reports.KEY_SKEW_REPORT_SQL),
     "category_shift": (reports.category_shift, reports.CATEGORY_SHIFT_SQL),
     "metrics_by_segment": (scores.metrics_by_segment, scores.METRICS_BY_SEGMENT_SQL),
     "frequent_categories_approx": (quality.frequent_categories_approx, quality.FREQUENT_CATEGORIES_APPROX_SQL),
