@@ -31,7 +31,6 @@ from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.cleaning import cleaned_columns
 from clickcast.operators.encoding import (
     dictionary_labels,
-    feature_assembler,
     fit_category_dictionary,
     indexer_from_labels,
     max_category_count,
@@ -305,7 +304,7 @@ def fit_click_model(
         persisted.unpersist()
 
 
-def click_probability(scored: DataFrame, probability: str = "probability"):
+def click_probability(probability: str = "probability"):
     """Probability of a click (class 1.0) from the model's probability vector."""
     return F.get(vector_to_array(F.col(probability)), 1)
 
@@ -316,7 +315,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     A projection over the input: no shuffle, no refit, every row on its own.
     """
     scored = model.transform(rows)
-    prob = click_probability(scored)
+    prob = click_probability()
     return scored.withColumn("click_probability", prob).withColumn(
         "predicted", F.when(F.col("click_probability") > F.lit(THRESHOLD), F.lit(1.0)).otherwise(F.lit(0.0))
     )
