@@ -66,3 +66,20 @@ def test_dedupe_passes_each_impid_once_across_restarts(spark):
     keyed = sorted((r.impid, r.publisher) for r in rows if r.impid)
     assert keyed == [("a", "p1"), ("b", "p1"), ("c", "p1")]
     assert len([r for r in rows if r.impid is None]) == 2
+
+
+def test_dedupe_keeps_the_first_row_in_table_order(spark, sf001):
+    import duckdb
+
+    from clickcast.plans.streams import stream_dedupe_impressions
+
+    got = stream_dedupe_impressions(spark, sf001).collect()
+    keyed = {(r.impid, r.publisher, r.timestamp, r.label, r.os) for r in got if r.impid}
+    path = f"{sf001}/impressions.parquet"
+    expected = set(duckdb.connect().execute(
+        "SELECT impid, publisher, timestamp, label, os FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY impid ORDER BY file_row_number) AS rn FROM read_parquet(?, file_row_number = true) "
+        "WHERE impid IS NOT NULL) WHERE rn = 1", [path]).fetchall())
+    assert keyed == expected
+    nulls = duckdb.connect().execute("SELECT count(*) FROM read_parquet(?) WHERE impid IS NULL", [path]).fetchall()[0][0]
+    assert len([r for r in got if r.impid is None]) == nulls
