@@ -40,7 +40,8 @@ def ingest_impression_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     lines = read_table(spark, table_dir, "impression_lines")
     output = scratch_path(spark, "ingest_impression_lines")
     land_impression_lines(lines, output)
-    return spark.read.parquet(output).select(*LANDED_COLUMNS)
+    schema = parse_impression_lines(lines).select(*LANDED_COLUMNS).schema
+    return spark.read.schema(schema).parquet(output).select(*LANDED_COLUMNS)
 
 
 def infer_json_schema_job(spark: SparkSession, table_dir: str) -> DataFrame:

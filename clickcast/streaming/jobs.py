@@ -80,10 +80,16 @@ def ingest_lines_stream(lines: DataFrame, output: str, checkpoint: str) -> None:
     _run(parsed.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def _landed_schema(spark: SparkSession) -> T.StructType:
+    return parse_impression_lines(spark.createDataFrame([], LINE_SCHEMA)).select(*LANDED_COLUMNS).schema
+
+
 def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Typed rows and quarantined lines written by :func:`ingest_lines_stream`."""
-    good = spark.read.parquet(f"{output}/impressions").drop(BATCH)
-    bad = spark.read.parquet(f"{output}/quarantine").drop(BATCH)
+    """Typed rows and quarantined lines written by :func:`ingest_lines_stream` (empty before the
+    first non-empty micro-batch)."""
+    schema = _landed_schema(spark)
+    good = _empty_or_read(spark, f"{output}/impressions", schema)
+    bad = _empty_or_read(spark, f"{output}/quarantine", schema)
     return good.unionByName(bad).select(*LANDED_COLUMNS)
 
 
@@ -133,7 +139,10 @@ def hourly_counts_stream(impressions: DataFrame, output: str, checkpoint: str) -
 
 def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of every (hour, publisher) group written by :func:`hourly_counts_stream`."""
-    updates = spark.read.parquet(output)
+    schema = T.StructType(
+        T.StructType.fromDDL(COUNT_SCHEMA).fields + [T.StructField(BATCH, T.LongType())]
+    )
+    updates = _empty_or_read(spark, output, schema)
     latest = updates.groupBy("window_start", "publisher").agg(
         F.max_by(F.struct("impressions", "clicks"), F.col(BATCH)).alias("c")
     )
@@ -178,7 +187,9 @@ def dedupe_stream(impressions: DataFrame, output: str, seen: str, checkpoint: st
 
 
 def deduped_rows(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*DEDUPE_COLUMNS)
+    """Rows passed by :func:`dedupe_stream` so far."""
+    schema = T.StructType([IMPRESSION_SCHEMA[c] for c in DEDUPE_COLUMNS])
+    return _empty_or_read(spark, output, schema).select(*DEDUPE_COLUMNS)
 
 
 def impression_stream(spark: SparkSession, folder: str, pattern: str | None = "impressions.parquet",
