@@ -118,17 +118,24 @@ def score_stream(requests: DataFrame, model: PipelineModel, output: str, checkpo
 COUNT_SCHEMA = "window_start timestamp, publisher string, impressions bigint, clicks bigint"
 
 
-def hourly_counts_stream(impressions: DataFrame, output: str, checkpoint: str) -> None:
+def hourly_counts_stream(impressions: DataFrame, output: str, checkpoint: str,
+                         watermark: str | None = None) -> None:
     """Running impressions and clicks per (UTC hour, publisher), late rows included.
 
     The counts live in the query's state (one entry per hour and publisher, checkpointed). Each
     micro-batch writes the groups it changed (update mode) to ``<output>/batch=<id>``; the current
-    table is the latest row of each group (:func:`hourly_counts`).
+    table is the latest row of each group (:func:`hourly_counts`). Without a ``watermark`` every
+    late row is counted, however late, and state grows with the hours seen; with one (for example
+    ``"2 days"``) hours older than the watermark are closed, their state dropped and rows arriving
+    for them after that ignored.
     """
-    counts = (
-        impressions.where(F.col("timestamp").isNotNull())
-        .groupBy(fx.hour_start("timestamp").alias("window_start"), "publisher")
-        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if(fx.is_click("label")).alias("clicks"))
+    rows = impressions.where(F.col("timestamp").isNotNull()).withColumn(
+        "window_start", fx.hour_start("timestamp")
+    )
+    if watermark:
+        rows = rows.withWatermark("window_start", watermark)
+    counts = rows.groupBy("window_start", "publisher").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(fx.is_click("label")).alias("clicks")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
