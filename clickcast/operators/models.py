@@ -281,7 +281,6 @@ def fit_click_model(
         estimator = make_classifier(model_type, max_category_count(labels), settings)
         cv_metrics = None
         if folds and folds > 1:
-            folded = assembled
             cv = CrossValidator(
                 estimator=estimator,
                 estimatorParamMaps=ParamGridBuilder().build(),
@@ -292,7 +291,7 @@ def fit_click_model(
                 numFolds=folds,
                 parallelism=settings.cv_parallelism,
             )
-            cv_model = cv.fit(folded)
+            cv_model = cv.fit(assembled)
             classifier = cv_model.bestModel
             cv_metrics = list(cv_model.avgMetrics)
         else:
