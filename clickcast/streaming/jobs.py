@@ -163,32 +163,56 @@ def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
 DEDUPE_COLUMNS = ("impid", "publisher", "timestamp", "label", "os")
 
 
+SEEN_BUCKETS = 256  # hash buckets of the seen-impid table; a small batch reads only its buckets
+BROADCAST_KEYS = 1_000_000  # largest count of a batch's impids that is broadcast
+
+
 def dedupe_stream(impressions: DataFrame, output: str, seen: str, checkpoint: str) -> None:
     """Pass each impid once, the first time it arrives; rows without impid all pass.
 
     Per micro-batch: the earliest row of each impid in arrival order (``min_by``, aggregated
-    map-side), minus impids recorded by earlier batches (left anti join against the ``seen``
-    table), written to ``<output>/batch=<id>``; the batch's new impids go to ``<seen>/batch=<id>``.
-    Replaying a batch reads only earlier batches' impids and replaces its own folders.
+    map-side); impids recorded by earlier batches are found with a semi join of the seen table
+    against the batch's own impids (broadcast when their counted number is small, and reading only
+    the hash buckets the batch touches), so the seen table is scanned but never shuffled. New rows
+    go to ``<output>/batch=<id>``, their impids to ``<seen>/batch=<id>/bucket=<b>``. A replayed
+    batch reads only earlier batches' impids and replaces its own folders.
     """
     rows = impressions.select(*DEDUPE_COLUMNS)
     spark = impressions.sparkSession
+    seen_schema = T.StructType([
+        T.StructField("impid", T.StringType()),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.withColumn("__order", F.monotonically_increasing_id())
-        keyed = ordered.where(F.col("impid").isNotNull())
-        first = keyed.groupBy("impid").agg(
-            F.min_by(F.struct(*DEDUPE_COLUMNS), F.col("__order")).alias("r")
-        ).select("r.*")
-        earlier = _empty_or_read(spark, seen, T.StructType([T.StructField("impid", T.StringType()),
-                                                            T.StructField(BATCH, T.LongType())]))
-        earlier = earlier.where(F.col(BATCH) < F.lit(batch_id)).select("impid")
-        new = first.join(earlier, "impid", "left_anti")
-        passed = new.unionByName(ordered.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS))
-        passed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
-        spark.read.parquet(f"{output}/{BATCH}={batch_id}").where(F.col("impid").isNotNull()).select(
-            "impid"
-        ).write.mode("overwrite").parquet(f"{seen}/{BATCH}={batch_id}")
+        first = (
+            ordered.where(F.col("impid").isNotNull())
+            .groupBy("impid")
+            .agg(F.min_by(F.struct(*DEDUPE_COLUMNS), F.col("__order")).alias("r"))
+            .select("r.*")
+            .withColumn("bucket", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int"))
+        ).persist()
+        try:
+            keys = first.select("impid", "bucket")
+            touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
+            earlier = _empty_or_read(spark, seen, seen_schema).where(
+                (F.col(BATCH) < F.lit(batch_id)) & F.col("bucket").isin(touched)
+            )
+            probe = F.broadcast(keys) if first.count() <= BROADCAST_KEYS else keys
+            already = earlier.select("impid", "bucket").join(probe, ["impid", "bucket"], "left_semi")
+            new = first.join(already, ["impid", "bucket"], "left_anti")
+            passed = new.select(*DEDUPE_COLUMNS).unionByName(
+                ordered.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS)
+            )
+            passed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+            written = spark.read.parquet(f"{output}/{BATCH}={batch_id}").where(F.col("impid").isNotNull())
+            written.select(
+                "impid", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int").alias("bucket")
+            ).write.mode("overwrite").partitionBy("bucket").parquet(f"{seen}/{BATCH}={batch_id}")
+        finally:
+            first.unpersist()
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
 
