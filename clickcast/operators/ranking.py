@@ -24,21 +24,29 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.sources.tables import has_shared_dir, materialize
+
 _SLICE = "__slice"
 
 
-def _fixed_slices(ranged: DataFrame) -> DataFrame:
-    """Pin the slice numbers: checkpoint to the shared folder, or cache when there is none."""
-    spark = ranged.sparkSession
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not sc.getCheckpointDir() and configured:
-        sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir():
-        return ranged.checkpoint(eager=True)
-    pinned = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    pinned.count()
-    return pinned
+def _sliced(df: DataFrame, keys: list[Column], slices: int | None) -> DataFrame:
+    """Range-partition ``df`` by ``keys`` and pin each row's slice number.
+
+    The input is cached while the range bounds are sampled and the rows shuffled, so it is
+    computed once; the sliced rows are then written to the shared checkpoint folder (or cached,
+    when there is none) and the input cache is released.
+    """
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spread = source.repartitionByRange(int(slices), *keys) if slices else source.repartitionByRange(*keys)
+        ranged = spread.withColumn(_SLICE, F.spark_partition_id())
+        if has_shared_dir(df.sparkSession):
+            return materialize(ranged)
+        pinned = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+        pinned.count()
+        return pinned
+    finally:
+        source.unpersist()
 
 
 def running_sums(
@@ -56,10 +64,9 @@ def running_sums(
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     keys = [*[F.col(g) for g in group_cols], *order_cols]
-    # Without a slice count, adaptive execution sizes the slices from the data; the checkpoint
-    # below pins whatever slicing it chose.
-    spread = df.repartitionByRange(int(slices), *keys) if slices else df.repartitionByRange(*keys)
-    ranged = _fixed_slices(spread.withColumn(_SLICE, F.spark_partition_id()))
+    # Without a slice count, adaptive execution sizes the slices from the data; pinning the slices
+    # keeps whatever slicing it chose.
+    ranged = _sliced(df, keys, slices)
 
     local_w = (
         Window.partitionBy(_SLICE, *group_cols)
