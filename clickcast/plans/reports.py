@@ -143,6 +143,14 @@ def category_cardinality(spark: SparkSession, table_dir: str) -> DataFrame:
     return per_col.unionByName(needed)
 
 
+def _distinct_text(df: DataFrame, column: str):
+    """A value as text for distinct counting; -0.0 and 0.0 count as one number."""
+    value = F.col(column)
+    if df.schema[column].dataType.typeName() in ("double", "float"):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+    return value.cast("string")
+
+
 def column_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows, nulls and distinct non-null values of every raw impression column.
 
@@ -159,10 +167,7 @@ def column_profile(spark: SparkSession, table_dir: str) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"),
-                    )
+                    F.struct(F.lit(c).alias("column_name"), _distinct_text(imp, c).alias("value"))
                     for c in cols
                 ]
             )
