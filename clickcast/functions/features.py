@@ -101,7 +101,8 @@ def bid_floor_band(bid: Column | str) -> Column:
 def hour_of_day(epoch_seconds: Column | str) -> Column:
     """UTC hour of day (0-23) of an epoch-seconds value, independent of the session time zone.
 
-    Integer arithmetic on the instant: ``pmod`` keeps times before 1970 in range (-1 is 23).
+    Arithmetic on the epoch value (exact for these magnitudes): ``pmod`` keeps times before 1970
+    in range (-1 is 23).
     """
     ts = _col(epoch_seconds).cast("bigint")
     return F.floor(F.pmod(ts, F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)).cast("int")
