@@ -163,7 +163,7 @@ def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
 DEDUPE_COLUMNS = ("impid", "publisher", "timestamp", "label", "os")
 
 
-SEEN_BUCKETS = 256  # hash buckets of the seen-impid table; a small batch reads only its buckets
+SEEN_BUCKETS = 64  # hash buckets of the seen-impid table; a small batch reads only its buckets
 BROADCAST_KEYS = 1_000_000  # largest count of a batch's impids that is broadcast
 
 
@@ -193,26 +193,26 @@ def dedupe_stream(impressions: DataFrame, output: str, seen: str, checkpoint: st
             .agg(F.min_by(F.struct(*DEDUPE_COLUMNS), F.col("__order")).alias("r"))
             .select("r.*")
             .withColumn("bucket", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int"))
-        ).persist()
-        try:
-            keys = first.select("impid", "bucket")
-            touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
-            earlier = _empty_or_read(spark, seen, seen_schema).where(
-                (F.col(BATCH) < F.lit(batch_id)) & F.col("bucket").isin(touched)
-            )
-            probe = F.broadcast(keys) if first.count() <= BROADCAST_KEYS else keys
-            already = earlier.select("impid", "bucket").join(probe, ["impid", "bucket"], "left_semi")
-            new = first.join(already, ["impid", "bucket"], "left_anti")
-            passed = new.select(*DEDUPE_COLUMNS).unionByName(
-                ordered.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS)
-            )
-            passed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
-            written = spark.read.parquet(f"{output}/{BATCH}={batch_id}").where(F.col("impid").isNotNull())
-            written.select(
-                "impid", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int").alias("bucket")
-            ).write.mode("overwrite").partitionBy("bucket").parquet(f"{seen}/{BATCH}={batch_id}")
-        finally:
-            first.unpersist()
+        )
+        keys = first.select("impid", "bucket")
+        touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
+        earlier = _empty_or_read(spark, seen, seen_schema).where(
+            (F.col(BATCH) < F.lit(batch_id)) & F.col("bucket").isin(touched)
+        )
+        probe = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+        already = earlier.select("impid", "bucket").join(probe, ["impid", "bucket"], "left_semi")
+        new = first.join(already, ["impid", "bucket"], "left_anti")
+        passed = new.select(*DEDUPE_COLUMNS).unionByName(
+            ordered.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS)
+        )
+        passed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        written = spark.read.parquet(f"{output}/{BATCH}={batch_id}").where(F.col("impid").isNotNull())
+        # One writer per bucket, so a batch adds at most one file per bucket folder.
+        written.select(
+            "impid", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int").alias("bucket")
+        ).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{seen}/{BATCH}={batch_id}"
+        )
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
 
