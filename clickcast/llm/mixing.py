@@ -1,7 +1,7 @@
 """Mixing documents so that each domain gets its share of the tokens.
 
 A labelled table says which domain some documents belong to. A naive Bayes classifier over their
-words and word shapes gives every document a probability for each domain, so a document can count
+words gives every document a probability for each domain, so a document can count
 towards several. Projected-gradient least squares then finds a rate for each document, never below
 zero, at which the domains' expected token totals meet their targets. A step is the same few numbers
 for all documents, so no rates are stored or shuffled: a document's rate follows from the steps.
@@ -9,6 +9,8 @@ for all documents, so no rates are stored or shuffled: a document's rate follows
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,43 +18,54 @@ from clickcast.llm.workspace import Workspace
 from clickcast.sources.tables import read_table
 
 TRAINING_ROWS = 20_000  # most labelled documents that the classifier learns from, drawn by a hash of the id
-TERMS = 2_000  # most telling words and shapes that it uses
-CLEAR_SIGN = 0.5  # information, in nats per document, that a term must give about the domain
+WORDS = 500  # most telling words that it uses
+CLEAR_SIGN = 0.5  # information, in nats per document, that a word must give about the domain
 STEPS = 40
 CLOSE_ENOUGH = 1e-3  # of the whole total, in every domain
 
 
-def _terms(text: Column) -> Column:
-    """A text's distinct words, and its distinct word shapes with letters written as ``a``."""
-    words = F.split(F.regexp_replace(F.lower(text), "[^\\p{L}]+", " "), " ")
-    shapes = F.split(F.replace(F.regexp_replace(text, "\\p{L}+", F.lit("a")), F.lit("\n"), F.lit(" ")), " ")
-    return F.array_distinct(F.concat(words, F.transform(F.array_distinct(shapes), lambda s: F.concat(F.lit("shape "), s))))
+def _words(text: Column) -> Column:
+    """A text's parts between spaces and line ends, as written."""
+    return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
 
 
-def _term_weights(labelled: DataFrame, domains: list[str], sizes: dict[str, int]) -> DataFrame:
-    """``term, w0, w1, ...``: how much a term speaks for each domain, for the most telling terms."""
-    counts = labelled.select("domain", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(
+def _word_weights(labelled: DataFrame, domains: list[str], sizes: dict[str, int]) -> list[tuple]:
+    """``word``, then for each domain how much the word's presence and its absence speak for it."""
+    counts = labelled.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
         *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)], F.count("*").alias("n"))
     rows = sum(sizes.values())
-    weight = [F.log((F.col(f"n{i}") + 0.5) / (sizes[d] + 1) / ((F.col("n") + 0.5) / (rows + 1))) for i, d in enumerate(domains)]
-    telling = sum((F.col(f"n{i}") * w for i, w in enumerate(weight)), F.lit(0.0))
-    found = counts.select("term", "n", *[w.alias(f"w{i}") for i, w in enumerate(weight)], telling.alias("telling"))
+    share = [(F.col(f"n{i}") + 0.5) / (sizes[d] + 1) for i, d in enumerate(domains)]
+    telling = sum((F.col(f"n{i}") * F.log(p / ((F.col("n") + 0.5) / (rows + 1))) for i, p in enumerate(share)), F.lit(0.0))
     # Common words lean a little to whichever domain has the longer texts; only clear signs count.
-    return found.where((F.col("n") >= 5) & (F.col("telling") >= CLEAR_SIGN * F.col("n"))).drop("n").orderBy(F.desc("telling"), "term").limit(TERMS).drop("telling")
+    clear = counts.withColumn("telling", telling).where((F.col("n") >= 5) & (F.col("telling") >= CLEAR_SIGN * F.col("n")))
+    best = clear.orderBy(F.desc("telling"), "word").limit(WORDS)
+    return [tuple(r) for r in best.select("word", *[F.log(p) for p in share], *[F.log(1 - p) for p in share]).collect()]
 
 
-def _posteriors(docs: DataFrame, weights: DataFrame, priors: list[float]) -> DataFrame:
-    """``id, row, tokens, p0, p1, ...`` for each row of ``docs``."""
+def _posteriors(docs: DataFrame, weights: list[tuple], priors: list[float]) -> DataFrame:
+    """``id, tokens, p0, p1, ...`` for each row of ``docs``."""
     k = range(len(priors))
-    told = docs.select("id", "row", "tokens", F.explode_outer("terms").alias("term")).join(F.broadcast(weights), "term", "left")
-    sums = told.groupBy("row").agg(F.first("id").alias("id"), F.first("tokens").alias("tokens"),
-                                   *[(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + F.log(F.lit(priors[i]))).alias(f"s{i}") for i in k])
+    absent = [math.log(priors[i]) + sum(w[1 + len(priors) + i] for w in weights) for i in k]
+    table = docs.sparkSession.createDataFrame(
+        [(w[0], *[w[1 + i] - w[1 + len(priors) + i] for i in k]) for w in weights],
+        "word string, " + ", ".join(f"w{i} double" for i in k))
+    known = F.array(*[F.lit(w[0]) for w in weights]).cast("array<string>")
+    words = _words(F.col("text"))
+    rows = docs.select("id", F.monotonically_increasing_id().alias("row"), _size(F.col("text"), words).alias("tokens"),
+                       F.array_intersect(words, known).alias("words"))
+    told = rows.select("id", "row", "tokens", F.explode_outer("words").alias("word"))
+    sums = told.join(F.broadcast(table), "word", "left").groupBy("row", "id", "tokens").agg(
+        *[(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + absent[i]).alias(f"s{i}") for i in k])
     top = F.greatest(*[F.col(f"s{i}") for i in k]) if len(priors) > 1 else F.col("s0")
     parts = [F.exp(F.col(f"s{i}") - top) for i in k]
     whole = sum(parts[1:], parts[0])
     return sums.select("id", "tokens", *[(p / whole).alias(f"p{i}") for i, p in enumerate(parts)])
 
 
+def _size(text: Column, words: Column) -> Column:
+    return F.when(text == "", 0).otherwise(F.size(words)).cast("bigint")
+
+
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
                  text_column: str = "text", domain_column: str = "domain", spare: float = 1.0) -> DataFrame:
     """``<id_column>, n_tokens, rate`` and ``p_<domain>`` for every row of ``docs``.
@@ -74,13 +87,11 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     sizes = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
     domains = [d for d in targets if sizes.get(d)]
     if not domains:
-        return plain.select(F.col("id").alias(id_column), _tokens(F.col("text")).alias("n_tokens"), F.lit(1.0).alias("rate"),
+        return plain.select(F.col("id").alias(id_column), _size(F.col("text"), _words(F.col("text"))).alias("n_tokens"), F.lit(1.0).alias("rate"),
                             *[F.lit(None).cast("double").alias(f"p_{d}") for d in targets])
-    weights = work.save(_term_weights(chosen, domains, sizes), "weights")
+    weights = _word_weights(chosen, domains, sizes)
     work.drop(chosen)
-    rows = plain.select("id", F.monotonically_increasing_id().alias("row"), _tokens(F.col("text")).alias("tokens"),
-                        _terms(F.col("text")).alias("terms"))
-    known = work.save(_posteriors(rows, weights, [sizes[d] / sum(sizes.values()) for d in domains]), "posteriors")
+    known = work.save(_posteriors(plain, weights, [sizes[d] / sum(sizes.values()) for d in domains]), "posteriors")
 
     p = [F.col(f"p{i}") for i in range(len(domains))]
 
@@ -104,11 +115,6 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
                         *[(p[index[d]] if d in index else F.lit(0.0)).alias(f"p_{d}") for d in targets])
 
 
-def _tokens(text: Column) -> Column:
-    """Words between spaces and line ends."""
-    return F.when(text == "", 0).otherwise(F.size(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))).cast("bigint")
-
-
 def label_domains(labels: DataFrame) -> DataFrame:
     """``doc_id, domain`` from quality and toxicity marks: ``toxic``, else ``poor`` or ``good``."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
