@@ -1,53 +0,0 @@
-"""Per-row column rules and the fixed feature layout."""
-
-from clickcast.functions.features import (
-    banner_size_class,
-    bid_floor_band,
-    click_filter,
-    encode_label,
-    fill_media,
-    hour_of_day,
-    hour_start,
-    interest_codes,
-    interest_flag_names,
-    interest_flags,
-    interest_flags_substring,
-    interest_flags_token,
-    is_click,
-    label_from_text,
-    non_click_filter,
-    normalize_os,
-)
-from clickcast.functions.layout import (
-    FEATURE_COLUMNS,
-    FEATURE_FLAGS,
-    RAW_COLUMNS,
-    SEGMENT_COLUMNS,
-    export_columns,
-    indexed_name,
-)
-
-__all__ = [
-    "FEATURE_COLUMNS",
-    "FEATURE_FLAGS",
-    "RAW_COLUMNS",
-    "SEGMENT_COLUMNS",
-    "banner_size_class",
-    "bid_floor_band",
-    "click_filter",
-    "encode_label",
-    "export_columns",
-    "fill_media",
-    "hour_of_day",
-    "hour_start",
-    "indexed_name",
-    "interest_codes",
-    "interest_flag_names",
-    "interest_flags",
-    "interest_flags_substring",
-    "interest_flags_token",
-    "is_click",
-    "label_from_text",
-    "non_click_filter",
-    "normalize_os",
-]

@@ -222,19 +222,20 @@ def pr_auc(pairs: DataFrame, group_cols: Sequence[str] = ("model",), score: str
 
 def roc_auc_binned(pairs: DataFrame, group_cols: Sequence[str] = ("model",), score: str = "score",
                    label: str = "label", bins: int = 1000) -> DataFrame:
-    """ROC area from at most ``bins`` equal-width score bins over each group's score range.
+    """ROC area from at most ``bins`` score bins that hold about equally many pairs of a group.
 
-    After binning a group has at most ``bins`` rows, so the running totals use a plain window.
+    The bounds are approximate quantiles, so neither outliers nor scores crowded into a narrow range
+    take the detail away. After binning a group has at most ``bins`` rows, so the running totals use a
+    plain window.
     """
     lab = F.col(label) == F.lit(1.0)
-    ranges = pairs.groupBy(*group_cols).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    raw_bin = F.floor((F.col(score) - F.col("__lo")) / width * F.lit(bins))
-    binned = pairs.join(ranges, list(group_cols), "inner").select(
-        *group_cols,
-        F.when(width > 0, F.least(raw_bin, F.lit(bins - 1))).otherwise(F.lit(0)).alias("__bin"),
-        lab.alias("__lab"),
-    )
+    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    bounds = pairs.groupBy(*group_cols).agg(F.percentile_approx(score, shares, 20 * bins).alias("__bounds"))
+    # A binary search counts the bounds below the score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col("__bounds"), at + step - 1) < F.col(score), step).otherwise(0))
+    binned = pairs.join(bounds, list(group_cols), "inner").select(*group_cols, below.alias("__bin"), lab.alias("__lab"))
     counts = binned.groupBy(*group_cols, "__bin").agg(
         F.count_if(F.col("__lab")).alias("pos"), F.count_if(~F.col("__lab")).alias("neg")
     )

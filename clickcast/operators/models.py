@@ -126,7 +126,6 @@ class ClassifierSettings:
     one_hot: bool = False
     weight_col: str | None = None
     cv_parallelism: int = 4
-    categorical_limit: int = FOREST_MIN_BINS
     # Memory for one task's split statistics; tasks run side by side, so keep it modest.
     tree_memory_mb: int = TREE_MEMORY_MB
 
@@ -156,41 +155,28 @@ def make_classifier(model_type: str, max_codes: int, settings: ClassifierSetting
 
 
 ORDINAL_SUFFIX = "_rank"
+# Features whose values have no fixed set. Their codes are frequency ranks and enter the trees as
+# numbers, at any data size, so a split reads "among the t commonest values". MLlib's search over a
+# category takes time with the square of its codes.
+NUMBER_FEATURES = ("publisher", "media", "appOrSite")
 
 
-def category_budget(training_rows: int, folds: int = 0) -> int:
-    """Most codes a feature may have and still be given to trees as a category.
+def _tree_inputs(labels: list[list[str]], training_rows: int, folds: int = 0):
+    """The stage that turns :data:`NUMBER_FEATURES` into plain numbers, and the vector assembler.
 
-    MLlib caps a tree's bins at its number of training rows, and a categorical feature needs one
-    bin per code; with cross-validation each fit sees only (folds - 1) / folds of the rows, and
-    folds vary in size, so a margin is kept.
+    The other features enter the vector as categories: trees search splits over them ordered by click
+    share. A tree needs at least as many rows as its largest category has codes.
     """
-    if folds and folds > 1:
-        return max(2, int(training_rows * (folds - 1) / folds * 0.9))
-    return max(2, training_rows)
-
-
-def _tree_inputs(labels: list[list[str]], categorical_limit: int):
-    """The vector assembler for the codes, plus a stage that turns very large code sets into
-    plain numbers.
-
-    A feature with at most ``categorical_limit`` codes enters the vector as a category (trees
-    search splits over its categories ordered by click share). MLlib's split search over one
-    categorical feature costs O(k^2) per tree node in its number of codes k, so a feature with
-    more codes (publisher, media) enters as its code number instead: codes are frequency ranks,
-    so a split is "among the t commonest values", one bin per code. Returns (stage or None,
-    assembler).
-    """
-    large = [c for c, values in zip(FEATURE_COLUMNS, labels) if len(values) + 1 > categorical_limit]
-    inputs = [indexed_name(c) + (ORDINAL_SUFFIX if c in large else "") for c in FEATURE_COLUMNS]
-    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
-    if not large:
-        return None, assembler
+    most = max((len(v) + 1 for c, v in zip(FEATURE_COLUMNS, labels) if c not in NUMBER_FEATURES), default=1)
+    rows = training_rows * (folds - 1) // folds if folds > 1 else training_rows
+    if rows < most:
+        raise ValueError(f"training needs at least {most} rows for its {most} category codes; got {rows}")
+    inputs = [indexed_name(c) + (ORDINAL_SUFFIX if c in NUMBER_FEATURES else "") for c in FEATURE_COLUMNS]
     # Arithmetic on the code drops the category metadata the indexer attached to it.
     statement = "SELECT *, " + ", ".join(
-        f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}{ORDINAL_SUFFIX}`" for c in large
+        f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}{ORDINAL_SUFFIX}`" for c in NUMBER_FEATURES
     ) + " FROM __THIS__"
-    return SQLTransformer(statement=statement), assembler
+    return SQLTransformer(statement=statement), VectorAssembler(inputCols=inputs, outputCol=FEATURES)
 
 
 def require_both_classes(rows: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -271,11 +257,9 @@ def fit_click_model(
             )
             stages.append(encoder)
         else:
-            budget = category_budget(positives + negatives, folds if folds and folds > 1 else 0)
-            ordinal, assembler = _tree_inputs(labels, min(settings.categorical_limit, budget))
-            if ordinal is not None:
-                coded = ordinal.transform(coded)
-                stages.append(ordinal)
+            ordinal, assembler = _tree_inputs(labels, positives + negatives, folds)
+            coded = ordinal.transform(coded)
+            stages.append(ordinal)
         stages.append(assembler)
         assembled = assembler.transform(coded)
         estimator = make_classifier(model_type, max_category_count(labels), settings)
@@ -348,8 +332,7 @@ class EncodedRows:
 
 
 def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
-                          interest_match: str = "substring",
-                          categorical_limit: int = FOREST_MIN_BINS, folds: int = 0) -> EncodedRows:
+                          interest_match: str = "substring", folds: int = 0) -> EncodedRows:
     """Balance, clean and encode labelled impressions with codes fitted on the kept rows.
 
     The encoded rows are written once to the shared checkpoint folder, because learners and
@@ -366,10 +349,7 @@ def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
     labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
     indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
     coded = indexer.transform(cleaned)
-    budget = category_budget(positives + min(positives, negatives), folds)
-    ordinal, assembler = _tree_inputs(labels, min(categorical_limit, budget))
-    if ordinal is not None:
-        coded = ordinal.transform(coded)
-    assembled = assembler.transform(coded)
+    ordinal, assembler = _tree_inputs(labels, positives + min(positives, negatives), folds)
+    assembled = assembler.transform(ordinal.transform(coded))
     rows = assembled.select(*[c for c in ("impid",) if c in cleaned.columns], LABEL, FEATURES)
     return EncodedRows(materialize(rows), labels, max_category_count(labels))

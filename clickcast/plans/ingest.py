@@ -77,7 +77,7 @@ _LABEL_SQL = (
     "CASE json_type(js, '$.label') "
     "WHEN 'BOOLEAN' THEN CAST(json_extract(js, '$.label') AS BOOLEAN) "
     "WHEN 'VARCHAR' THEN CASE WHEN lower(json_extract_string(js, '$.label')) IN ('true', '1', '1.0') THEN true "
-    "WHEN lower(json_extract_string(js, '$.label')) IN ('false', '0', '0.0') THEN false END "
+    "WHEN lower(json_extract_string(js, '$.label')) IN ('false', '0') THEN false END "
     "WHEN 'BIGINT' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END "
     "WHEN 'UBIGINT' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END "
     "WHEN 'DOUBLE' THEN CASE CAST(json_extract(js, '$.label') AS DOUBLE) WHEN 1 THEN true WHEN 0 THEN false END END"

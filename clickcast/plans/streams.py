@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.plans.training import train_click_model
-from clickcast.sources.tables import read_table, scratch_path
+from clickcast.sources.tables import read_table, scratch_path, stream_path
 from clickcast.streaming import jobs
 
 
 def stream_ingest_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Landing JSON lines parsed continuously into typed rows, corrupt lines quarantined."""
     base = scratch_path(spark, "stream_ingest_lines")
-    jobs.ingest_lines_stream(jobs.line_stream(spark, table_dir), f"{base}/out", f"{base}/checkpoint")
+    jobs.ingest_lines_stream(jobs.line_stream(spark, stream_path(table_dir, "impression_lines")), f"{base}/out", f"{base}/checkpoint")
     return jobs.ingested_rows(spark, f"{base}/out")
 
 
@@ -25,19 +25,19 @@ def stream_score_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream_score_impressions")
     train_click_model(read_table(spark, table_dir, "impressions"), f"{base}/model")
     model = jobs.load_scoring_model(f"{base}/model")
-    jobs.score_stream(jobs.request_stream(spark, table_dir), model, f"{base}/out", f"{base}/checkpoint")
+    jobs.score_stream(jobs.request_stream(spark, stream_path(table_dir, "bid_requests")), model, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
 def stream_click_counts_by_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running impressions and clicks per publisher and UTC hour as impressions stream in."""
     base = scratch_path(spark, "stream_click_counts_by_hour")
-    jobs.hourly_counts_stream(jobs.impression_stream(spark, table_dir), f"{base}/out", f"{base}/checkpoint")
+    jobs.hourly_counts_stream(jobs.impression_stream(spark, stream_path(table_dir, "impressions")), f"{base}/out", f"{base}/checkpoint")
     return jobs.hourly_counts(spark, f"{base}/out")
 
 
 def stream_dedupe_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each impid passed on once, the first time it arrives; rows without impid all pass."""
     base = scratch_path(spark, "stream_dedupe_impressions")
-    jobs.dedupe_stream(jobs.impression_stream(spark, table_dir), f"{base}/out", f"{base}/seen", f"{base}/checkpoint")
+    jobs.dedupe_stream(jobs.impression_stream(spark, stream_path(table_dir, "impressions")), f"{base}/out", f"{base}/checkpoint")
     return jobs.deduped_rows(spark, f"{base}/out")

@@ -33,8 +33,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back, every column as a string."""
+def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
+    """Read a folder written by :func:`write_csv` back, every column as a string.
+
+    A value may hold line breaks, so each file is read as a whole; ``multiline=False`` reads files of
+    which no value has one in parallel parts.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
     return reader.schema(schema).csv(path)

@@ -8,6 +8,10 @@ bad value nulls one field instead of spoiling the row. Everything stays in built
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_KINDS = INTEGER_KINDS + ("FLOAT", "DOUBLE")
 INTEGER_ARRAY_KINDS = tuple(f"ARRAY<{k}>" for k in INTEGER_KINDS + ("VOID",))
 TRUE_TEXTS = ("true", "1", "1.0")
-FALSE_TEXTS = ("false", "0", "0.0")
+FALSE_TEXTS = ("false", "0")
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 CORRUPT = "corrupt"
 
 
@@ -34,7 +39,7 @@ def _as_double(value: Column, kind: Column) -> Column:
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
-        .when(kind == "STRING", text.try_cast("double"))
+        .when((kind == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double"))
     )
 
 
@@ -66,19 +71,32 @@ def _as_string(value: Column, kind: Column) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def json_object(line: Column) -> Column:
+    """The VARIANT of a line that is exactly one JSON object; null for any other line.
+
+    The parser stops after the first value, so the line is parsed inside an array and inside an object:
+    only a single value with nothing after it is valid in both. An object that repeats a key is not
+    accepted, as it has no one value for that key.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+    value = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))), "$.v", "variant")
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line_no", "file"),
-                           corrupt: str = CORRUPT) -> DataFrame:
+                           corrupt: str = CORRUPT, others: Sequence[str] = ()) -> DataFrame:
     """One typed impression row per input line.
 
-    A line that is empty, blank or not a JSON object is corrupt: ``corrupt`` holds its text and
+    A line that is empty, blank or not exactly one JSON object is corrupt: ``corrupt`` holds its text and
     every field is null. Keys match exactly (case-sensitive); a ``bidfloor`` key fills a missing
-    ``bidFloor``; unknown keys are ignored. Output columns: ``keep``, the impression fields in the
-    order of the impression schema, then ``corrupt``.
+    ``bidFloor``; unknown keys are ignored, but for those in ``others``, which become text columns.
+    Output columns: ``keep``, the impression fields in the order of the impression schema, ``others``,
+    then ``corrupt``.
     """
-    v = F.try_parse_json(F.col(line_col))
+    v = json_object(F.col(line_col))
     parsed = lines.select(*[F.col(c) for c in keep], F.col(line_col).alias("__line"), v.alias("__v"))
     obj = F.col("__v")
-    is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
+    is_object = obj.isNotNull()
     fields = []
     for f in IMPRESSION_SCHEMA.fields:
         value = F.try_variant_get(obj, f"$.{f.name}", "variant")
@@ -97,6 +115,8 @@ def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line
         else:
             typed = _as_string(value, kind)
         fields.append(F.when(is_object, typed).cast(f.dataType).alias(f.name))
+    for name in others:
+        fields.append(F.try_variant_get(obj, "$[" + json.dumps(name) + "]", "string").alias(name))
     return parsed.select(
         *[F.col(c) for c in keep],
         *fields,
@@ -104,39 +124,43 @@ def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line
     )
 
 
-def infer_json_schema_at(spark: SparkSession, path: str) -> DataFrame:
-    """(field, data_type) of every top-level key of the JSON-lines files at ``path``, as Spark's
-    JSON reader infers it: integers bigint, decimals double, mixed kinds string, nested objects
-    structs with sorted fields, and ``_corrupt_record`` when some non-blank line is not a JSON
-    object. Blank lines are ignored. The inference runs in parallel in the JVM over every line.
+def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_col: str = "line") -> DataFrame:
+    """(field, data_type) of every top-level key of the lines that are JSON objects.
+
+    Integers are bigint, decimals and integers too large for that double, mixed kinds string and nested
+    objects structs with sorted fields. A row ``_corrupt_record`` stands for the lines that are neither
+    blank nor one JSON object. The accepted lines are written once under ``scratch`` (shared storage)
+    and read in parallel.
     """
-    # Keys that differ only in case (bidFloor, bidfloor) are separate fields: resolve names
-    # case-sensitively while the schema is inferred, then restore the session's setting.
-    previous = spark.conf.get("spark.sql.caseSensitive", "false")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        schema = spark.read.option("mode", "PERMISSIVE").json(path).schema
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
-    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    text = lines.select(F.col(line_col).alias("value")).where(F.trim(F.regexp_replace("value", r"\s+", " ")) != "")
+    accepted = json_object(F.col("value")).isNotNull()
+    text.where(accepted).write.mode("overwrite").text(scratch)
+    # Keys that differ only in case are separate fields. A session of its own can say so without a
+    # change to the caller's.
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    schema = own.read.json(scratch).schema
+    rows = [(f.name, re.sub(r"decimal\(\d+,\d+\)", "double", f.dataType.simpleString())) for f in schema.fields]
+    if text.where(~accepted).take(1):
+        rows.append(("_corrupt_record", "string"))
     return spark.createDataFrame(rows, "field string, data_type string")
 
 
-def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_col: str = "line") -> DataFrame:
-    """:func:`infer_json_schema_at` for lines held in a table column: the lines are written once as
-    text under ``scratch`` (shared storage) and inferred from there."""
-    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(scratch)
-    return infer_json_schema_at(spark, scratch)
-
-
 def read_impressions_json(spark: SparkSession, path: str, with_corrupt: bool = False) -> DataFrame:
     """Typed impressions from JSON-lines files, parsed by :func:`parse_impression_lines`.
 
-    The files are read as text, so keys that differ only in case never collide, and each value is
-    typed by its JSON kind. Lines that are not JSON objects are dropped unless ``with_corrupt``,
-    which keeps them with their text in ``corrupt`` and every field null.
+    Fields beyond the impression schema are kept as text, and ``label`` is there only if some line has
+    it. Lines that are not JSON objects are dropped unless ``with_corrupt``, which keeps them with
+    their text in ``corrupt`` and every field null.
     """
-    parsed = parse_impression_lines(spark.read.text(path), line_col="value", keep=())
+    lines = spark.read.text(path)
+    keys = lines.where(json_object(F.col("value")).isNotNull()).select(F.explode(F.json_object_keys("value")).alias("k"))
+    found = {r["k"] for r in keys.distinct().collect()}  # column names, so few
+    known = {"bidfloor", CORRUPT, *(f.name.lower() for f in IMPRESSION_SCHEMA.fields)}
+    others = {k.lower(): k for k in sorted(found, reverse=True) if k.lower() not in known}
+    parsed = parse_impression_lines(lines, line_col="value", keep=(), others=sorted(others.values()))
+    if "label" not in found:
+        parsed = parsed.drop("label")
     if with_corrupt:
         return parsed
     return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)

@@ -16,6 +16,12 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}{PARQUET_SUFFIX}"
 
 
+def stream_path(table_dir: str, name: str) -> str:
+    """Table ``name`` for a streaming reader. Such a reader takes a folder, and a single file only when
+    a pattern names it; this pattern matches nothing but the table, stored either way."""
+    return f"{table_path(table_dir, name)[:-1]}[{PARQUET_SUFFIX[-1]}]"
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; the scan is columnar, so later selects and filters push down."""
     return spark.read.parquet(table_path(table_dir, name))

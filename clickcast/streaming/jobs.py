@@ -34,15 +34,12 @@ LANDED_COLUMNS = (
 BATCH = "batch"
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``pattern``)."""
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files arriving at ``path``."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -163,80 +160,53 @@ def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
 DEDUPE_COLUMNS = ("impid", "publisher", "timestamp", "label", "os")
 
 
-SEEN_BUCKETS = 64  # hash buckets of the seen-impid table; a small batch reads only its buckets
-BROADCAST_KEYS = 1_000_000  # largest count of a batch's impids that is broadcast
-
-
-def dedupe_stream(impressions: DataFrame, output: str, seen: str, checkpoint: str) -> None:
+def dedupe_stream(impressions: DataFrame, output: str, checkpoint: str) -> None:
     """Pass each impid once, the first time it arrives; rows without impid all pass.
 
-    Per micro-batch: the earliest row of each impid in arrival order (``min_by``, aggregated
-    map-side); impids recorded by earlier batches are found with a semi join of the seen table
-    against the batch's own impids (broadcast when their counted number is small, and reading only
-    the hash buckets the batch touches), so the seen table is scanned but never shuffled. New rows
-    go to ``<output>/batch=<id>``, their impids to ``<seen>/batch=<id>/bucket=<b>``. A replayed
-    batch reads only earlier batches' impids and replaces its own folders.
+    ``impressions`` must read files. Rows of one micro-batch count in the order of their files' ages,
+    then of their places in the file. The query's state holds each impid's first row and the times of
+    the first and the latest batch that had it; a batch writes the impids for which the two are equal,
+    to ``<output>/keyed/batch=<id>``. Rows without impid go to ``<output>/unkeyed``, in a query of
+    their own, as they need no state.
     """
-    rows = impressions.select(*DEDUPE_COLUMNS)
-    spark = impressions.sparkSession
-    seen_schema = T.StructType([
-        T.StructField("impid", T.StringType()),
-        T.StructField(BATCH, T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ])
+    order = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    rows = impressions.select(*DEDUPE_COLUMNS, order.alias("__order"), F.current_timestamp().alias("__batch_time"))
+    first = rows.where(F.col("impid").isNotNull()).groupBy("impid").agg(
+        F.min_by(F.struct(*DEDUPE_COLUMNS), "__order").alias("row"),
+        F.min("__batch_time").alias("first_seen"), F.max("__batch_time").alias("last_seen"),
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.withColumn("__order", F.monotonically_increasing_id())
-        first = (
-            ordered.where(F.col("impid").isNotNull())
-            .groupBy("impid")
-            .agg(F.min_by(F.struct(*DEDUPE_COLUMNS), F.col("__order")).alias("r"))
-            .select("r.*")
-            .withColumn("bucket", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int"))
-        )
-        keys = first.select("impid", "bucket")
-        touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
-        earlier = _empty_or_read(spark, seen, seen_schema).where(
-            (F.col(BATCH) < F.lit(batch_id)) & F.col("bucket").isin(touched)
-        )
-        probe = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-        already = earlier.select("impid", "bucket").join(probe, ["impid", "bucket"], "left_semi")
-        new = first.join(already, ["impid", "bucket"], "left_anti")
-        passed = new.select(*DEDUPE_COLUMNS).unionByName(
-            ordered.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS)
-        )
-        passed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
-        written = spark.read.parquet(f"{output}/{BATCH}={batch_id}").where(F.col("impid").isNotNull())
-        # One writer per bucket, so a batch adds at most one file per bucket folder.
-        written.select(
-            "impid", F.pmod(F.xxhash64("impid"), F.lit(SEEN_BUCKETS)).cast("int").alias("bucket")
-        ).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{seen}/{BATCH}={batch_id}"
-        )
-
-    _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("row.*")
+        new.write.mode("overwrite").parquet(f"{output}/keyed/{BATCH}={batch_id}")
+
+    _run(first.writeStream.outputMode("update").foreachBatch(write_batch), f"{checkpoint}/keyed")
+    unkeyed = impressions.where(F.col("impid").isNull()).select(*DEDUPE_COLUMNS)
+    _run(unkeyed.writeStream.format("parquet").option("path", f"{output}/unkeyed").outputMode("append"),
+         f"{checkpoint}/unkeyed")
 
 
 def deduped_rows(spark: SparkSession, output: str) -> DataFrame:
     """Rows passed by :func:`dedupe_stream` so far."""
     schema = T.StructType([IMPRESSION_SCHEMA[c] for c in DEDUPE_COLUMNS])
-    return _empty_or_read(spark, output, schema).select(*DEDUPE_COLUMNS)
+    keyed, unkeyed = (_empty_or_read(spark, f"{output}/{part}", schema) for part in ("keyed", "unkeyed"))
+    return keyed.select(*DEDUPE_COLUMNS).unionByName(unkeyed.select(*DEDUPE_COLUMNS))
 
 
-def impression_stream(spark: SparkSession, folder: str, pattern: str | None = "impressions.parquet",
-                      max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, folder, IMPRESSION_SCHEMA, pattern, max_files)
+def impression_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Labelled impressions arriving as Parquet files at ``path``, a folder or a glob."""
+    return read_stream(spark, path, IMPRESSION_SCHEMA, max_files)
 
 
-def request_stream(spark: SparkSession, folder: str, pattern: str | None = "bid_requests.parquet",
-                   max_files: int | None = None) -> DataFrame:
+def request_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Impressions without a label arriving as Parquet files at ``path``, a folder or a glob."""
     schema = T.StructType([f for f in IMPRESSION_SCHEMA.fields if f.name != "label"])
-    return read_stream(spark, folder, schema, pattern, max_files)
+    return read_stream(spark, path, schema, max_files)
 
 
-def line_stream(spark: SparkSession, folder: str, pattern: str | None = "impression_lines.parquet",
-                max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, folder, LINE_SCHEMA, pattern, max_files)
+def line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landing lines arriving as Parquet files at ``path``, a folder or a glob."""
+    return read_stream(spark, path, LINE_SCHEMA, max_files)
 
 
 def load_scoring_model(path: str) -> PipelineModel:

@@ -69,3 +69,11 @@ def test_running_sums_match_a_window(spark):
     assert joined.where(F.col("cum_v") != F.col("ref")).count() == 0
     ranks = rank_within_groups(df.select("g", "s", "tie"), ["g"], order, slices=5)
     assert sorted(r.rank for r in ranks.where(F.col("g") == "1").collect()) == list(range(1000))
+
+
+def test_binned_area_survives_an_outlier(spark):
+    from clickcast.operators.evaluation import roc_auc_binned
+
+    rows = [("m", i / 1e6, float(i >= 500)) for i in range(1000)] + [("m", 1.0, 1.0)]
+    got = roc_auc_binned(spark.createDataFrame(rows, "model string, score double, label double")).first()
+    assert abs(got.auc_approx - 1.0) < 0.01

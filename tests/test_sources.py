@@ -85,3 +85,35 @@ def test_json_reader_keeps_broken_lines_and_unknown_keys(spark):
     assert rows["b"].bidFloor == 4.5 and rows["b"].label is True
     assert rows[None].corrupt == "{broken"
     assert read_impressions_json(spark, folder).count() == 2
+
+
+def test_only_exact_json_objects_and_plain_values_are_accepted(spark):
+    # Made-up lines that probe the parser.
+    lines = ['{"impid":"a"}', '{"impid":"b"} x', '{"impid":"c"}{"impid":"d"}', '[{"zzz":1}]', '{"impid":"e"}] [1', '{"impid":"f"},{}',
+             '{"impid":"g","label":"0.0","bidFloor":"NaN"}', '{"impid":"h","label":"0","bidFloor":"1.5d"}',
+             '{"impid":"i","label":"1.0","bidFloor":" 2.50 "}', '{"impid":"j","big":12345678901234567890}']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    rows = {r.line_no: r for r in parse_impression_lines(df, keep=("line_no",)).collect()}
+    assert [i for i, r in rows.items() if r.corrupt is not None] == [1, 2, 3, 4, 5]
+    assert [(rows[i].label, rows[i].bidFloor) for i in (6, 7, 8)] == [(None, None), (False, None), (True, 2.5)]
+    types = {r.field: r.data_type for r in infer_json_schema(spark, df, tempfile.mkdtemp() + "/lines").collect()}
+    assert types == {"impid": "string", "label": "string", "bidFloor": "string", "big": "double", "_corrupt_record": "string"}
+
+
+def test_json_reader_keeps_other_fields_and_adds_no_label(spark):
+    from clickcast.sources.json_lines import read_impressions_json
+
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/a.jsonl", "w") as f:  # made-up lines
+        f.write('{"impid":"a","deviceModel":"m 1","ext":{"k":[1]}}\n{"impid":"b"}\n')
+    df = read_impressions_json(spark, folder)
+    assert "label" not in df.columns
+    assert sorted((r.impid, r.deviceModel, r.ext) for r in df.collect()) == [("a", "m 1", '{"k":[1]}'), ("b", None, None)]
+
+
+def test_csv_keeps_line_breaks(spark):
+    from clickcast.sources.csv import read_csv_strings, write_csv
+
+    values = ["a\nb", "c\r\nd", 'q"\n"', " plain ", None]
+    path = write_csv(spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "i string, v string"), tempfile.mkdtemp() + "/csv")
+    assert [r.v for r in read_csv_strings(spark, path, ["i", "v"]).orderBy("i").collect()] == values

@@ -58,10 +58,10 @@ def test_dedupe_passes_each_impid_once_across_restarts(spark):
     landing = f"{base}/landing"
     land(spark.createDataFrame(first, schema), landing, "a")
     jobs.dedupe_stream(jobs.read_stream(spark, f"{landing}/*", spark.createDataFrame([], schema).schema),
-                       f"{base}/out", f"{base}/seen", f"{base}/ckpt")
+                       f"{base}/out", f"{base}/ckpt")
     land(spark.createDataFrame(second, schema), landing, "b")
     jobs.dedupe_stream(jobs.read_stream(spark, f"{landing}/*", spark.createDataFrame([], schema).schema),
-                       f"{base}/out", f"{base}/seen", f"{base}/ckpt")
+                       f"{base}/out", f"{base}/ckpt")
     rows = jobs.deduped_rows(spark, f"{base}/out").collect()
     keyed = sorted((r.impid, r.publisher) for r in rows if r.impid)
     assert keyed == [("a", "p1"), ("b", "p1"), ("c", "p1")]
@@ -83,3 +83,35 @@ def test_dedupe_keeps_the_first_row_in_table_order(spark, sf001):
     assert keyed == expected
     nulls = duckdb.connect().execute("SELECT count(*) FROM read_parquet(?) WHERE impid IS NULL", [path]).fetchall()[0][0]
     assert len([r for r in got if r.impid is None]) == nulls
+
+
+def test_tables_stream_whole_whether_file_or_folder(spark, sf0001):
+    from clickcast.plans import streams
+
+    base = tempfile.mkdtemp(prefix="clickcast-test-")
+    for name in ("impressions", "impression_lines"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    for job, table in ((streams.stream_ingest_lines, "impression_lines"), (streams.stream_click_counts_by_hour, None)):
+        one, many = job(spark, sf0001), job(spark, base)
+        assert one.count() > 0 and one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+        assert table is None or one.count() == read_table(spark, sf0001, table).count()
+
+
+def test_dedupe_keeps_the_row_of_the_earlier_file_even_if_the_later_one_is_larger(spark):
+    import os
+
+    # Made-up impressions: the later file is much larger, so Spark reads it first.
+    schema = "impid string, publisher string, timestamp bigint, label boolean, os string"
+    base = tempfile.mkdtemp(prefix="clickcast-test-")
+    land(spark.createDataFrame([("a", "early", 1, False, "ios")], schema), f"{base}/landing", "x")
+    land(spark.createDataFrame([("a", "late", 2, True, "ios")] + [(f"i{n}", f"p{n}", n, True, "ios") for n in range(5000)], schema),
+         f"{base}/landing", "a")
+    for folder, time in (("x", 1_000_000), ("a", 2_000_000)):
+        for name in os.listdir(f"{base}/landing/{folder}"):
+            os.utime(f"{base}/landing/{folder}/{name}", (time, time))
+    stream = jobs.read_stream(spark, f"{base}/landing/*", spark.createDataFrame([], schema).schema)
+    for _ in range(2):  # the second run resumes and adds nothing
+        jobs.dedupe_stream(stream, f"{base}/out", f"{base}/ckpt")
+    rows = jobs.deduped_rows(spark, f"{base}/out")
+    assert rows.count() == 5001
+    assert [r.publisher for r in rows.where("impid = 'a'").collect()] == ["early"]
