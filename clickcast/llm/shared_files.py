@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+MOST_TASKS = 20_000
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -30,3 +33,9 @@ def read_file(folder: str, name: str) -> bytes:
     store, path = _locate(folder)
     with store.open_input_stream(f"{path}/{name}") as source:
         return source.read()
+
+
+def one_task_each(files: DataFrame, name: str) -> DataFrame:
+    """Spread a list of files over about as many tasks. The list itself is tiny, so Spark would
+    otherwise hand all files to one task."""
+    return files.repartition(min(MOST_TASKS, max(1, files.count())), name)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickcast.llm.grammar import compress, from_bytes, to_bytes
-from clickcast.llm.shared_files import read_file, task_file_name, write_file
+from clickcast.llm.shared_files import one_task_each, read_file, task_file_name, write_file
 from clickcast.llm.words import pieces
 from clickcast.llm.workspace import Workspace
 from clickcast.operators.ranking import running_sums
@@ -138,7 +138,7 @@ def read_token_files(files: DataFrame, folder: str, id_column: str = "doc_id") -
                 yield pa.record_batch({"id": pa.array(shard.doc_ids), "start": pa.array(shard.starts[:-1] + before),
                                        "n": pa.array(np.diff(shard.starts)), "crc": pa.array(sums, pa.int64())})
 
-    return placed.repartition(F.col("name")).mapInArrow(read, "id bigint, start bigint, n bigint, crc bigint").toDF(
+    return one_task_each(placed, "name").mapInArrow(read, "id bigint, start bigint, n bigint, crc bigint").toDF(
         id_column, "start", "n_tokens", "ids_crc32")
 
 

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm.shared_files import read_file, task_file_name, write_file
+from clickcast.llm.shared_files import one_task_each, read_file, task_file_name, write_file
 from clickcast.llm.workspace import Workspace
 from clickcast.sources.tables import read_table
 
@@ -199,8 +199,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = archives.select("name").repartition(F.col("name"))
-    return spread.mapInArrow(read, RECORD_SCHEMA)
+    return one_task_each(archives.select("name"), "name").mapInArrow(read, RECORD_SCHEMA)
 
 
 def page_archives(spark: SparkSession, table_dir: str) -> DataFrame:
