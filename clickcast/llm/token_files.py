@@ -22,7 +22,8 @@ from clickcast.operators.ranking import running_sums
 from clickcast.sources.tables import read_table
 
 SHARD_TOKENS = 4 << 20  # a file is closed once it holds this many
-CACHED_WORDS = 400_000  # words whose ids a Python worker remembers
+KNOWN_WORDS = 2_000_000  # words whose ids a Python worker remembers, at some 40 bytes each
+LINE_WORDS = 1000  # words that the tokenizer gets as one text
 END_ID = 2
 
 
@@ -39,42 +40,50 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        self.known.update(zip(new, (i.tobytes() for i in self._encode(new))))
-        return [self.known[w] for w in words]
+        # A byte-level token is written with one character for each of its bytes.
+        self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.size)])
+        self.words, self.ids = pa.array([], pa.large_string()), _lists([], [0])
+
+    def _encode(self, texts: list[str]) -> pa.Array:
+        """The ids of each text."""
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _lists(np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)]))
+
+    def _encode_spaced(self, words: pa.Array) -> pa.Array:
+        """The ids of words that each follow a space. The tokenizer gets many at a time, and the ids of
+        each word are told apart by their bytes."""
+        lines = [" " + " ".join(words.slice(i, LINE_WORDS).to_pylist()) for i in range(0, len(words), LINE_WORDS)]
+        ids = self._encode(lines).flatten().to_numpy()
+        word_ends = np.cumsum(np.concatenate([[0], pc.binary_length(words).to_numpy() + 1]))
+        id_ends = np.cumsum(np.concatenate([[0], self.bytes[ids]]))
+        if id_ends[-1] != word_ends[-1]:
+            raise ValueError("the tokenizer does not keep every byte of a text")
+        return _lists(ids, np.searchsorted(id_ends, word_ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets of the texts in them."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        whole = pc.match_substring_regex(texts, r" [\s\p{Z}\x{85}\x0B\x1C-\x1F]| $").to_numpy(zero_copy_only=False)
-        parts = pc.split_pattern(pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts), " ")
+        whole = pc.match_substring_regex(texts, r" [\s\p{Z}\x{85}\x0B\x1C-\x1F]| $")
+        parts = pc.split_pattern(pc.if_else(whole, pa.scalar("", pa.large_string()), texts), " ")
         at, words = parts.offsets.to_numpy(), parts.flatten()
-        # A text's first stretch has no space before it; the mark keeps it apart from the others.
-        none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-        first = np.zeros(len(words), bool)
-        first[at[:-1]] = True
-        coded = pc.binary_join_element_wise(pc.if_else(pa.array(first), none, space), words, none).dictionary_encode()
-        ids = self._words(coded.dictionary.to_pylist())
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
-        begin = np.cumsum(sizes) - sizes
-        code = coded.indices.to_numpy()
-        n = sizes[code]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        tokens = np.frombuffer(b"".join(ids), np.uint32)[np.arange(ends[-1]) + np.repeat(begin[code] - ends[:-1], n)]
-        starts = ends[at]
-        if whole.any():
-            own = dict(zip(np.flatnonzero(whole).tolist(), self._encode(texts.filter(pa.array(whole)).to_pylist())))
-            lists = [own.get(i, tokens[starts[i]: starts[i + 1]]) for i in range(len(texts))]
-            tokens, starts = np.concatenate(lists), np.cumsum([0, *map(len, lists)])
-        return tokens, starts
+        # No space stands before the head of a text: its first word, or all of a text encoded whole.
+        heads = self._encode(pc.if_else(whole, texts, words.take(pa.array(at[:-1]))).to_pylist())
+        coded = words.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        unknown = coded.dictionary.filter(place.is_null())
+        place = place.to_numpy(zero_copy_only=False).copy()
+        place[np.isnan(place)] = len(self.words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self.ids, self._encode_spaced(unknown)])
+        if len(ids) <= KNOWN_WORDS:
+            self.words, self.ids = pa.concat_arrays([self.words, unknown]), ids
+        code = place.astype(np.int64)[coded.indices.to_numpy()]
+        code[at[:-1]] = len(ids) + np.arange(len(texts))
+        lists = pa.concat_arrays([ids, heads]).take(pa.array(code))
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[at]
+
+
+def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(ids, pa.uint32()))
 
 
 @lru_cache(maxsize=1)
