@@ -13,32 +13,19 @@ running sums in parallel:
 Steps 2 and 3 must see the same slice number for a row, but each branch of a plan may run its own
 range exchange with its own sampled bounds. So the sliced rows are written once to the shared
 checkpoint folder (``DataFrame.checkpoint``) and both steps read them from there; this also cuts
-the lineage. Without a checkpoint folder the sliced rows are cached and materialised instead.
+the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "__slice"
-
+from clickcast.sources.tables import materialize
 
-def _fixed_slices(ranged: DataFrame) -> DataFrame:
-    """Pin the slice numbers: checkpoint to the shared folder, or cache when there is none."""
-    spark = ranged.sparkSession
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not sc.getCheckpointDir() and configured:
-        sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir():
-        return ranged.checkpoint(eager=True)
-    pinned = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    pinned.count()
-    return pinned
+_SLICE = "__slice"
 
 
 def running_sums(
@@ -59,7 +46,7 @@ def running_sums(
     # Without a slice count, adaptive execution sizes the slices from the data; the checkpoint
     # below pins whatever slicing it chose.
     spread = df.repartitionByRange(int(slices), *keys) if slices else df.repartitionByRange(*keys)
-    ranged = _fixed_slices(spread.withColumn(_SLICE, F.spark_partition_id()))
+    ranged = materialize(spread.withColumn(_SLICE, F.spark_partition_id()))
 
     local_w = (
         Window.partitionBy(_SLICE, *group_cols)

@@ -7,12 +7,13 @@ the only tables ever broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, RAW_COLUMNS, SEGMENT_COLUMNS
 from clickcast.operators.cleaning import clean_impressions
+from clickcast.operators.ranking import rank_within_groups
 from clickcast.plans import sql_fragments as sq
 from clickcast.sources.tables import read_table
 
@@ -24,6 +25,11 @@ def _rates(grouped) -> DataFrame:
     )
 
 
+def _event_day() -> Column:
+    seconds = fx.epoch_seconds_lenient("timestamp")
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def click_rate_by_segment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Impressions, clicks and click rate per normalised OS, bid band and banner class."""
     imp = read_table(spark, table_dir, "impressions")
@@ -252,6 +258,59 @@ def category_shift(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def category_shift_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each day's share of every feature value in the bid requests, against its share in training, and
+    whether the value is new that day. Besides the model's features it follows ``os_raw``, the
+    operating system as sent, where new variants show first.
+
+    Rows collapse to counts per day and value before anything is joined or sorted.
+    """
+    columns = (*FEATURE_COLUMNS, "os_raw")
+
+    def counts(name: str) -> tuple[DataFrame, DataFrame]:
+        raw = read_table(spark, table_dir, name)
+        raw = raw.withColumns({"os_raw": F.col("os"), "event_day": _event_day()})
+        cleaned = clean_impressions(raw, keep=("os_raw", "event_day"))
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+        return raw, cleaned.select("event_day", F.inline(pairs))
+
+    train_rows, train_values = counts("impressions")
+    asked_rows, asked_values = counts("bid_requests")
+    train_total = train_rows.count()
+    train = train_values.groupBy("column_name", "value").agg(F.count("*").alias("n")).alias("t")
+    days = asked_rows.groupBy("event_day").agg(F.count("*").alias("day_rows")).alias("d")
+    asked = asked_values.groupBy("event_day", "column_name", "value").agg(F.count("*").alias("requests"))
+    # One row a day and value is left by now, so these groups are no larger than the number of days.
+    first_day = F.min("event_day").over(Window.partitionBy("column_name", "value"))
+    asked = asked.withColumn("first_day", first_day).alias("a")
+    day_share = F.col("requests") / F.col("day_rows")
+    train_share = F.coalesce(F.try_divide(F.col("t.n").cast("double"), F.lit(float(train_total))), F.lit(0.0))
+    is_new = F.col("t.n").isNull() & (F.col("a.event_day") == F.col("first_day"))
+    return asked.join(days, F.col("a.event_day").eqNullSafe(F.col("d.event_day"))).join(
+        train, (F.col("a.column_name") == F.col("t.column_name")) & F.col("a.value").eqNullSafe(F.col("t.value")), "left"
+    ).select(
+        "a.event_day", "a.column_name", "a.value", "requests", day_share.alias("day_share"),
+        train_share.alias("train_share"), (day_share - train_share).alias("shift"),
+        F.when(F.col("a.event_day").isNotNull(), is_new).alias("is_new"),
+    )
+
+
+def click_rate_by_exposure(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Click rate of users' first, second, third ... impression of a day, for setting a frequency cap.
+
+    Re-deliveries of an impression count once, at its earliest time, as clicked when any of them was.
+    Exposures are numbered by the distributed ranking, so a robot's day does not meet in one task.
+    """
+    imp = read_table(spark, table_dir, "impressions").dropna(subset=["user", "impid"])
+    late = F.col("timestamp") >= F.lit(fx.MILLISECOND_EPOCH_FLOOR)
+    seconds = F.when(late, F.col("timestamp") / 1000).otherwise(F.col("timestamp").cast("double"))
+    shown = imp.groupBy("user", "impid").agg(
+        F.min(seconds).alias("seconds"), F.max(F.coalesce(fx.is_click("label"), F.lit(False))).alias("label"))
+    shown = shown.where("seconds is not null").withColumn("day", F.floor(F.col("seconds") / 86400))
+    ranked = rank_within_groups(shown, ["user", "day"], [F.col("seconds"), F.col("impid")])
+    return _rates(ranked.groupBy((F.col("rank") + 1).cast("bigint").alias("exposure_no")))
+
+
 def unseen_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cleaned values present in bid requests but in no training impression, with their row counts.
 
@@ -271,9 +330,7 @@ def click_rate_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
     their own (null). Values too large to be seconds are read as milliseconds, so a feed that
     mixes the two units still lands on real days. One partially aggregated group-by."""
     imp = read_table(spark, table_dir, "impressions")
-    seconds = fx.epoch_seconds_lenient("timestamp")
-    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
-    return _rates(imp.select(day.alias("day"), "label").groupBy("day"))
+    return _rates(imp.select(_event_day().alias("day"), "label").groupBy("day"))
 
 
 SKEW_COLUMNS = ("publisher", "user", "impid", "media", "city", "exchange")
@@ -393,9 +450,34 @@ CATEGORY_SHIFT_SQL = (
     "FROM tn FULL OUTER JOIN rn ON tn.column_name = rn.column_name AND tn.value IS NOT DISTINCT FROM rn.value) "
     "SELECT column_name, value, train_share, score_share, score_share - train_share AS shift FROM j"
 )
-CLICK_RATE_BY_DAY_SQL = (
-    "SELECT CAST(DATE '1970-01-01' + to_days(CAST(floor(CASE WHEN timestamp >= 100000000000 THEN floor(timestamp / 1000) "
-    f"ELSE timestamp END / 86400) AS INTEGER)) AS DATE) AS day, {_SQL_RATE} FROM impressions GROUP BY ALL"
+_SQL_DAY = (
+    "CAST(DATE '1970-01-01' + to_days(CAST(floor(CASE WHEN timestamp >= 100000000000 THEN floor(timestamp / 1000) "
+    "ELSE timestamp END / 86400) AS INTEGER)) AS DATE)"
+)
+CLICK_RATE_BY_DAY_SQL = f"SELECT {_SQL_DAY} AS day, {_SQL_RATE} FROM impressions GROUP BY ALL"
+CATEGORY_SHIFT_BY_DAY_SQL = (
+    f"WITH t AS ({sq.cleaned_sql('impressions').replace('SELECT impid,', 'SELECT os AS os_raw,', 1)}), "
+    "r AS (" + sq.cleaned_sql('bid_requests', with_label=False).replace(
+        'SELECT impid,', f'SELECT os AS os_raw, {_SQL_DAY} AS event_day,', 1) + "), "
+    "tv AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM t" for c in (*FEATURE_COLUMNS, "os_raw"))
+    + "), rv AS (" + " UNION ALL ".join(
+        f"SELECT event_day, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM r" for c in (*FEATURE_COLUMNS, "os_raw"))
+    + "), tn AS (SELECT column_name, value, count(*) / (SELECT count(*) FROM t) AS share FROM tv GROUP BY ALL), "
+    "d AS (SELECT event_day, count(*) AS n FROM r GROUP BY ALL), "
+    "rn AS (SELECT event_day, column_name, value, count(*) AS n FROM rv GROUP BY ALL) "
+    "SELECT rn.event_day, rn.column_name, rn.value, rn.n, rn.n / d.n, coalesce(tn.share, 0), rn.n / d.n - coalesce(tn.share, 0), "
+    "CASE WHEN rn.event_day IS NOT NULL THEN tn.share IS NULL AND NOT EXISTS (SELECT 1 FROM rn e WHERE e.event_day < rn.event_day "
+    "AND e.column_name = rn.column_name AND e.value IS NOT DISTINCT FROM rn.value) END "
+    "FROM rn JOIN d ON rn.event_day IS NOT DISTINCT FROM d.event_day "
+    "LEFT JOIN tn ON tn.column_name = rn.column_name AND tn.value IS NOT DISTINCT FROM rn.value"
+)
+CLICK_RATE_BY_EXPOSURE_SQL = (
+    "WITH e AS (SELECT \"user\", impid, min(CASE WHEN timestamp >= 100000000000 THEN timestamp / 1000 ELSE timestamp END) AS s, "
+    "coalesce(bool_or(label), false) AS label FROM impressions WHERE \"user\" IS NOT NULL AND impid IS NOT NULL GROUP BY ALL), "
+    "n AS (SELECT label, row_number() OVER (PARTITION BY \"user\", floor(s / 86400) ORDER BY s, impid) AS exposure_no "
+    "FROM e WHERE s IS NOT NULL) "
+    f"SELECT exposure_no, {_SQL_RATE} FROM n GROUP BY ALL"
 )
 KEY_SKEW_REPORT_SQL = (
     "WITH v AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM impressions" for c in SKEW_COLUMNS)

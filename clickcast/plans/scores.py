@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from clickcast.functions import features as fx
 from clickcast.functions.layout import export_columns
 from clickcast.operators import evaluation as ev
+from clickcast.operators.ranking import rank_within_groups, running_sums
 from clickcast.plans import sql_fragments as sq
-from clickcast.sources.tables import read_table
+from clickcast.sources.tables import materialize, read_table
 
 DEFAULT_EXPORT_MODEL = "forest-v3"
 
@@ -149,6 +150,43 @@ def latest_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.select("impid", "model", "s.score", "s.prediction", "s.scored_at")
 
 
+def score_stability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each model's score of an impression moves from one scoring to the next.
+
+    Re-delivered rows count once. Scorings are numbered in time order and each is joined with the
+    next by that number, and the 95th percentile is read off running counts, so neither an
+    impression scored very often nor a model's moves meet in one task.
+    """
+    rows = read_table(spark, table_dir, "model_scores").dropna(subset=["impid", "score", "prediction"]).distinct()
+    order = [F.col("scored_at"), F.col("score"), F.col("prediction")]
+    ranked = materialize(rank_within_groups(rows, ["model", "impid"], order, out="turn").select(
+        "model", "impid", "turn", "score", "prediction"))
+    before = ranked.select("model", "impid", (F.col("turn") + 1).alias("turn"), F.col("score").alias("score_before"),
+                           F.col("prediction").alias("prediction_before"))
+    moves = ranked.join(before, ["model", "impid", "turn"]).groupBy(
+        "model", F.abs(F.col("score") - F.col("score_before")).alias("move")
+    ).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("turn") == 1).alias("impids"),
+        F.count_if(F.col("prediction") != F.col("prediction_before")).alias("flips"),
+    )
+    moves = materialize(running_sums(moves, ["model"], [F.col("move")], ["n"], prefix="upto_"))
+    totals = moves.groupBy("model").agg(
+        F.sum("impids").alias("rescored_impids"), F.sum("n").alias("rescorings"),
+        (F.sum(F.col("move") * F.col("n")) / F.sum("n")).alias("mean_move"), F.max("move").alias("max_move"),
+        F.sum("flips").alias("flips"),
+    )
+    p95 = moves.join(totals.select("model", "rescorings"), "model").where(
+        F.col("upto_n") * 100 >= F.col("rescorings") * 95).groupBy("model").agg(F.min("move").alias("p95_move"))
+    impids = ranked.groupBy("model").agg(F.count_if(F.col("turn") == 0).alias("impids"))
+    none = F.lit(0).cast("bigint")
+    return impids.join(totals, "model", "left").join(p95, "model", "left").select(
+        "model", "impids", F.coalesce("rescored_impids", none).alias("rescored_impids"),
+        F.coalesce("rescorings", none).alias("rescorings"), "mean_move", "p95_move", "max_move",
+        F.coalesce("flips", none).alias("flips"),
+    )
+
+
 def attach_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stored scores joined to their impressions by impid (inner, all matching pairs)."""
     imp = read_table(spark, table_dir, "impressions").where(F.col("impid").isNotNull()).select(
@@ -251,6 +289,14 @@ EVALUATION_REPORT_SQL = (
     "weighted_precision, weighted_recall, weighted_fpr, auc, rmse FROM cells c JOIN w USING (model) "
     "JOIN auc USING (model) JOIN err USING (model)"
 )
+SCORE_STABILITY_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM model_scores WHERE impid IS NOT NULL AND score IS NOT NULL AND prediction IS NOT NULL), "
+    "m AS (SELECT model, impid, abs(score - lag(score) OVER w) AS move, prediction != lag(prediction) OVER w AS flip "
+    "FROM d WINDOW w AS (PARTITION BY model, impid ORDER BY scored_at, score, prediction)) "
+    "SELECT model, count(DISTINCT impid) AS impids, count(DISTINCT impid) FILTER (WHERE move IS NOT NULL) AS rescored_impids, "
+    "count(move) AS rescorings, avg(move) AS mean_move, quantile_disc(move, 0.95) AS p95_move, max(move) AS max_move, "
+    "count(*) FILTER (WHERE flip) AS flips FROM m GROUP BY model"
+)
 ORPHAN_SCORES_SQL = (
     "SELECT s.model, count(*) AS score_rows, count(*) FILTER (WHERE k.impid IS NULL) AS orphans, "
     "count(*) FILTER (WHERE s.impid IS NULL) AS null_impid FROM model_scores s "

@@ -71,23 +71,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    try:
-        shared_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there afterwards.
 
     Used where a job reads the same derived rows more than once; it cuts the lineage, so a lost
-    executor never forces the rows to be derived again. Without a checkpoint folder the rows are
-    recomputed by each reader instead.
+    executor never forces the rows to be derived again.
     """
-    if not has_shared_dir(df.sparkSession):
-        return df
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))

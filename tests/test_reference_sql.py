@@ -24,6 +24,9 @@ CASES = {
     "click_rate_by_day": (reports.click_rate_by_day, reports.CLICK_RATE_BY_DAY_SQL),
     "key_skew_report": (reports.key_skew_report, reports.KEY_SKEW_REPORT_SQL),
     "category_shift": (reports.category_shift, reports.CATEGORY_SHIFT_SQL),
+    "category_shift_by_day": (reports.category_shift_by_day, reports.CATEGORY_SHIFT_BY_DAY_SQL),
+    "click_rate_by_exposure": (reports.click_rate_by_exposure, reports.CLICK_RATE_BY_EXPOSURE_SQL),
+    "score_stability": (scores.score_stability, scores.SCORE_STABILITY_SQL),
     "metrics_by_segment": (scores.metrics_by_segment, scores.METRICS_BY_SEGMENT_SQL),
     "frequent_categories_approx": (quality.frequent_categories_approx, quality.FREQUENT_CATEGORIES_APPROX_SQL),
     "normalize_os": (features.normalize_os, features.NORMALIZE_OS_SQL),
