@@ -2,20 +2,24 @@
 
 The dictionary is computed as a DataFrame: the feature columns are stacked into (column, value)
 pairs, counted with partial aggregation (so hot values cost nothing extra) and ranked by falling
-count, ties by value, with the distributed ranking helper. Only the finished dictionary -- one row
-per distinct value -- is ever collected, and only to build the code stage that is saved
-with a model; its size is checked first.
+count, ties by value, with the distributed ranking helper. It stays a table, also inside a saved
+model; only the entries of columns with a fixed set of values are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.param.shared import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +27,11 @@ from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.ranking import rank_within_groups
 from clickcast.sources.tables import materialize
 
-# Largest number of dictionary entries (all columns together) collected into a model. Columns with
-# more distinct values should be fitted with ``max_categories``.
-MAX_DICTIONARY_ENTRIES = 1_000_000
+# Features whose values have no fixed set. Their codes are frequency ranks and enter the trees as
+# numbers, at any data size, so a split reads "among the t commonest values". MLlib's search over a
+# category takes time with the square of its codes.
+OPEN_COLUMNS = ("publisher", "media", "appOrSite")
+DICTIONARY_FOLDER = "dictionary"
 # Largest per-column dictionary joined by broadcast when encoding a table; larger ones shuffle.
 BROADCAST_CODES = 100_000
 
@@ -61,116 +67,94 @@ def fit_category_dictionary(cleaned: DataFrame, columns: Sequence[str] = FEATURE
     return ranked.select("column_name", "value", "count", "code")
 
 
-def dictionary_labels(dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
-                      max_entries: int = MAX_DICTIONARY_ENTRIES) -> list[list[str]]:
-    """Per column, its values ordered by code. Collects the dictionary after checking its size."""
-    rows = dictionary.select("column_name", "value", "code").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(
-            f"the category dictionary has more than {max_entries} entries; fit it with max_categories"
-        )
-    by_column: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in rows:
-        if r["column_name"] in by_column:
-            by_column[r["column_name"]].append((int(r["code"]), r["value"]))
-    return [[v for _, v in sorted(by_column[c])] for c in columns]
+def known_values(dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> list[int]:
+    """How many values the dictionary knows per column. Only these counts reach the driver."""
+    counts = {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    return [counts.get(c, 0) for c in columns]
 
 
-class CategoryCodes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Pipeline stage holding the fitted codes of several columns and applying them.
+def apply_codes(rows: DataFrame, dictionary: DataFrame, known: Sequence[int], columns: Sequence[str] = FEATURE_COLUMNS,
+                inputs: Sequence[str] | None = None, broadcast_codes: int = BROADCAST_CODES) -> DataFrame:
+    """Add ``<name>_indexed`` codes to ``rows``, read from ``inputs`` (by default ``columns``).
 
-    The codes are stored as parameters, so saving the stage writes one small metadata file. At
-    transform time it applies one single-column ``StringIndexerModel`` per column (the
-    multi-column constructor pads every column's labels to the longest list). Null and unseen
-    values get the column's count of known values (``handleInvalid="keep"``), so a row's code never
-    depends on its batch; each output column carries nominal metadata naming its categories.
+    Columns with a fixed set of values are looked up in small literal maps. Each of
+    :data:`OPEN_COLUMNS` is joined with its part of the dictionary: by broadcast up to
+    ``broadcast_codes`` entries, by key beyond, where adaptive execution splits hot values. Null and
+    unseen values get the column's count of known values. Codes of fixed columns carry the metadata
+    that makes trees treat them as categories.
+    """
+    maps: dict[str, list] = {c: [] for c in columns if c not in OPEN_COLUMNS}
+    for r in dictionary.where(F.col("column_name").isin(list(maps))).select("column_name", "value", "code").collect():
+        maps[r["column_name"]] += [F.lit(r["value"]), F.lit(float(r["code"]))]
+    out, added = rows, {}
+    for c, source, n in zip(columns, inputs or columns, known):
+        text = F.col(source).cast("string")
+        if c in maps:
+            code = F.try_element_at(F.create_map(*maps[c]), text) if maps[c] else F.lit(None).cast("double")
+            about = {"ml_attr": {"type": "nominal", "num_vals": n + 1}}
+        else:
+            codes = dictionary.where(F.col("column_name") == c).select(
+                F.col("value").alias(f"__value_{c}"), F.col("code").cast("double").alias(f"__code_{c}"))
+            out = out.join(F.broadcast(codes) if n <= broadcast_codes else codes, text == F.col(f"__value_{c}"), "left")
+            code, about = F.col(f"__code_{c}"), {}
+        added[indexed_name(c)] = F.coalesce(code, F.lit(float(n))).alias(indexed_name(c), metadata=about)
+    return out.select(*[F.col(f"`{c}`") for c in rows.columns], *added.values())
+
+
+class CategoryCodes(Transformer, MLWritable, MLReadable):
+    """Pipeline stage that applies a fitted dictionary (see :func:`apply_codes`).
+
+    The dictionary stays a table: saving the stage writes it as Parquet beside the stage's
+    parameters, and scoring joins it from there, so its size is not limited by the driver.
     """
 
     inputCols = Param(Params._dummy(), "inputCols", "columns to encode", typeConverter=TypeConverters.toListString)
-    outputCols = Param(Params._dummy(), "outputCols", "code columns", typeConverter=TypeConverters.toListString)
-    labels = Param(Params._dummy(), "labels", "per column, its values ordered by code")
+    columns = Param(Params._dummy(), "columns", "their names in the dictionary", typeConverter=TypeConverters.toListString)
+    known = Param(Params._dummy(), "known", "known values per column", typeConverter=TypeConverters.toListInt)
 
-    @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, labels=None):
+    def __init__(self, dictionary: DataFrame | None = None, saved_in: str | None = None, **params):
         super().__init__()
-        self._set(**self._input_kwargs)
+        self.dictionary, self.saved_in = dictionary, saved_in
+        self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = dataset
-        for source, target, values in zip(
-            self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols), self.getOrDefault(self.labels)
-        ):
-            model = StringIndexerModel.from_labels(
-                [str(v) for v in values], inputCol=source, outputCol=target, handleInvalid="keep"
-            )
-            out = model.transform(out)
-        return out
-
-
-def indexer_from_labels(labels: list[list[str]], columns: Sequence[str] = FEATURE_COLUMNS,
-                        input_cols: Sequence[str] | None = None) -> CategoryCodes:
-    """A :class:`CategoryCodes` stage with the given codes for ``columns``."""
-    inputs = list(input_cols) if input_cols is not None else list(columns)
-    return CategoryCodes(
-        inputCols=inputs,
-        outputCols=[indexed_name(c) for c in columns],
-        labels=[list(values) for values in labels],
-    )
-
+        return apply_codes(dataset, self.dictionary, self.getOrDefault(self.known), self.getOrDefault(self.columns),
+                           self.getOrDefault(self.inputCols))
 
-def indexer_from_dictionary(dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
-                            input_cols: Sequence[str] | None = None) -> CategoryCodes:
-    return indexer_from_labels(dictionary_labels(dictionary, columns), columns, input_cols)
+    def write(self) -> MLWriter:
+        return _CodesWriter(self)
 
+    @classmethod
+    def read(cls) -> MLReader:
+        return _CodesReader()
 
-def index_categories(cleaned: DataFrame, indexer: CategoryCodes, keep: Sequence[str] = ("impid",),
-                     columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """``<name>_indexed`` codes (doubles) for each feature column, plus the ``keep`` columns."""
-    coded = indexer.transform(cleaned)
-    return coded.select(*[c for c in keep if c in cleaned.columns], *[indexed_name(c) for c in columns])
 
+class _CodesWriter(MLWriter):
+    def __init__(self, stage: CategoryCodes):
+        super().__init__()
+        self.stage = stage
 
-def feature_array(columns: Sequence[str] = FEATURE_COLUMNS):
-    """The codes as an ``array<double>`` in slot order, for tabular output."""
-    return F.array(*[F.col(indexed_name(c)).cast("double") for c in columns])
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        self.stage.dictionary.write.parquet(f"{path}/{DICTIONARY_FOLDER}")
 
 
-def feature_assembler(columns: Sequence[str] = FEATURE_COLUMNS, output: str = "features") -> VectorAssembler:
-    """Pack the codes into one vector; the codes' nominal metadata tells trees they are categories."""
-    return VectorAssembler(inputCols=[indexed_name(c) for c in columns], outputCol=output)
+class _CodesReader(MLReader):
+    def load(self, path: str) -> CategoryCodes:
+        about = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = CategoryCodes(self.sparkSession.read.parquet(f"{path}/{DICTIONARY_FOLDER}"), path)
+        stage._resetUid(about["uid"])
+        DefaultParamsReader.getAndSetParams(stage, about)
+        return stage
 
 
-def max_category_count(labels: list[list[str]]) -> int:
-    """Largest number of codes of any column, the unseen code included."""
-    return max((len(values) + 1 for values in labels), default=1)
+def feature_array(columns: Sequence[str] = FEATURE_COLUMNS):
+    """The codes as an ``array<double>`` in slot order, for tabular output."""
+    return F.array(*[F.col(indexed_name(c)).cast("double") for c in columns])
 
 
 def encode_with_dictionary(cleaned: DataFrame, dictionary: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
                            broadcast_codes: int = BROADCAST_CODES) -> DataFrame:
-    """Add ``<name>_indexed`` codes to ``cleaned`` by joining each column with its dictionary.
-
-    Nothing is collected to the driver but the per-column entry counts (one row per column). A
-    column whose dictionary holds at most ``broadcast_codes`` entries is joined by broadcast, so it
-    adds no shuffle; a larger one is joined by key with a shuffle, where adaptive execution splits
-    hot values. Null and unseen values get the column's count of known values, exactly as the
-    saved indexers give.
-    """
-    # The dictionary feeds one join per column; write it once so each join reads the result.
-    dictionary = materialize(dictionary)
-    sizes = {
-        r["column_name"]: int(r["n"])
-        for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    out = cleaned
-    for c in columns:
-        known = sizes.get(c, 0)
-        codes = dictionary.where(F.col("column_name") == F.lit(c)).select(
-            F.col("value").alias(f"__value_{c}"), F.col("code").cast("double").alias(f"__code_{c}")
-        )
-        if known <= broadcast_codes:
-            codes = F.broadcast(codes)
-        out = out.join(codes, F.col(c).cast("string") == F.col(f"__value_{c}"), "left")
-        out = out.withColumn(
-            indexed_name(c), F.coalesce(F.col(f"__code_{c}"), F.lit(float(known)))
-        ).drop(f"__value_{c}", f"__code_{c}")
-    return out
+    """Add ``<name>_indexed`` codes to ``cleaned``, exactly as a saved model gives them."""
+    dictionary = materialize(dictionary)  # several lookups read it
+    return apply_codes(cleaned, dictionary, known_values(dictionary, columns), columns, broadcast_codes=broadcast_codes)

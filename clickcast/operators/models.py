@@ -30,10 +30,10 @@ from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators.cleaning import cleaned_columns
 from clickcast.operators.encoding import (
-    dictionary_labels,
+    OPEN_COLUMNS,
+    CategoryCodes,
     fit_category_dictionary,
-    indexer_from_labels,
-    max_category_count,
+    known_values,
 )
 from clickcast.operators.sampling import DEFAULT_SEED, assign_folds, balance_with_counts, class_counts
 from clickcast.sources.tables import materialize
@@ -154,29 +154,25 @@ def make_classifier(model_type: str, max_codes: int, settings: ClassifierSetting
     )
 
 
-ORDINAL_SUFFIX = "_rank"
-# Features whose values have no fixed set. Their codes are frequency ranks and enter the trees as
-# numbers, at any data size, so a split reads "among the t commonest values". MLlib's search over a
-# category takes time with the square of its codes.
-NUMBER_FEATURES = ("publisher", "media", "appOrSite")
+def _tree_inputs(known: list[int], training_rows: int, folds: int = 0) -> VectorAssembler:
+    """The assembler of the feature vector, after a check that trees can be grown on it.
 
-
-def _tree_inputs(labels: list[list[str]], training_rows: int, folds: int = 0):
-    """The stage that turns :data:`NUMBER_FEATURES` into plain numbers, and the vector assembler.
-
-    The other features enter the vector as categories: trees search splits over them ordered by click
-    share. A tree needs at least as many rows as its largest category has codes.
+    :data:`OPEN_COLUMNS` enter as numbers and the other features as categories: trees search splits
+    over them ordered by click share. A tree needs at least as many rows as its largest category has
+    codes.
     """
-    most = max((len(v) + 1 for c, v in zip(FEATURE_COLUMNS, labels) if c not in NUMBER_FEATURES), default=1)
+    most = max(n + 1 for c, n in zip(FEATURE_COLUMNS, known) if c not in OPEN_COLUMNS)
     rows = training_rows * (folds - 1) // folds if folds > 1 else training_rows
     if rows < most:
         raise ValueError(f"training needs at least {most} rows for its {most} category codes; got {rows}")
-    inputs = [indexed_name(c) + (ORDINAL_SUFFIX if c in NUMBER_FEATURES else "") for c in FEATURE_COLUMNS]
-    # Arithmetic on the code drops the category metadata the indexer attached to it.
-    statement = "SELECT *, " + ", ".join(
-        f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}{ORDINAL_SUFFIX}`" for c in NUMBER_FEATURES
-    ) + " FROM __THIS__"
-    return SQLTransformer(statement=statement), VectorAssembler(inputCols=inputs, outputCol=FEATURES)
+    return VectorAssembler(inputCols=[indexed_name(c) for c in FEATURE_COLUMNS], outputCol=FEATURES)
+
+
+def _fit_codes(cleaned: DataFrame, max_categories: int | None = None) -> CategoryCodes:
+    """Fit the category codes on the prefixed feature columns of ``cleaned``."""
+    features = cleaned.select(*[F.col(FEATURE_PREFIX + c).alias(c) for c in FEATURE_COLUMNS])
+    dictionary = materialize(fit_category_dictionary(features, FEATURE_COLUMNS, max_categories))
+    return CategoryCodes(dictionary, inputCols=feature_inputs(), columns=list(FEATURE_COLUMNS), known=known_values(dictionary))
 
 
 def require_both_classes(rows: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -193,7 +189,6 @@ class FittedModel:
     """A fitted pipeline plus what the fit learned about the data."""
 
     pipeline: PipelineModel
-    labels: list[list[str]]
     training_rows: int
     cv_metrics: list[float] | None = None
 
@@ -228,17 +223,12 @@ def fit_click_model(
     persisted = narrowed.persist()
     try:
         positives, negatives = require_both_classes(persisted, LABEL_RAW)
-        dictionary = fit_category_dictionary(
-            persisted.select(*[F.col(FEATURE_PREFIX + c).alias(c) for c in FEATURE_COLUMNS]),
-            FEATURE_COLUMNS, max_categories,
-        )
-        labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
-        indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
+        indexer = _fit_codes(persisted, max_categories)
+        known = indexer.getOrDefault("known")
         stages = [indexer]
         coded = indexer.transform(persisted)
         if settings.one_hot:
-            # The indexer's metadata names each category by its value, and the encoder cannot name
-            # an indicator after an empty value; plain numeric copies of the codes carry no names.
+            # Plain numeric copies of the codes carry no category metadata, so the encoder treats all alike.
             plain = SQLTransformer(
                 statement="SELECT *, "
                 + ", ".join(f"`{indexed_name(c)}` + 0.0 AS `{indexed_name(c)}_code`" for c in FEATURE_COLUMNS)
@@ -257,12 +247,10 @@ def fit_click_model(
             )
             stages.append(encoder)
         else:
-            ordinal, assembler = _tree_inputs(labels, positives + negatives, folds)
-            coded = ordinal.transform(coded)
-            stages.append(ordinal)
+            assembler = _tree_inputs(known, positives + negatives, folds)
         stages.append(assembler)
         assembled = assembler.transform(coded)
-        estimator = make_classifier(model_type, max_category_count(labels), settings)
+        estimator = make_classifier(model_type, max(known) + 1, settings)
         cv_metrics = None
         if folds and folds > 1:
             cv = CrossValidator(
@@ -282,7 +270,7 @@ def fit_click_model(
             classifier = estimator.fit(assembled)
         stages.append(classifier)
         pipeline = PipelineModel(stages=[cleaner, *stages])
-        return FittedModel(pipeline, labels, positives + negatives, cv_metrics)
+        return FittedModel(pipeline, positives + negatives, cv_metrics)
     finally:
         persisted.unpersist()
 
@@ -295,7 +283,7 @@ def click_probability(probability: str = "probability"):
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score raw impressions; adds ``click_probability`` and ``predicted`` (1.0 when > 0.5).
 
-    A projection over the input: no shuffle, no refit, every row on its own.
+    No refit, and every row on its own; only a large dictionary of codes adds a shuffle.
     """
     scored = model.transform(rows)
     prob = click_probability()
@@ -327,7 +315,6 @@ class EncodedRows:
     """Balanced rows encoded for a learner: ``impid``, the numeric label and the feature vector."""
 
     rows: DataFrame
-    labels: list[list[str]]
     max_codes: int
 
 
@@ -343,13 +330,9 @@ def encoded_training_rows(impressions: DataFrame, seed: int = DEFAULT_SEED,
         *[c for c in ("impid",) if c in balanced.columns], LABEL, *feature_inputs()
     )
     cleaned = materialize(cleaned)
-    dictionary = fit_category_dictionary(
-        cleaned.select(*[F.col(FEATURE_PREFIX + c).alias(c) for c in FEATURE_COLUMNS]), FEATURE_COLUMNS
-    )
-    labels = dictionary_labels(dictionary, FEATURE_COLUMNS)
-    indexer = indexer_from_labels(labels, FEATURE_COLUMNS, feature_inputs())
-    coded = indexer.transform(cleaned)
-    ordinal, assembler = _tree_inputs(labels, positives + min(positives, negatives), folds)
-    assembled = assembler.transform(ordinal.transform(coded))
+    indexer = _fit_codes(cleaned)
+    known = indexer.getOrDefault("known")
+    assembler = _tree_inputs(known, positives + min(positives, negatives), folds)
+    assembled = assembler.transform(indexer.transform(cleaned))
     rows = assembled.select(*[c for c in ("impid",) if c in cleaned.columns], LABEL, FEATURES)
-    return EncodedRows(materialize(rows), labels, max_category_count(labels))
+    return EncodedRows(materialize(rows), max(known) + 1)

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.operators import evaluation as ev
+from clickcast.operators.cleaning import clean_impressions
+from clickcast.operators.encoding import encode_with_dictionary, fit_category_dictionary
 from clickcast.operators.models import (
     ClassifierSettings,
     DECISION_TREE,
     LOGISTIC_REGRESSION,
     RANDOM_FOREST,
+    encoded_training_rows,
     fit_click_model,
     scored_rows,
 )
@@ -51,6 +54,29 @@ def test_saved_model_scores_the_same(spark, forest, sf001):
     assert sorted(first.collect(), key=repr) == sorted(second.collect(), key=repr)
 
 
+def test_loaded_model_cannot_replace_its_own_folder(forest):
+    path = tempfile.mkdtemp(prefix="clickcast-test-") + "/model"
+    save_model(forest.pipeline, path)
+    loaded = load_model(path)
+    with pytest.raises(ValueError):
+        save_model(loaded, path)
+    save_model(loaded, path + "-copy")
+    assert load_model(path + "-copy").stages[1].dictionary.count() == loaded.stages[1].dictionary.count()
+
+
+def test_codes_are_the_same_with_and_without_broadcast(spark, sf0001):
+    cleaned = clean_impressions(read_table(spark, sf0001, "impressions"))
+    dictionary = fit_category_dictionary(cleaned)
+    small, large = (encode_with_dictionary(cleaned, dictionary, broadcast_codes=n) for n in (100_000, 0))
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.collect()))
+
+
+def test_trees_see_open_features_as_numbers_and_the_others_as_categories(spark, sf0001):
+    kinds = encoded_training_rows(read_table(spark, sf0001, "impressions")).rows.schema["features"].metadata["ml_attr"]["attrs"]
+    assert {a["name"] for a in kinds["numeric"]} == {"publisher_indexed", "media_indexed", "appOrSite_indexed"}
+    assert len(kinds["nominal"]) == 17
+
+
 def test_row_scores_the_same_alone_and_in_a_batch(spark, forest, sf001):
     requests = read_table(spark, sf001, "bid_requests").withColumn("label", F.lit(None).cast("boolean"))
     batch = {r.impid: r.probability for r in scored_rows(forest.pipeline, requests).collect() if r.impid}
