@@ -5,7 +5,8 @@
    thousands of documents costs one match per document and seed, not one per pair.
 3. The matches of two documents are joined into chains: in order in both texts, less a cost for the
    words skipped. A Fenwick tree finds each match's best predecessor.
-4. Chains are aligned word by word, which extends them to the passage's true ends.
+4. Chains are aligned word by word, which extends them to the passage's true ends. Only then are
+   passages left out that lie inside a longer one of the same document.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.llm.membership import id_filter, slot
@@ -26,7 +27,6 @@ SEED_WORDS = 8
 WINDOW = 16  # of this many neighbouring runs, the one with the smallest hash is a seed
 FLANK = 96  # words read on both sides of a chain to find the passage's ends
 SKIP_COST = 0.25  # for each word that a chain skips, in either text
-MIN_SOUND = 25  # half the words a chain needs to stand for the shorter chains inside it
 
 
 def _seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,31 +139,13 @@ def _chains_of(doc: np.ndarray, lead: np.ndarray, p: np.ndarray, q: np.ndarray)
         for one in [[0]] if hi - lo == 1 else chain(bp[lo:hi], bq[lo:hi], bn[lo:hi]):
             blocks += [lo + i for i in one]
             ends.append(len(blocks))
-    blocks, ends = _uncovered(np.array(blocks), np.array(ends), doc[first], bp, bq, bn)
+    blocks, ends = np.array(blocks), np.array(ends)
     owner = first[blocks[ends[:-1]]]
     lists = lambda x: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x[blocks].astype(np.int32)))
     return pa.record_batch({"id": pa.array(doc[owner]), "lead_id": pa.array(lead[owner]),
                             "p": lists(bp), "q": lists(bq), "n": lists(bn)})
 
 
-def _uncovered(blocks, ends, doc, p, q, n) -> tuple[np.ndarray, np.ndarray]:
-    """Leave out chains that lie inside a passage that another chain of the same document covers."""
-    head, tail, sizes = blocks[ends[:-1]], blocks[ends[1:] - 1], np.diff(ends)
-    start, end = p[head], p[tail] + n[tail]
-    covered = np.add.reduceat(n[blocks], ends[:-1])
-    sound = (covered >= 2 * MIN_SOUND) & (covered >= 0.9 * np.maximum(end - start, q[tail] + n[tail] - q[head]))
-    keep = np.ones(len(head), bool)
-    reach, current = -1, None
-    for i in np.lexsort((~sound, -end, start, doc[head])).tolist():
-        if doc[head[i]] != current:
-            reach, current = -1, doc[head[i]]
-        if end[i] <= reach:
-            keep[i] = False
-        elif sound[i]:
-            reach = end[i]
-    return blocks[np.repeat(keep, sizes)], np.concatenate([[0], np.cumsum(sizes[keep])])
-
-
 def _profile(a: np.ndarray, b: np.ndarray, p: list[int], q: list[int], n: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The word of ``b`` that lies beside each word of ``a`` along a chain, and whether they match.
 
@@ -257,8 +239,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Columns: ``<id_column>, start_word, end_word`` (end excluded), ``source_id, source_start,
     source_end`` for the document with a smaller id that holds the passage, and ``matched_words``.
-    A passage has at least ``min_words`` matching words, at least ``identity`` of all its words. Documents with a null id, null or short texts give no rows; rows that repeat an id
-    count as one document. Other columns are ignored, and an empty table gives an empty result.
+    A passage has at least ``min_words`` matching words, at least ``identity`` of all its words; one inside another
+    passage of the document has no row of its own. Documents with a null id, null or short texts give no
+    rows; rows that repeat an id count as one document. Other columns are ignored, and an empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
@@ -289,6 +272,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     passages = chains.select("id", "lead_id", "p", "q", "n", "lo", "lead_lo", "a", "b").mapInArrow(
         _align_batches(min_words, identity), "id bigint, start bigint, end bigint, lead_id bigint, "
         "lead_start bigint, lead_end bigint, matched bigint").distinct()
+    earlier = Window.partitionBy("id").orderBy("start", F.desc("end"), F.desc("matched"), "lead_id", "lead_start", "lead_end")
+    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    passages = passages.withColumn("reach", reach).where("reach is null or end > reach").drop("reach")
     passages = work.save(passages, "passages")
     work.drop(words)
     return passages.toDF(id_column, "start_word", "end_word", "source_id", "source_start", "source_end", "matched_words")

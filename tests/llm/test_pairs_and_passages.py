@@ -74,6 +74,19 @@ def test_passages_are_found_and_cut(spark):
     assert cut[5] == "" and cut[90] is None and cut[7] == " ".join(passage[:40]) and len(cut) == 10
 
 
+def test_template_does_not_hide_an_exact_copy(spark):
+    rng = np.random.default_rng(11)
+    texts, n = [], 12
+    for k in range(n):
+        parts = [(made_up_words(rng, 32), made_up_words(rng, 9), made_up_words(rng, 9)) for _ in range(8)]
+        form = [w for fixed, own, _ in parts for w in fixed + own]
+        copy = [w for fixed, _, own in parts for w in fixed + own]
+        texts += [(k, form), (100 + k, copy), (200 + k, made_up_words(rng, 20) + copy[20:-20] + made_up_words(rng, 20))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    assert {(200 + k, 100 + k) for k in range(n)} <= found
+
+
 def test_chain_prefers_close_blocks_in_order():
     p, q, n = np.array([0, 20, 40, 22]), np.array([0, 20, 40, 900]), np.array([10, 10, 10, 12])
     assert chain(p, q, n) == [[0, 1, 2], [3]]
