@@ -1,6 +1,7 @@
 """Passages that repeat across documents, edits included, found by chaining shared word runs.
 
-1. Each text gives seeds: hashes of runs of eight words, one at least in every sixteen runs.
+1. Each text gives seeds: hashes of runs of five words, one run in four and one at least in every
+   sixteen. Whether a run is a seed hardly depends on the words around it, so edits nearby don't matter.
 2. A seed that several documents hold is matched with the first of them, so a passage held by
    thousands of documents costs one match per document and seed, not one per pair.
 3. The matches of two documents are joined into chains: in order in both texts, less a cost for the
@@ -23,8 +24,9 @@ from clickcast.llm.words import hash_words, mix, pieces, runs
 from clickcast.llm.workspace import Workspace
 from clickcast.sources.tables import read_table
 
-SEED_WORDS = 8
-WINDOW = 16  # of this many neighbouring runs, the one with the smallest hash is a seed
+SEED_WORDS = 5  # of an edited passage at 80 % identity, few have no such run in common
+SEED_SHARE = 4  # one run in so many is a seed by its hash alone
+WINDOW = 16  # of this many neighbouring runs, the one with the smallest hash is a seed too
 FLANK = 96  # words read on both sides of a chain to find the passage's ends
 SKIP_COST = 0.25  # for each word that a chain skips, in either text
 
@@ -47,7 +49,7 @@ def _seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while step < WINDOW:
         high = np.maximum(high[:-step], high[step:])
         step *= 2
-    return np.flatnonzero((run == high) & (run != none)), run
+    return np.flatnonzero(((run == high) | (run < np.uint64(2**64 // SEED_SHARE))) & (run != none)), run
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,8 @@ def align(a: np.ndarray, b: np.ndarray, p: list[int], q: list[int], n: list[int]
     """The passages along a chain: bounds in ``a`` and in ``b``, and the number of matching words.
 
     A mismatch costs as many matches as ``identity`` allows for it, and a passage is a stretch whose
-    matches less that price can't be made higher; so a long difference ends it.
+    matches less that price can't be made higher; so a long difference ends it. Where edits are spread so
+    evenly that such a stretch is short, it is the one with the most matches that still pays their price.
     """
     beside, match = _profile(np.asarray(a), np.asarray(b), p, q, n)
     price = identity / (1 - identity)
@@ -187,16 +190,23 @@ def align(a: np.ndarray, b: np.ndarray, p: list[int], q: list[int], n: list[int]
         lo, hi = open_.pop()
         if hi - lo < min_words:
             continue
+        count = np.concatenate([[0], np.cumsum(match[lo:hi])])
+        if count[-1] < min_words:
+            continue
         total = np.concatenate([[0.0], np.cumsum(worth[lo:hi])])
         rise = total - np.minimum.accumulate(total)
         end = int(rise.argmax())
         start = end - int(total[:end + 1][::-1].argmin())
-        words = int(match[lo + start: lo + end].sum())
-        if words < min_words:
-            if rise[end] < min_words / 2:
+        if count[end] - count[start] < min_words:
+            highest = np.maximum.accumulate(total[::-1])[::-1]  # from each word on
+            last = np.searchsorted(-highest, 1e-6 - total, "right") - 1
+            start = int((count[last] - count).argmax())
+            end = int(last[start])
+            if count[end] - count[start] < min_words:
                 continue
-        else:
-            found.append((lo + start, lo + end, int(beside[lo + start]), int(beside[lo + end - 1]) + 1, words))
+            inside = np.flatnonzero(match[lo + start: lo + end])
+            start, end = start + int(inside[0]), start + int(inside[-1]) + 1
+        found.append((lo + start, lo + end, int(beside[lo + start]), int(beside[lo + end - 1]) + 1, int(count[end] - count[start])))
         open_ += [(lo, lo + start), (lo + end, hi)]
     return found
 
@@ -240,7 +250,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Columns: ``<id_column>, start_word, end_word`` (end excluded), ``source_id, source_start,
     source_end`` for the document with a smaller id that holds the passage, and ``matched_words``.
     A passage has at least ``min_words`` matching words, at least ``identity`` of all its words; one inside another
-    passage of the document has no row of its own. Documents with a null id, null or short texts give no
+    passage of the document has no row of its own unless more of its words match. Documents with a null id, null or short texts give no
     rows; rows that repeat an id count as one document. Other columns are ignored, and an empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
@@ -274,7 +284,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "lead_start bigint, lead_end bigint, matched bigint").distinct()
     earlier = Window.partitionBy("id").orderBy("start", F.desc("end"), F.desc("matched"), "lead_id", "lead_start", "lead_end")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    passages = passages.withColumn("reach", reach).where("reach is null or end > reach").drop("reach")
+    best = F.max("matched").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    passages = passages.withColumn("reach", reach).withColumn("best", best)
+    passages = passages.where("reach is null or end > reach or matched > best").drop("reach", "best")
     passages = work.save(passages, "passages")
     work.drop(words)
     return passages.toDF(id_column, "start_word", "end_word", "source_id", "source_start", "source_end", "matched_words")

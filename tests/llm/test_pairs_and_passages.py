@@ -87,6 +87,21 @@ def test_template_does_not_hide_an_exact_copy(spark):
     assert {(200 + k, 100 + k) for k in range(n)} <= found
 
 
+def test_edited_passages_are_found(spark):
+    rng = np.random.default_rng(12)
+    texts, n = [], 200
+    for k in range(n):
+        passage = made_up_words(rng, 66)
+        edited = list(passage)
+        for i in rng.permutation(np.arange(1, 65))[:12]:  # 82 % of the words stay
+            edited[i] = f"e{i}"
+        texts += [(k, made_up_words(rng, 40) + passage + made_up_words(rng, 40)),
+                  (1000 + k, made_up_words(rng, 40) + edited + made_up_words(rng, 40))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    assert len(found & {(1000 + k, k) for k in range(n)}) >= 0.97 * n
+
+
 def test_chain_prefers_close_blocks_in_order():
     p, q, n = np.array([0, 20, 40, 22]), np.array([0, 20, 40, 900]), np.array([10, 10, 10, 12])
     assert chain(p, q, n) == [[0, 1, 2], [3]]
