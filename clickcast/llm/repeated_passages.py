@@ -2,6 +2,8 @@
 
 1. Each text gives seeds: hashes of runs of five words, one run in four and one at least in every
    sixteen. Whether a run is a seed hardly depends on the words around it, so edits nearby don't matter.
+   The forty words from such a run on are a seed as well: earlier texts that hold only fragments of a
+   passage have all its short runs, but not these.
 2. A seed that several documents hold is matched with the first of them, so a passage held by
    thousands of documents costs one match per document and seed, not one per pair.
 3. The matches of two documents are joined into chains: in order in both texts, less a cost for the
@@ -25,6 +27,7 @@ from clickcast.llm.workspace import Workspace
 from clickcast.sources.tables import read_table
 
 SEED_WORDS = 5  # of an edited passage at 80 % identity, few have no such run in common
+LONG_WORDS = 40  # of a long seed, a multiple of the short one's
 SEED_SHARE = 4  # one run in so many is a seed by its hash alone
 WINDOW = 16  # of this many neighbouring runs, the one with the smallest hash is a seed too
 FLANK = 96  # words read on both sides of a chain to find the passage's ends
@@ -57,16 +60,22 @@ def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, at, _, _ = hash_words(batch.column("text"))
         where, run = _seeds(hashes, at)
         doc = np.searchsorted(at, where, "right") - 1
+        long = (where + LONG_WORDS <= at[doc + 1]) & (run[where] < np.uint64(2**64 // SEED_SHARE))
+        wide = np.full(int(long.sum()), LONG_WORDS, np.uint64)
+        for i in range(0, LONG_WORDS, SEED_WORDS):
+            wide = mix(wide * np.uint64(2**63 + 29) + run[where[long] + i])
+        seed = np.concatenate([run[where], wide])
+        where, doc = np.concatenate([where, where[long]]), np.concatenate([doc, doc[long]])
         # A run's second place in a text matches second places elsewhere, so text that repeats itself
         # lines up once instead of at every shift.
-        order = np.lexsort((run[where], doc))
-        same = np.concatenate([[False], np.diff(run[where][order].view(np.int64)) == 0]) if len(order) else order
+        order = np.lexsort((seed, doc))
+        same = np.concatenate([[False], np.diff(seed[order].view(np.int64)) == 0]) if len(order) else order
         same[1:] &= np.diff(doc[order]) == 0
         count = np.arange(len(order))
         time = np.empty(len(order), np.uint64)
         time[order] = count - np.maximum.accumulate(np.where(same, 0, count))
         yield pa.record_batch({
-            "seed": pa.array(mix(run[where] + time * np.uint64(2**63 + 29)).view(np.int64)), "id": batch.column("id").take(pa.array(doc)),
+            "seed": pa.array(mix(seed + time * np.uint64(2**63 + 29)).view(np.int64)), "id": batch.column("id").take(pa.array(doc)),
             "pos": pa.array((where - at[doc]).astype(np.int32)),
         })
 

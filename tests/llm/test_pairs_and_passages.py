@@ -102,6 +102,18 @@ def test_edited_passages_are_found(spark):
     assert len(found & {(1000 + k, k) for k in range(n)}) >= 0.97 * n
 
 
+def test_fragments_do_not_hide_a_whole_passage(spark):
+    rng = np.random.default_rng(13)
+    texts, n = [], 60
+    for k in range(n):
+        passage = made_up_words(rng, 80)
+        for at, part in enumerate([passage[:40], passage[40:], passage, passage]):
+            texts.append((1000 * at + k, made_up_words(rng, 30) + part + made_up_words(rng, 30)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    assert found == {(3000 + k, 2000 + k) for k in range(n)}
+
+
 def test_chain_prefers_close_blocks_in_order():
     p, q, n = np.array([0, 20, 40, 22]), np.array([0, 20, 40, 900]), np.array([10, 10, 10, 12])
     assert chain(p, q, n) == [[0, 1, 2], [3]]
