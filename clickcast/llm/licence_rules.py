@@ -1,7 +1,7 @@
 """Licences named or granted in texts, found by the sentences that make them up.
 
-A text is cut into sentences, which are lower-cased and lose their punctuation. Known sentences get
-identifiers, and the identifiers of a text, in order, are matched against licence rules: the longest
+A text is lower-cased and loses its punctuation, except for points inside versions and addresses.
+Known sentences get identifiers wherever they stand, the longest first, and the identifiers of a text, in order, are matched against licence rules: the longest
 and most specific sequences come first, and what one rule has used no later rule sees. Everything is
 a projection of built-in functions.
 """
@@ -15,10 +15,12 @@ from clickcast.sources.tables import read_table
 
 # Sentences of public licences and the usual ways of naming one, as they read after normalising.
 SENTENCES = {
-    "apache-name": ["licensed under the apache license version 2.0", "released under the apache license 2.0"],
+    "apache-name": ["under the apache license version 2.0", "under the apache license 2.0", "under the apache 2.0 license",
+                    "under the terms of the apache license version 2.0"],
     "apache-comply": ["you may not use this file except in compliance with the license"],
-    "apache-obtain": ["you may obtain a copy of the license at http www.apache.org licenses license 2.0"],
-    "mit-name": ["released under the mit license", "licensed under the mit license", "license mit"],
+    "apache-obtain": ["you may obtain a copy of the license at http www.apache.org licenses license 2.0",
+                      "you may obtain a copy of the license at https www.apache.org licenses license 2.0"],
+    "mit-name": ["under the mit license", "under the terms of the mit license", "under mit license", "license mit"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction including "
                   "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -36,19 +38,26 @@ SENTENCES = {
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions "
                    "and the following disclaimer in the documentation and or other materials provided with the "
                    "distribution"],
-    "gpl-3-name": ["licensed under the gnu general public license version 3",
-                   "released under the gnu general public license version 3"],
-    "gpl-2-name": ["licensed under the gnu general public license version 2"],
-    "gpl-free": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
-                 "published by the free software foundation either version 3 of the license or at your option any "
-                 "later version"],
-    "cc-by-nc-name": ["licensed under cc by nc 4.0", "licensed under a creative commons attribution noncommercial 4.0 "
+    "bsd-endorse": ["nor the names of its contributors may be used to endorse or promote products derived from this "
+                    "software without specific prior written permission"],
+    "bsd-2-name": ["under the bsd 2 clause license", "under the simplified bsd license"],
+    "bsd-3-name": ["under the bsd 3 clause license", "under the new bsd license"],
+    "zlib-grant": ["permission is granted to anyone to use this software for any purpose including commercial "
+                   "applications and to alter it and redistribute it freely"],
+    "mpl-2-name": ["subject to the terms of the mozilla public license v 2.0", "under the mozilla public license 2.0",
+                   "under the mozilla public license version 2.0"],
+    "epl-2-name": ["under the terms of the eclipse public license 2.0", "under the terms of the eclipse public license v 2.0"],
+    "boost-name": ["under the boost software license version 1.0"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "cc0-name": ["licensed under cc0 1.0", "under the creative commons cc0 1.0 universal public domain dedication"],
+    "cc-by-nc-name": ["licensed under cc by nc 4.0", "under a creative commons attribution noncommercial 4.0 "
                       "international license"],
-    "cc-by-name": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"],
-    "cc-by-sa-name": ["licensed under cc by sa 4.0"],
+    "cc-by-name": ["licensed under cc by 4.0", "under a creative commons attribution 4.0 international license"],
+    "cc-by-sa-name": ["licensed under cc by sa 4.0", "under a creative commons attribution sharealike 4.0 international license"],
 }
 # A licence and the sentences, in order, that stand for it. Earlier rules win.
 RULES = [
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-name", "mit-grant", "mit-notice"]),
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -57,29 +66,48 @@ RULES = [
     ("Apache-2.0", ["apache-comply", "apache-obtain"]),
     ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-3.0-only", ["gpl-3-name"]),
-    ("GPL-2.0-only", ["gpl-2-name"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSD-2-Clause", ["bsd-2-name"]),
+    ("BSD-3-Clause", ["bsd-3-name"]),
+    ("MPL-2.0", ["mpl-2-name"]),
+    ("EPL-2.0", ["epl-2-name"]),
+    ("BSL-1.0", ["boost-name"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-name"]),
+]
+# The GNU licences share their wording; each version is granted alone or with all later ones.
+for _short, _kind, _versions in (("GPL", "", "23"), ("LGPL", "lesser ", ["2.1", "3"]), ("AGPL", "affero ", "3")):
+    for _v in _versions:
+        _name, _id = f"gnu {_kind}general public license", f"{_short.lower()}-{_v}"
+        _licence = f"{_short}-{_v if '.' in _v else _v + '.0'}"
+        _free = f"{_name} as published by the free software foundation"
+        SENTENCES[f"{_id}-later"] = [f"{_free} either version {_v} of the license or at your option any later version",
+                                     f"under the {_name} version {_v} or later", f"under the {_name} v{_v} or later"]
+        SENTENCES[f"{_id}-name"] = [f"under the {_name} version {_v}", f"under the {_name} v{_v}", f"{_free} version {_v}",
+                                    f"under the terms of the {_name} version {_v}"]
+        RULES += [(f"{_licence}-or-later", [f"{_id}-later"]), (f"{_licence}-only", [f"{_id}-name"])]
+RULES += [
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
     ("CC-BY-4.0", ["cc-by-name"]),
 ]
-# Each known sentence holds one of these, so other sentences are not compared.
-CUES = ["licen[sc]e", "permi", "redistribut", "copyright"]
+# Source files often name a licence by its identifier alone.
+for _licence in dict.fromkeys(name for name, _ in RULES):
+    SENTENCES[f"tag-{_licence}"] = [f"license identifier {_licence.lower().replace('-', ' ')}"]
+    RULES.append((_licence, [f"tag-{_licence}"]))
+# Each known sentence holds one of these, so texts without them are not searched.
+CUES = ["licen[sc]e", "permi", "redistribut", "copyright", "public domain"]
 
 
 def _sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of ``text``, in order. A sentence counts if it ends with a
-    known one, as headings often run into the first sentence."""
-    flat = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}.!?;:]+", " ")
-    sentences = F.filter(F.split(flat, "[.!?;:]+(?: |$)"), lambda s: s.rlike("|".join(CUES)))
-    known = F.array(*[F.struct(F.lit(f" {t}").alias("t"), F.lit(i).alias("i")) for i, ts in SENTENCES.items() for t in ts])
-
-    def identify(s: Column) -> Column:
-        words = F.concat(F.lit(" "), F.trim(s))
-        return F.get(F.filter(known, lambda k: F.endswith(words, k["t"])), 0)["i"]
-
-    return F.filter(F.transform(sentences, identify), lambda i: i.isNotNull())
+    """Identifiers of the known sentences of ``text``, in order. Other words may stand before and after
+    a sentence, as headings, addresses and remarks often run into it."""
+    flat = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+", " ")
+    known = {t: i for i, ts in SENTENCES.items() for t in ts}
+    any_of = "|".join(t.replace(".", r"\.") for t in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(flat, F.lit(rf"(?<![\p{{L}}\p{{N}}.])(?:{any_of})(?!\.?[\p{{L}}\p{{N}}])"), F.lit(0))
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(found, lambda t: F.element_at(names, t))
 
 
 def _licences(ids: Column) -> Column:

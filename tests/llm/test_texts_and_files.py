@@ -117,6 +117,25 @@ def test_licence_sequences(spark):
     assert all(re.search("|".join(CUES), s) for group in SENTENCES.values() for s in group)
 
 
+def test_common_licence_notices(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License\n"
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = "\n".join(f"{SENTENCES[k][0].capitalize()}." for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    cases = [
+        ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\n'
+         "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law", "Apache-2.0"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        (gnu.format("", "2"), "GPL-2.0-or-later"), (gnu.format("", "3"), "GPL-3.0-or-later"), (gnu.format("Lesser ", "2.1"), "LGPL-2.1-or-later"),
+        (bsd, "BSD-2-Clause"),
+        (bsd + "\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+         "derived from this software without specific prior written permission.", "BSD-3-Clause"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main", "GPL-2.0-or-later"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    assert [r.licences for r in find_licences(docs).orderBy("doc_id").collect()] == [[name] for _, name in cases]
+
+
 def test_mixing_meets_its_targets(spark):
     # Made-up documents: a fifth of them hold the sign of the domain "b".
     rows = [(i, " ".join(["common"] * 20 + [f"n{i}"] + (["sign"] if i % 5 == 0 else [])), "b" if i % 5 == 0 else "a") for i in range(1000)]
