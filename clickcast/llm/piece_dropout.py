@@ -1,8 +1,8 @@
 """Varied SentencePiece segmentations: byte-pair merges with keyed dropout, and exact decoding.
 
 A text is split into characters, and the best-scored pair of neighbours that forms a piece is merged
-until none is left. With dropout, each candidate merge is skipped when a hash of the seed, the word's
-variant and the candidate's place says so. The same seed thus gives the same segmentation on any
+until none is left. With dropout, each candidate merge is skipped when a hash of the seed, the text's
+id, the word's place in it and the candidate's place says so. The same seed thus gives the same segmentation on any
 machine, and another seed gives another one. All words of a batch are merged side by side.
 """
 
@@ -24,7 +24,7 @@ from clickcast.llm.words import mix, pieces, text_buffer
 from clickcast.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
-VARIANTS = 8  # ways in which one word can be segmented under one seed
+MERGED_WORDS = 1 << 17  # merged side by side at a time; bounds the working arrays
 _NONE = np.int64(2**62)
 _PLACE_BITS = 24  # of a merge's order key; the rest is the piece's rank
 
@@ -142,15 +142,16 @@ class PieceCodec:
             units = pa.concat_arrays([pa.array(own, pa.large_string()) if own is not None else units.slice(at[i], at[i + 1] - at[i])
                                       for i, own in enumerate(lists)])
             at = np.cumsum([0, *(len(own) if own is not None else at[i + 1] - at[i] for i, own in enumerate(lists))])
+        if dropout > 0:  # each occurrence of a word is split in its own way
+            count = np.arange(len(units), dtype=np.uint64) - np.repeat(at[:-1], np.diff(at)).astype(np.uint64)
+            own = mix(np.repeat(keys, np.diff(at)) + count)
+            parts = [self.merge(units.slice(i, MERGED_WORDS).to_pylist(), own[i: i + MERGED_WORDS], dropout)
+                     for i in range(0, max(1, len(units)), MERGED_WORDS)]
+            total = np.concatenate([[0], *(np.diff(ends) for _, ends in parts)]).cumsum()
+            return np.concatenate([found for found, _ in parts]), total[at]
         coded = units.dictionary_encode()
-        code = coded.indices.to_numpy().astype(np.int64)
-        variant = np.zeros(len(code), np.int64)
-        if dropout > 0:
-            count = np.arange(len(code), dtype=np.uint64) - np.repeat(at[:-1], np.diff(at)).astype(np.uint64)
-            variant = (mix(np.repeat(keys, np.diff(at)) + count) % np.uint64(VARIANTS)).astype(np.int64)
-        every, which = np.unique(code * VARIANTS + variant, return_inverse=True)
-        words = coded.dictionary.take(pa.array(every // VARIANTS)).to_pylist()
-        found, ends = self.merge(words, mix((every % VARIANTS).astype(np.uint64) + np.uint64(1)), dropout)
+        which = coded.indices.to_numpy()
+        found, ends = self.merge(coded.dictionary.to_pylist(), np.zeros(len(coded.dictionary), np.uint64), 0.0)
         size = np.diff(ends)[which]
         total = np.concatenate([[0], np.cumsum(size)])
         return found[np.arange(total[-1]) + np.repeat(ends[which] - total[:-1], size)], total[at]

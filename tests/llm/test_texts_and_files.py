@@ -92,6 +92,12 @@ def test_pieces_match_the_library_and_always_decode(spark, tokenizers):
     assert len(one) == 2 * len(TEXTS) and one == same and one != other and one[10] != one[10 + len(TEXTS)]
 
 
+def test_each_occurrence_is_split_in_its_own_way(tokenizers):
+    codec = PieceCodec(f"{tokenizers}/piece_bpe_32k.model")
+    ids, at = codec.encode(pa.array(["international"] * 3000), np.arange(3000, dtype=np.uint64) * np.uint64(7919), 0.3)
+    assert len({tuple(ids[a:b].tolist()) for a, b in zip(at[:-1], at[1:])}) > 20
+
+
 def test_quality_is_learned_outside_the_held_out_third(spark):
     rng = np.random.default_rng(4)
     words = lambda: [f"word{i}" for i in rng.integers(0, 99, 60)]
