@@ -1,7 +1,7 @@
 """Mixing documents so that each domain gets its share of the tokens.
 
 A labelled table says which domain some documents belong to. A naive Bayes classifier over their
-words gives every document a probability for each domain, so a document can count
+words and the texts' make-up (symbols, capitals, digits, repeated words and lines) gives every document a probability for each domain, so a document can count
 towards several. Projected-gradient least squares then finds a rate for each document, never below
 zero, at which the domains' expected token totals meet their targets. A step is the same few numbers
 for all documents, so no rates are stored or shuffled: a document's rate follows from the steps.
@@ -29,9 +29,25 @@ def _words(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
 
 
+def _make_up(text: Column, words: Column) -> Column:
+    """Signs of how a text is written: each share of it as a level, finer near zero. They
+    begin with a line end, so no word equals one."""
+    lines = F.split(text, "\n")
+    part = lambda kind: 1 - F.length(F.regexp_replace(text, f"{kind}+", "")) / F.greatest(F.length(text), F.lit(1))
+    again = lambda parts: 1 - F.size(F.array_distinct(parts)) / F.size(parts)
+    shares = {"symbols": part(r"[^\p{L}\p{M}\p{N}\s.,;:'?()-]"), "capitals": part(r"\p{Lu}"), "digits": part(r"\p{N}"),
+              "words again": again(words), "lines again": again(lines), "echoes": part(r"(?<!\S)(\S++)(?:\s\1(?!\S))")}
+    level = lambda share: F.floor(10 * F.sqrt(share)).cast("string")
+    return F.array(*[F.concat(F.lit(f"\n{name} "), level(share)) for name, share in shares.items()])
+
+
+def _signs(text: Column) -> Column:
+    return F.concat(_words(text), _make_up(text, _words(text)))
+
+
 def _word_weights(labelled: DataFrame, domains: list[str], sizes: dict[str, int]) -> list[tuple]:
     """``word``, then for each domain how much the word's presence and its absence speak for it."""
-    counts = labelled.select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(
+    counts = labelled.select("domain", F.explode(F.array_distinct(_signs(F.col("text")))).alias("word")).groupBy("word").agg(
         *[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)], F.count("*").alias("n"))
     rows = sum(sizes.values())
     share = [(F.col(f"n{i}") + 0.5) / (sizes[d] + 1) for i, d in enumerate(domains)]
@@ -52,7 +68,7 @@ def _posteriors(docs: DataFrame, weights: list[tuple], priors: list[float]) -> D
     known = F.array(*[F.lit(w[0]) for w in weights]).cast("array<string>")
     words = _words(F.col("text"))
     rows = docs.select("id", F.monotonically_increasing_id().alias("row"), _size(F.col("text"), words).alias("tokens"),
-                       F.array_intersect(words, known).alias("words"))
+                       F.array_intersect(_signs(F.col("text")), known).alias("words"))
     told = rows.select("id", "row", "tokens", F.explode_outer("words").alias("word"))
     sums = told.join(F.broadcast(table), "word", "left").groupBy("row", "id", "tokens").agg(
         *[(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)) + absent[i]).alias(f"s{i}") for i in k])

@@ -152,3 +152,12 @@ def test_mixing_meets_its_targets(spark):
     assert abs(b / (a + b) - 0.05) < 0.003 and rates.count() == 1002 and rates.where("rate < 0 or rate is null").count() == 0
     assert {r.rate for r in mixing_rates(docs, marks.limit(0), {"a": 1.0}).collect()} == {1.0}
     assert mixing_rates(docs.limit(0), marks, {"a": 0.5, "b": 0.5}).count() == 0
+
+
+def test_mixing_tells_poor_text_by_its_make_up(spark):
+    # Made-up documents without a word in common: every fifth is full of symbols or says words twice.
+    poor = lambda i, j: f"x{i}y{j}###" if i % 2 else f"x{i}y{j // 9}"
+    rows = [(i, " ".join(poor(i, j) if i % 5 == 0 else f"x{i}y{j}" for j in range(40))) for i in range(600)]
+    marks = spark.createDataFrame([(i, "poor" if i % 5 == 0 else "good") for i, _ in rows if i % 3], "doc_id bigint, domain string")
+    got = mixing_rates(spark.createDataFrame(rows, "doc_id bigint, text string"), marks, {"good": 0.96, "poor": 0.04}).collect()
+    assert all((r.p_poor > 0.5) == (r.doc_id % 5 == 0) for r in got if r.doc_id % 3 == 0)
