@@ -125,6 +125,12 @@ def hour_start(epoch_seconds: Column | str) -> Column:
     return F.timestamp_seconds(ts - F.pmod(ts, F.lit(SECONDS_PER_HOUR)))
 
 
+def utc_date(epoch_seconds: Column | str) -> Column:
+    """The UTC date of an epoch-seconds value, independent of the session time zone."""
+    days = F.floor(_col(epoch_seconds).cast("bigint") / F.lit(SECONDS_PER_DAY))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def _size_test(side: Column, test) -> Column | None:
     if test is None:
         return None

@@ -41,3 +41,22 @@ def stream_dedupe_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream_dedupe_impressions")
     jobs.dedupe_stream(jobs.impression_stream(spark, stream_path(table_dir, "impressions")), f"{base}/out", f"{base}/checkpoint")
     return jobs.deduped_rows(spark, f"{base}/out")
+
+
+def stream_model_monitor(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily quality totals of each stored model, from scores and impressions that both stream in."""
+    base = scratch_path(spark, "stream_model_monitor")
+    scores = jobs.score_rows_stream(spark, stream_path(table_dir, "model_scores"))
+    impressions = jobs.impression_stream(spark, stream_path(table_dir, "impressions"))
+    jobs.model_monitor_stream(scores, impressions, f"{base}/out", f"{base}/checkpoint")
+    return jobs.model_monitor_totals(spark, f"{base}/out")
+
+
+# Reference SQL (DuckDB, over the tables as views): the same totals over both whole tables at once.
+STREAM_MODEL_MONITOR_SQL = (
+    "WITH l AS (SELECT impid, CAST(max(CASE WHEN label THEN 1 ELSE 0 END) AS DOUBLE) AS label FROM impressions "
+    "WHERE impid IS NOT NULL GROUP BY impid) SELECT model, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS scored_day, "
+    "count(*) AS pairs, count_if(label = 1) AS clicks, count_if(prediction = 1) AS predicted_clicks, "
+    "count_if(prediction = label) AS correct, avg(score) AS mean_score FROM model_scores JOIN l USING (impid) "
+    "WHERE score IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL"
+)

@@ -71,6 +71,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers ``n``, ascending, of the folders ``<folder>/<name>=<n>`` that a job finished writing."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there afterwards.
 

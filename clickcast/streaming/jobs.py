@@ -19,6 +19,7 @@ from clickcast.sources.json_lines import CORRUPT, parse_impression_lines
 from clickcast.sources.model_store import load_model
 from clickcast.sources.schema import IMPRESSION_SCHEMA
 from clickcast.sources.tables import path_exists
+from clickcast.streaming.update_log import UpdateLog
 
 LINE_SCHEMA = T.StructType(
     [
@@ -115,42 +116,113 @@ def score_stream(requests: DataFrame, model: PipelineModel, output: str, checkpo
 COUNT_SCHEMA = "window_start timestamp, publisher string, impressions bigint, clicks bigint"
 
 
+def _largest_counts(updates: DataFrame) -> DataFrame:
+    # Running counts never fall, so the latest one of a group is its largest.
+    return updates.groupBy("window_start", "publisher").agg(
+        F.max("impressions").alias("impressions"), F.max("clicks").alias("clicks")
+    )
+
+
+def _count_log(output: str) -> UpdateLog:
+    return UpdateLog(output, COUNT_SCHEMA, _largest_counts)
+
+
 def hourly_counts_stream(impressions: DataFrame, output: str, checkpoint: str,
                          watermark: str | None = None) -> None:
     """Running impressions and clicks per (UTC hour, publisher), late rows included.
 
-    The counts live in the query's state (one entry per hour and publisher, checkpointed). Each
-    micro-batch writes the groups it changed (update mode) to ``<output>/batch=<id>``; the current
-    table is the latest row of each group (:func:`hourly_counts`). Without a ``watermark`` every
-    late row is counted, however late, and state grows with the hours seen; with one (for example
-    ``"2 days"``) hours older than the watermark are closed, their state dropped and rows arriving
-    for them after that ignored.
+    ``timestamp`` holds epoch seconds, or milliseconds where it is too large for seconds. The counts
+    live in the query's state (one entry per hour and publisher, checkpointed). Each micro-batch writes
+    the groups it changed (update mode) to the log at ``output``, and :func:`hourly_counts` gives the
+    current table. Without a ``watermark`` every late row is counted, however late, and state grows
+    with the hours seen; with one (for example ``"2 days"``) hours older than the watermark are closed,
+    their state dropped and rows arriving for them after that ignored.
     """
     rows = impressions.where(F.col("timestamp").isNotNull()).withColumn(
-        "window_start", fx.hour_start("timestamp")
+        "window_start", fx.hour_start(fx.epoch_seconds_lenient("timestamp"))
     )
     if watermark:
         rows = rows.withWatermark("window_start", watermark)
     counts = rows.groupBy("window_start", "publisher").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_if(fx.is_click("label")).alias("clicks")
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(_count_log(output).write), checkpoint)
 
 
 def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of every (hour, publisher) group written by :func:`hourly_counts_stream`."""
-    schema = T.StructType(
-        T.StructType.fromDDL(COUNT_SCHEMA).fields + [T.StructField(BATCH, T.LongType())]
-    )
-    updates = _empty_or_read(spark, output, schema)
-    latest = updates.groupBy("window_start", "publisher").agg(
-        F.max_by(F.struct("impressions", "clicks"), F.col(BATCH)).alias("c")
+    return _count_log(output).current(spark)
+
+
+# ---------------------------------------------------------------------------------------------
+# Daily quality of stored model scores.
+
+
+MONITOR_SCHEMA = ("model string, scored_day date, pairs bigint, clicks bigint, predicted_clicks bigint, "
+                  "correct bigint, score_sum double")
+SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("impid", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampType()),
+    ]
+)
+MONITOR_SPLITS = 4
+
+
+def _monitor_log(output: str) -> UpdateLog:
+    def add_up(updates: DataFrame) -> DataFrame:
+        totals = updates.columns[2:]
+        return updates.groupBy("model", "scored_day").agg(*[F.sum(c).alias(c) for c in totals])
+
+    return UpdateLog(output, MONITOR_SCHEMA, add_up)
+
+
+def model_monitor_stream(scores: DataFrame, impressions: DataFrame, output: str, checkpoint: str,
+                         splits: int = MONITOR_SPLITS) -> None:
+    """Match stored scores with impressions and their clicks as both arrive, in either order, and keep
+    totals per model and day of scoring (:func:`model_monitor_totals`).
+
+    Two facts about an impression matter: that it exists, and that it was clicked. Each passes once, the
+    first time a row says so, and meets all scores of its impid, earlier and later ones. The first fact
+    counts a score as a pair without a click; the second corrects that, however late it comes. So every
+    match only adds to the totals, and neither order nor restarts change the result.
+
+    The state holds all scores and both facts of each impression. The scores of one impid are dealt over
+    ``splits`` tasks, each of which gets the facts.
+    """
+    known = scores.where("impid IS NOT NULL AND score IS NOT NULL AND prediction IS NOT NULL").select(
+        "impid", F.pmod(F.xxhash64("model", "scored_at", "score"), F.lit(splits)).cast("int").alias("split"), "model", "score", "prediction",
+        fx.utc_date(F.unix_seconds("scored_at")).alias("scored_day"),
     )
-    return latest.select("window_start", "publisher", "c.impressions", "c.clicks")
+    facts = F.when(fx.is_click("label"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    facts = impressions.where("impid IS NOT NULL").select("impid", F.explode(facts).alias("clicked")).dropDuplicates(["impid", "clicked"])
+    facts = facts.select("impid", "clicked", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"))
+    matches = known.join(facts, ["impid", "split"])
+
+    said_click = F.col("prediction") == F.lit(1.0)
+    new = ~F.col("clicked")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("model", "scored_day").agg(
+            F.count_if(new).alias("pairs"), F.count_if(~new).alias("clicks"), F.count_if(new & said_click).alias("predicted_clicks"),
+            # Until a click is known, 0 is the right prediction; the click turns that round.
+            F.sum(F.when(new, F.when(F.col("prediction") == F.lit(0.0), 1).otherwise(0))
+                  .when(said_click, 1).when(F.col("prediction") == F.lit(0.0), -1).otherwise(0)).alias("correct"),
+            F.sum(F.when(new, F.col("score")).otherwise(F.lit(0.0))).alias("score_sum"),
+        )
+        _monitor_log(output).write(totals, batch_id)
+
+    _run(matches.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+
+
+def model_monitor_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Pairs, clicks, predicted clicks, correct predictions and mean score per model and UTC day of
+    scoring, as far as :func:`model_monitor_stream` has come."""
+    return _monitor_log(output).current(spark).select(
+        "model", "scored_day", "pairs", "clicks", "predicted_clicks", "correct", (F.col("score_sum") / F.col("pairs")).alias("mean_score"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -204,6 +276,11 @@ def request_stream(spark: SparkSession, path: str, max_files: int | None = None)
     return read_stream(spark, path, schema, max_files)
 
 
+def score_rows_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stored model scores arriving as Parquet files at ``path``, a folder or a glob."""
+    return read_stream(spark, path, SCORE_SCHEMA, max_files)
+
+
 def line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Landing lines arriving as Parquet files at ``path``, a folder or a glob."""
     return read_stream(spark, path, LINE_SCHEMA, max_files)

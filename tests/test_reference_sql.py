@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from clickcast.plans import features, ingest, quality, reports, scores
+from clickcast.plans import features, ingest, quality, reports, scores, streams
 
 TABLES = ("impressions", "bid_requests", "model_scores", "interest_categories", "impression_lines")
 
@@ -64,6 +64,7 @@ CASES = {
     "dedupe_impressions": (quality.dedupe_impressions, quality.DEDUPE_IMPRESSIONS_SQL),
     "ingest_impression_lines": (ingest.ingest_impression_lines, ingest.INGEST_IMPRESSION_LINES_SQL),
     "conflicting_impressions": (quality.conflicting_impressions, quality.CONFLICTING_IMPRESSIONS_SQL),
+    "stream_model_monitor": (streams.stream_model_monitor, streams.STREAM_MODEL_MONITOR_SQL),
     "validate_impressions": (quality.validate_impressions, quality.VALIDATE_IMPRESSIONS_SQL),
 }
 

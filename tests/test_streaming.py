@@ -1,13 +1,14 @@
 """Streaming jobs stopped and restarted on the same checkpoint lose and repeat nothing."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
 
-from clickcast.functions import features as fx
 from clickcast.sources.json_lines import parse_impression_lines
-from clickcast.sources.tables import read_table
+from clickcast.sources.tables import finished_numbers, read_table
 from clickcast.streaming import jobs
+from clickcast.streaming.update_log import UpdateLog
 
 
 def land(df, folder, name):
@@ -31,22 +32,54 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf0001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_hourly_counts_match_a_batch_count(spark, sf0001):
-    imp = read_table(spark, sf0001, "impressions")
+def test_hourly_counts_with_late_rows_and_milliseconds(spark):
+    # Made-up impressions over three restarts: 2026-03-02 10:00 UTC is 1772445600 in epoch seconds.
+    ten, parts = 1772445600, []
+    parts.append([("p", ten, False), ("p", ten + 3599, True), ("q", ten * 1000 + 999, True), (None, ten + 3600, None), ("p", None, True)])
+    parts.append([("p", (ten + 60) * 1000, True), ("p", ten - 1, False)])
+    parts.append([("p", ten + 5, False), (None, ten + 3700, True)])
     base = tempfile.mkdtemp(prefix="clickcast-test-")
-    landing = f"{base}/landing"
-    half = imp.withColumn("__h", F.xxhash64("impid") % 2)
-    land(half.where("__h = 0").drop("__h"), landing, "a")
-    jobs.hourly_counts_stream(jobs.read_stream(spark, f"{landing}/*", imp.schema), f"{base}/out", f"{base}/ckpt")
-    land(half.where("__h != 0 OR __h IS NULL").drop("__h"), landing, "b")
-    jobs.hourly_counts_stream(jobs.read_stream(spark, f"{landing}/*", imp.schema), f"{base}/out", f"{base}/ckpt")
-    got = jobs.hourly_counts(spark, f"{base}/out")
-    expected = (
-        imp.where(F.col("timestamp").isNotNull())
-        .groupBy(fx.hour_start("timestamp").alias("window_start"), "publisher")
-        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if(fx.is_click("label")).alias("clicks"))
-    )
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    schema = spark.createDataFrame([], "publisher string, timestamp bigint, label boolean").schema
+    for i, rows in enumerate(parts):
+        land(spark.createDataFrame(rows, schema), f"{base}/landing", str(i))
+        jobs.hourly_counts_stream(jobs.read_stream(spark, f"{base}/landing/*", schema), f"{base}/out", f"{base}/ckpt")
+    got = {(f"{r.window_start:%m-%d %H:%M}", r.publisher, r.impressions, r.clicks) for r in jobs.hourly_counts(spark, f"{base}/out").collect()}
+    assert got == {("03-02 10:00", "p", 4, 2), ("03-02 10:00", "q", 1, 1), ("03-02 11:00", None, 2, 1), ("03-02 09:00", "p", 1, 0)}
+
+
+def test_update_log_folds_and_replays(spark):
+    schema = "k string, n bigint"
+    log = UpdateLog(tempfile.mkdtemp(prefix="clickcast-test-"), schema, lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), fold_every=2)
+    assert log.current(spark).count() == 0
+    for batch in (0, 1, 1, 2, 3, 3, 4):  # batches 1 and 3 are replayed
+        log.write(spark.createDataFrame([("a", 1), (f"b{batch}", batch)], schema), batch)
+        if batch == 3:
+            assert finished_numbers(spark, log.root, "upto") == [1, 3]
+    assert {tuple(r) for r in log.current(spark).collect()} == {("a", 5), *((f"b{i}", i) for i in range(5))}
+
+
+def test_monitor_corrects_totals_when_clicks_come_late(spark):
+    # Made-up scores and impressions. The day's end in UTC tells whether the session's time zone matters.
+    day = datetime.datetime(2026, 3, 2, 23, 59, tzinfo=datetime.timezone.utc)
+    late = datetime.datetime(2026, 3, 3, 0, 1, tzinfo=datetime.timezone.utc)
+    scores = [("a", "m", 0.9, 1.0, day), ("a", "m", 0.9, 1.0, day), ("b", "m", 0.2, 0.0, day), ("b", "n", 0.7, 1.0, late),
+              ("c", "m", None, 1.0, day), ("d", "m", 0.5, 0.0, day), (None, "m", 0.5, 0.0, day)]
+    views = [("a", False), ("b", False), ("b", False), ("b", True), ("a", None), ("c", True), (None, True)]
+    of_scores, of_views = jobs.SCORE_SCHEMA, spark.createDataFrame([], "impid string, label boolean").schema
+    d, e = datetime.date(2026, 3, 2), datetime.date(2026, 3, 3)
+    want = {("m", d, 3, 1, 2, 0, round(2.0 / 3, 9)), ("n", e, 1, 1, 1, 1, 0.7)}
+    for order in (("s", "v0", "v1"), ("v0", "s", "v1"), ("v0", "v1", "s"), ("v1", "s0", "v0", "s1")):
+        base = tempfile.mkdtemp(prefix="clickcast-test-")
+        for name in ("scores", "views"):
+            land(spark.createDataFrame([], of_scores if name == "scores" else of_views), f"{base}/{name}", "none")
+        for part in order:
+            half = {"0": slice(0, 3), "1": slice(3, None)}.get(part[1:], slice(None))
+            rows, schema, name = (scores, of_scores, "scores") if part[0] == "s" else (views, of_views, "views")
+            land(spark.createDataFrame(rows[half], schema), f"{base}/{name}", part)
+            jobs.model_monitor_stream(jobs.read_stream(spark, f"{base}/scores/*", of_scores), jobs.read_stream(spark, f"{base}/views/*", of_views),
+                                      f"{base}/out", f"{base}/ckpt")
+        got = {(*r[:6], round(r.mean_score, 9)) for r in jobs.model_monitor_totals(spark, f"{base}/out").collect()}
+        assert got == want, order
 
 
 def test_dedupe_passes_each_impid_once_across_restarts(spark):
