@@ -8,12 +8,12 @@ one task whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.sources.tables import path_exists
+from clickcast.sources.tables import finished_numbers
 
 DEFAULT_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10000  # relative rank error 1/10000
@@ -65,9 +65,11 @@ def failing_rows(df: DataFrame) -> DataFrame:
 class KeyedImpressionTable:
     """A Parquet table with one current row per impid, updated by upsert.
 
-    Each merge writes a new version folder ``<root>/v=<n>`` (copy on write) and never edits an
-    older one, so a failed merge leaves the previous version intact and a retried merge is
-    idempotent. Rows without impid go to ``<root>/rejects/v=<n>``.
+    Impids are dealt over ``buckets`` by hash. A merge rewrites only the buckets that incoming rows fall
+    into, as folders ``<root>/v=<n>/bucket=<b>``, and then writes ``<root>/buckets/v=<n>``: which version
+    holds each bucket. It never edits older folders, so a failed merge leaves the table as it was and can be
+    run again. Rows without impid go to ``<root>/rejects/v=<n>``. A bucket is written by one task: for a
+    large table give more buckets when making it; later merges keep that number.
 
     Merge rule, which is associative, commutative and idempotent: label is true when any row says
     true, else false when any says false, else null; the other columns come from the row with the
@@ -75,24 +77,28 @@ class KeyedImpressionTable:
     """
 
     COLUMNS = ("impid", "label", "publisher", "timestamp", "os")
+    SCHEMA = "impid string, label boolean, publisher string, timestamp bigint, os string"
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/v={n}"
+    def __init__(self, root: str, buckets: int = 32):
+        self.root, self.buckets = root.rstrip("/"), buckets
 
     def latest_version(self, spark: SparkSession) -> int:
-        n = 0
-        while path_exists(spark, self._version_path(n + 1) + "/_SUCCESS"):
-            n += 1
-        return n
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        n = self.latest_version(spark)
-        if n == 0:
-            return spark.createDataFrame([], "impid string, label boolean, publisher string, timestamp bigint, os string")
-        return spark.read.parquet(self._version_path(n))
+        return max(finished_numbers(spark, f"{self.root}/buckets", "v"), default=0)
+
+    def _places(self, spark: SparkSession, version: int) -> list:
+        """Each bucket with the version that holds it, 0 for one that is still empty."""
+        if version == 0:
+            return []
+        return spark.read.parquet(f"{self.root}/buckets/v={version}").collect()
+
+    def current(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some buckets. Later merges don't change what is returned."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [f"{self.root}/v={p['version']}/bucket={p['bucket']}" for p in self._places(spark, self.latest_version(spark))
+                 if p["version"] and (wanted is None or p["bucket"] in wanted)]
+        if not paths:
+            return spark.createDataFrame([], self.SCHEMA)
+        return spark.read.schema(self.SCHEMA).parquet(*paths)
 
     @staticmethod
     def _summarise(rows: DataFrame) -> DataFrame:
@@ -110,20 +116,27 @@ class KeyedImpressionTable:
         return rows.groupBy("impid").agg(F.max(label_rank).alias("label_rank"), F.max(best).alias("best"))
 
     def merge(self, spark: SparkSession, incoming: DataFrame) -> int:
-        """Upsert ``incoming`` rows; returns the new version number."""
+        """Upsert ``incoming`` rows, which are read up to three times; returns the new version number."""
         n = self.latest_version(spark)
+        places = {p["bucket"]: p["version"] for p in self._places(spark, n)} or dict.fromkeys(range(self.buckets), 0)
+        bucket = F.pmod(F.xxhash64("impid"), F.lit(len(places))).cast("int").alias("bucket")
         rows = incoming.select(*self.COLUMNS)
         rows.where(F.col("impid").isNull()).write.mode("overwrite").parquet(f"{self.root}/rejects/v={n + 1}")
         keyed = rows.where(F.col("impid").isNotNull())
-        combined = keyed.unionByName(self.current(spark)) if n > 0 else keyed
-        merged = self._summarise(combined).select(
+        touched = [r["bucket"] for r in keyed.select(bucket).distinct().collect()]
+        merged = self._summarise(keyed.unionByName(self.current(spark, touched))).select(
             "impid",
             F.when(F.col("label_rank") == 2, F.lit(True)).when(F.col("label_rank") == 1, F.lit(False)).alias("label"),
             F.col("best.publisher").alias("publisher"),
             F.col("best.timestamp").alias("timestamp"),
             F.col("best.os").alias("os"),
+            bucket,
         )
-        merged.write.mode("overwrite").parquet(self._version_path(n + 1))
+        merged.repartition(len(places), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={n + 1}")
+        places.update(dict.fromkeys(touched, n + 1))
+        # The new version counts from here on.
+        spark.createDataFrame(sorted(places.items()), "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/buckets/v={n + 1}")
         return n + 1
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.operators.quality import KeyedImpressionTable
 from clickcast.sources.csv import read_csv_strings, write_csv
 from clickcast.sources.json_lines import CORRUPT, infer_json_schema, parse_impression_lines
 from clickcast.sources.tables import read_table, scratch_path
@@ -44,10 +45,45 @@ def ingest_impression_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output).select(*LANDED_COLUMNS)
 
 
+def load_feed(lines: DataFrame, table: KeyedImpressionTable, output: str) -> DataFrame:
+    """Merge landing lines into a keyed impression table and account for every line of every file.
+
+    Lines are parsed once, into ``<output>/kind=<kind>``: ``keyed`` ones are merged, ``corrupt`` ones keep
+    their text in ``corrupt`` and ``no_impid`` ones their fields. Returns, per ``file``, ``lines`` and how
+    many of them were ``corrupt``, had ``no_impid``, ``inserted`` an impid that neither the table nor a line
+    with a smaller ``line_no`` has, or ``updated`` one.
+    """
+    spark = lines.sparkSession
+    kind = F.when(F.col(CORRUPT).isNotNull(), "corrupt").when(F.col("impid").isNull(), "no_impid").otherwise("keyed")
+    parsed = parse_impression_lines(lines).select(*LANDED_COLUMNS)
+    parsed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(output)
+    landed = spark.read.schema(parsed.schema.add("kind", "string")).parquet(output)
+    keyed = landed.where("kind = 'keyed'")
+    firsts = keyed.groupBy("impid").agg(F.min(F.struct("line_no", "file")).alias("first"))
+    before = table.current(spark).select("impid")  # stays as it is while the table moves on
+    inserted = firsts.join(before, "impid", "left_anti").groupBy(F.col("first.file").alias("file")).agg(F.count("*").alias("inserted"))
+    counts = landed.groupBy("file").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("kind") == "corrupt").alias("corrupt"),
+        F.count_if(F.col("kind") == "no_impid").alias("no_impid"), F.count_if(F.col("kind") == "keyed").alias("keyed"))
+    new = F.coalesce("inserted", F.lit(0).cast("bigint"))
+    account = counts.withColumnRenamed("file", "of").join(inserted, F.col("of").eqNullSafe(F.col("file")), "left").select(
+        F.col("of").alias("file"), "lines", "corrupt", "no_impid", new.alias("inserted"), (F.col("keyed") - new).alias("updated"))
+    table.merge(spark, keyed)
+    return account
+
+
+def load_landing_feed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Load the landing feed into the keyed table of all impressions; what became of each file's lines."""
+    base = scratch_path(spark, "load_landing_feed")
+    table = KeyedImpressionTable(f"{base}/impressions")
+    table.merge(spark, read_table(spark, table_dir, "impressions"))
+    return load_feed(read_table(spark, table_dir, "impression_lines"), table, f"{base}/feed")
+
+
 def infer_json_schema_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every top-level key of the landing feed with the narrowest type holding all its values."""
     lines = read_table(spark, table_dir, "impression_lines")
-    return infer_json_schema(spark, lines, scratch_path(spark, "infer_json_schema"))
+    return infer_json_schema(lines)
 
 
 def export_predictions_csv(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -102,3 +138,12 @@ INGEST_IMPRESSION_LINES_SQL = (
     + f"{_json_string_sql('type')} AS type, {_json_string_sql('user')} AS user, "
     + f"{_LABEL_SQL} AS label, {_SIZE_SQL} AS size, CASE WHEN NOT ok THEN line END AS corrupt FROM j"
 )
+
+# Per landing file, what becomes of its lines when they are merged into the impressions by impid.
+LOAD_LANDING_FEED_SQL = (
+    f"WITH p AS ({INGEST_IMPRESSION_LINES_SQL}), k AS (SELECT *, row_number() OVER (PARTITION BY impid ORDER BY line_no) = 1 "
+    "AND impid NOT IN (SELECT impid FROM impressions WHERE impid IS NOT NULL) AS new FROM p) "
+    "SELECT file, count(*) AS lines, count_if(corrupt IS NOT NULL) AS corrupt, "
+    "count_if(corrupt IS NULL AND impid IS NULL) AS no_impid, count_if(impid IS NOT NULL AND new) AS inserted, "
+    "count_if(impid IS NOT NULL AND NOT new) AS updated FROM k GROUP BY file"
+)

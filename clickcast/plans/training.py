@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,14 @@ from clickcast.operators.sampling import (
     split_sides,
 )
 from clickcast.sources.csv import write_csv
+from clickcast.sources.json_lines import CORRUPT, column_names, distinct_keys, has_key, parse_impression_lines
 from clickcast.sources.model_store import load_model, save_model
-from clickcast.sources.schema import require_label
-from clickcast.sources.tables import read_table, scratch_path
+from clickcast.sources.schema import IMPRESSION_SCHEMA, require_label
+from clickcast.sources.tables import materialize, read_table, scratch_path, table_path
 
 TRAIN_SHARE = 0.7
 REPORT_FOLDER = "_report"
+CORRUPT_FOLDER = "_corrupt"
 
 
 def _impressions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -99,25 +102,67 @@ def unlabelled_export(scored: DataFrame, raw_columns) -> DataFrame:
     )
 
 
-def evaluate_click_model(rows: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Score labelled rows with a saved model, write the labelled export as CSV to ``output`` and
-    the evaluation report to ``output/_report``. Returns (export rows, report)."""
-    require_label(rows)
-    model = load_model(model_path)
-    scored = score(model, rows)
-    export = labelled_export(scored, rows.columns)
-    write_csv(export, output)
+def _report(scored: DataFrame) -> DataFrame:
+    """The evaluation report of rows with ``label``, ``predicted`` and ``click_probability``."""
     pairs = scored.select(
         F.lit("model").alias("model"),
         fx.encode_label("label").alias("label"),
         F.col("predicted").alias("prediction"),
         F.col("click_probability").alias("score"),
     )
-    report = ev.evaluation_report(pairs).drop("model")
+    return ev.evaluation_report(pairs).drop("model")
+
+
+def _scored_once(model: PipelineModel, rows: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with their scores, written to the shared folder, as exports and reports each read them;
+    and that folder."""
+    scored = score(model, rows).select(*rows.columns, "click_probability", "predicted")
+    path = scratch_path(rows.sparkSession, "scored")
+    scored.write.parquet(path)
+    return rows.sparkSession.read.schema(scored.schema).parquet(path), path
+
+
+def evaluate_click_model(rows: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Score labelled rows with a saved model, write the labelled export as CSV to ``output`` and
+    the evaluation report to ``output/_report``. Returns (export rows, report)."""
+    require_label(rows)
+    scored, _ = _scored_once(load_model(model_path), rows)
+    export = labelled_export(scored, rows.columns)
+    write_csv(export, output)
+    report = _report(scored)
     write_csv(report, f"{output}/{REPORT_FOLDER}")
     return export, report
 
 
+def evaluate_on_feed(lines: DataFrame, model_path: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Score the labelled JSON lines of a landing feed with a saved model.
+
+    Writes one CSV row per line that is a JSON object to ``output``: the banner class, the prediction, the
+    impression fields without ``size``, and a column for every other key found anywhere in the feed, named
+    exactly as written. The evaluation report goes to ``output/_report`` and the other lines, with their
+    text, to ``output/_corrupt``. Raises before scoring when no line has a label.
+
+    Returns (rows, report). The rows keep ``line_no`` and list the other keys of each line in ``extra``.
+    """
+    spark = lines.sparkSession
+    if not has_key(lines, "label"):
+        raise ValueError("no line has a 'label'; evaluation needs labels")
+    parsed = parse_impression_lines(lines, keep=("line_no",), others="others")
+    scored, written = _scored_once(load_model(model_path), parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT))
+    fields = [fx.banner_size_class("size").alias("sizeReset"), F.col("predicted").alias("prediction"),
+              *export_columns(f.name for f in IMPRESSION_SCHEMA.fields)]
+    # Keys that differ only in case are columns of their own, which takes a session that tells them apart.
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    names = column_names(distinct_keys(scored, "others"), ["sizeReset", "prediction", *(f.name for f in IMPRESSION_SCHEMA.fields)], case_sensitive=True)
+    write_csv(own.read.schema(scored.schema).parquet(written).select(*fields, *[F.try_element_at("others", F.lit(k)).alias(n) for k, n in names.items()]), output)
+    report = _report(scored)
+    write_csv(report, f"{output}/{REPORT_FOLDER}")
+    write_csv(parsed.where(F.col(CORRUPT).isNotNull()).select("line_no", CORRUPT), f"{output}/{CORRUPT_FOLDER}")
+    extra = F.array_sort(F.map_entries("others")).cast("array<struct<key:string,value:string>>")
+    return scored.select("line_no", *fields, extra.alias("extra")), report
+
+
 def predict_click_model(rows: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score unlabelled rows with a saved model and write each with its predicted label as CSV."""
     model = load_model(model_path)
@@ -148,6 +193,14 @@ def test_model(spark: SparkSession, table_dir: str) -> DataFrame:
     return export
 
 
+def test_landing_feed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Test a freshly trained saved model on the landing feed: each line's prediction with every field
+    that the line carries."""
+    path = _trained_model_path(spark, table_dir, "test_landing_feed")
+    lines = read_table(spark, table_dir, "impression_lines")
+    return evaluate_on_feed(lines, path, scratch_path(spark, "test_landing_feed") + "/out")[0]
+
+
 def predict_batch(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score bid requests with a saved model and write them with their predicted click as CSV."""
     path = _trained_model_path(spark, table_dir, "predict_batch")
@@ -243,7 +296,8 @@ def holdout_evaluation(spark: SparkSession, table_dir: str) -> DataFrame:
             F.lit(model_type).alias("model_type"), "label", "probability", "prediction"
         )
         results.append(rows)
-    pairs = results[0].unionByName(results[1]).unionByName(results[2])
+    # The scores are read twice below.
+    pairs = materialize(results[0].unionByName(results[1]).unionByName(results[2]))
     counts = pairs.groupBy("model_type").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.try_divide(F.count_if(F.col("label") == F.col("prediction")).cast("double"),
@@ -353,12 +407,12 @@ def run_command(command: str, read_input: Callable[[], DataFrame], input_path: s
 
 
 def run_command_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Dispatch ``train`` on the impressions, then ``predict`` on the bid requests with the model
-    it wrote; returns the report row of the predict command."""
+    """``train`` on the impressions, then ``test`` on them and ``predict`` on the bid requests with the
+    model that it wrote; one report row for each command."""
     base = scratch_path(spark, "run_command")
-    imp_path = f"{table_dir.rstrip('/')}/impressions.parquet"
-    req_path = f"{table_dir.rstrip('/')}/bid_requests.parquet"
-    run_command("train", lambda: spark.read.parquet(imp_path), imp_path, f"{base}/model")
-    row = run_command("predict", lambda: spark.read.parquet(req_path), req_path, f"{base}/predictions",
-                      model=f"{base}/model")
-    return spark.createDataFrame([row], "command string, rows_in bigint, output string, elapsed_ms bigint")
+    rows = []
+    for command, table in (("train", "impressions"), ("test", "impressions"), ("predict", "bid_requests")):
+        path = table_path(table_dir, table)
+        model = None if command == "train" else f"{base}/train"
+        rows.append(run_command(command, lambda: spark.read.parquet(path), path, f"{base}/{command}", model=model))
+    return spark.createDataFrame(rows, "command string, rows_in bigint, output string, elapsed_ms bigint")

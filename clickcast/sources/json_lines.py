@@ -8,9 +8,8 @@ bad value nulls one field instead of spoiling the row. Everything stays in built
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +82,24 @@ def json_object(line: Column) -> Column:
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
+def other_fields(line: Column) -> Column:
+    """The top-level keys of a JSON object that no impression field is read from, with their values: text
+    as it is, null as null, and anything else as JSON text without white space."""
+    known = [f.name for f in IMPRESSION_SCHEMA.fields]
+    values = F.from_json(line, "map<string,string>")
+    has_price = F.map_contains_key(values, F.lit("bidFloor"))
+    return F.map_filter(values, lambda key, _: ~key.isin(*known) & ((key != "bidfloor") | has_price))
+
+
 def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line_no", "file"),
-                           corrupt: str = CORRUPT, others: Sequence[str] = ()) -> DataFrame:
+                           corrupt: str = CORRUPT, others: str | None = None) -> DataFrame:
     """One typed impression row per input line.
 
     A line that is empty, blank or not exactly one JSON object is corrupt: ``corrupt`` holds its text and
     every field is null. Keys match exactly (case-sensitive); a ``bidfloor`` key fills a missing
-    ``bidFloor``; unknown keys are ignored, but for those in ``others``, which become text columns.
-    Output columns: ``keep``, the impression fields in the order of the impression schema, ``others``,
-    then ``corrupt``.
+    ``bidFloor``; the other keys are ignored unless ``others`` names a column for them, a map as
+    :func:`other_fields` gives it. Output columns: ``keep``, the impression fields in the order of the
+    impression schema, ``others``, then ``corrupt``.
     """
     v = json_object(F.col(line_col))
     parsed = lines.select(*[F.col(c) for c in keep], F.col(line_col).alias("__line"), v.alias("__v"))
@@ -115,8 +123,8 @@ def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line
         else:
             typed = _as_string(value, kind)
         fields.append(F.when(is_object, typed).cast(f.dataType).alias(f.name))
-    for name in others:
-        fields.append(F.try_variant_get(obj, "$[" + json.dumps(name) + "]", "string").alias(name))
+    if others:
+        fields.append(F.when(is_object, other_fields(F.col("__line"))).alias(others))
     return parsed.select(
         *[F.col(c) for c in keep],
         *fields,
@@ -124,43 +132,82 @@ def parse_impression_lines(lines: DataFrame, line_col: str = "line", keep=("line
     )
 
 
-def infer_json_schema(spark: SparkSession, lines: DataFrame, scratch: str, line_col: str = "line") -> DataFrame:
+# Type words in the text that describes a variant's schema. Field names stand before a colon.
+_TYPE_WORDS = re.compile(r"`((?:[^`]|``)*)`(?=: )|([^\s`<>,:]+)(?=: )|([A-Z]+)(?:\(\d+,\s*\d+\))?|: |, ")
+_TYPE_NAMES = {"OBJECT": "struct", "ARRAY": "array", "BIGINT": "bigint", "DOUBLE": "double", "DECIMAL": "double",
+               "FLOAT": "double", "BOOLEAN": "boolean"}
+
+
+def _short_type(schema: str) -> str:
+    """A variant's schema in short type names: decimals are doubles, and nulls and mixed kinds strings."""
+
+    def rename(found: re.Match) -> str:
+        quoted, name, kind = found.groups()
+        if quoted is not None or name is not None:
+            return name or quoted.replace("``", "`")
+        return _TYPE_NAMES.get(kind, "string") if kind else found[0].strip()
+
+    return _TYPE_WORDS.sub(rename, schema)
+
+
+def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """(field, data_type) of every top-level key of the lines that are JSON objects.
 
-    Integers are bigint, decimals and integers too large for that double, mixed kinds string and nested
-    objects structs with sorted fields. A row ``_corrupt_record`` stands for the lines that are neither
-    blank nor one JSON object. The accepted lines are written once under ``scratch`` (shared storage)
-    and read in parallel.
+    Keys count as written, case included. Integers are bigint, decimals and integers too large for that
+    double, mixed kinds string and nested objects structs with sorted fields. A row ``_corrupt_record``
+    stands for the lines that are neither blank nor one JSON object. One aggregation finds all types.
     """
-    text = lines.select(F.col(line_col).alias("value")).where(F.trim(F.regexp_replace("value", r"\s+", " ")) != "")
-    accepted = json_object(F.col("value")).isNotNull()
-    text.where(accepted).write.mode("overwrite").text(scratch)
-    # Keys that differ only in case are separate fields. A session of its own can say so without a
-    # change to the caller's.
-    own = spark.newSession()
-    own.conf.set("spark.sql.caseSensitive", "true")
-    schema = own.read.json(scratch).schema
-    rows = [(f.name, re.sub(r"decimal\(\d+,\d+\)", "double", f.dataType.simpleString())) for f in schema.fields]
-    if text.where(~accepted).take(1):
-        rows.append(("_corrupt_record", "string"))
-    return spark.createDataFrame(rows, "field string, data_type string")
+    text = F.col(line_col)
+    parsed = lines.where(F.trim(F.regexp_replace(text, r"\s+", " ")) != "").select(json_object(text).alias("object"))
+    broken = F.map_from_arrays(F.array(F.lit("_corrupt_record")), F.array(F.try_parse_json(F.lit('"text"'))))
+    fields = parsed.select(F.explode(F.coalesce(F.col("object").cast("map<string,variant>"), broken)).alias("field", "value"))
+    types = fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("data_type")).collect()  # one row a field
+    return lines.sparkSession.createDataFrame([(r["field"], _short_type(r["data_type"])) for r in types], "field string, data_type string")
+
+
+def column_names(keys: Iterable[str], taken: Iterable[str], case_sensitive: bool = False) -> dict[str, str]:
+    """A column name for each key: the key itself, or the key and a number where another column would
+    have the same name."""
+    fold = str if case_sensitive else str.lower
+    used, names = {fold(t) for t in taken}, {}
+    for key in sorted(keys):
+        name, n = key, 1
+        while not name or fold(name) in used:
+            n += 1
+            name = f"{key}_{n}"
+        used.add(fold(name))
+        names[key] = name
+    return names
+
+
+def distinct_keys(others: DataFrame, column: str) -> list[str]:
+    """All keys of a map column. They become column names, so there are few."""
+    return [r["k"] for r in others.select(F.explode(F.map_keys(column)).alias("k")).distinct().collect()]
+
+
+def has_key(lines: DataFrame, key: str, line_col: str = "line") -> bool:
+    """Whether some line that is a JSON object has a top-level ``key``; stops at the first one."""
+    text = F.col(line_col)
+    return bool(lines.where(json_object(text).isNotNull() & F.array_contains(F.json_object_keys(text), key)).take(1))
 
 
 def read_impressions_json(spark: SparkSession, path: str, with_corrupt: bool = False) -> DataFrame:
     """Typed impressions from JSON-lines files, parsed by :func:`parse_impression_lines`.
 
     Fields beyond the impression schema are kept as text, and ``label`` is there only if some line has
-    it. Lines that are not JSON objects are dropped unless ``with_corrupt``, which keeps them with
-    their text in ``corrupt`` and every field null.
+    it. Where the session takes two keys for one column name, as it does with ``City`` and ``city`` unless
+    ``spark.sql.caseSensitive`` is set, the later one gets a number: ``City_2``. Lines that are not JSON
+    objects are dropped unless ``with_corrupt``, which keeps them with their text in ``corrupt`` and every
+    field null.
     """
     lines = spark.read.text(path)
-    keys = lines.where(json_object(F.col("value")).isNotNull()).select(F.explode(F.json_object_keys("value")).alias("k"))
-    found = {r["k"] for r in keys.distinct().collect()}  # column names, so few
-    known = {"bidfloor", CORRUPT, *(f.name.lower() for f in IMPRESSION_SCHEMA.fields)}
-    others = {k.lower(): k for k in sorted(found, reverse=True) if k.lower() not in known}
-    parsed = parse_impression_lines(lines, line_col="value", keep=(), others=sorted(others.values()))
-    if "label" not in found:
-        parsed = parsed.drop("label")
+    parsed = parse_impression_lines(lines, line_col="value", keep=(), others="__others")
+    fields = [c for c in parsed.columns if c not in ("__others", CORRUPT)]
+    exact = spark.conf.get("spark.sql.caseSensitive") == "true"
+    names = column_names(distinct_keys(parsed, "__others"), [*fields, CORRUPT], exact)
+    if not has_key(lines, "label", "value"):
+        fields.remove("label")
+    typed = parsed.select(*fields, *[F.try_element_at("__others", F.lit(k)).alias(n) for k, n in names.items()], CORRUPT)
     if with_corrupt:
-        return parsed
-    return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        return typed
+    return typed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)

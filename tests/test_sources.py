@@ -5,6 +5,7 @@ import tempfile
 
 from clickcast.sources.csv import read_csv_strings, write_csv
 from clickcast.sources.json_lines import infer_json_schema, parse_impression_lines
+from clickcast.sources.schema import conform_impressions
 
 # Made-up feed lines for the test, with the kinds of damage a landing feed shows.
 LINES = [
@@ -45,8 +46,7 @@ def test_corrupt_lines_keep_their_text(spark):
 
 def test_schema_inference(spark):
     df = spark.createDataFrame([(line,) for line in LINES], "line string")
-    scratch = tempfile.mkdtemp(prefix="clickcast-test-")
-    got = {r.field: r.data_type for r in infer_json_schema(spark, df, scratch + "/lines").collect()}
+    got = {r.field: r.data_type for r in infer_json_schema(df).collect()}
     assert got["_corrupt_record"] == "string"
     assert got["bidFloor"] == "double" and got["bidfloor"] == "string"
     assert got["ext"] == "struct<gdpr:bigint>"
@@ -96,7 +96,7 @@ def test_only_exact_json_objects_and_plain_values_are_accepted(spark):
     rows = {r.line_no: r for r in parse_impression_lines(df, keep=("line_no",)).collect()}
     assert [i for i, r in rows.items() if r.corrupt is not None] == [1, 2, 3, 4, 5]
     assert [(rows[i].label, rows[i].bidFloor) for i in (6, 7, 8)] == [(None, None), (False, None), (True, 2.5)]
-    types = {r.field: r.data_type for r in infer_json_schema(spark, df, tempfile.mkdtemp() + "/lines").collect()}
+    types = {r.field: r.data_type for r in infer_json_schema(df).collect()}
     assert types == {"impid": "string", "label": "string", "bidFloor": "string", "big": "double", "_corrupt_record": "string"}
 
 
@@ -111,6 +111,39 @@ def test_json_reader_keeps_other_fields_and_adds_no_label(spark):
     assert sorted((r.impid, r.deviceModel, r.ext) for r in df.collect()) == [("a", "m 1", '{"k":[1]}'), ("b", None, None)]
 
 
+def test_schema_inference_lists_every_key(spark):
+    # Made-up lines whose keys and values a reader could lose.
+    lines = ['{"":5,"e":{},"d":[{}],"Foo":1,"foo":"x","n":null,"c":[],"m":[1,"a"],"b":{"z":null,"y x":{"BIGINT":2.5,"BIG: INT":[true]}}}',
+             '{"e":null,"Foo":2.0,"b":{"z":1,"a":{}},"f":1e3,"i":7,"mix":1}', '{"mix":true}', "  "]
+    got = {r.field: r.data_type for r in infer_json_schema(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
+    assert got == {"": "bigint", "e": "struct<>", "d": "array<struct<>>", "Foo": "double", "foo": "string", "n": "string", "c": "array<string>",
+                   "m": "array<string>", "f": "double", "i": "bigint", "mix": "string",
+                   "b": "struct<a:struct<>,y x:struct<BIG: INT:array<boolean>,BIGINT:double>,z:bigint>"}
+
+
+def test_json_reader_keeps_keys_that_differ_by_case(spark):
+    from clickcast.sources.json_lines import read_impressions_json
+
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/a.jsonl", "w") as f:  # made-up lines
+        f.write('{"impid":"a","city":"x","City":"X","Foo":1,"foo":2,"bidFloor":1,"bidfloor":2,"Corrupt":"c","q\\"]":"odd","":"none"}\n')
+        f.write('{"impid":"b","bidfloor":3}\n')
+    a, b = read_impressions_json(spark, folder).orderBy("impid").collect()
+    assert (a.city, a.City_2, a.Foo, a.foo_2, a.bidFloor, a.bidfloor_2, a.Corrupt_2, a['q"]'], a["_2"]) == (
+        "x", "X", "1", "2", 1.0, "2", "c", "odd", "none")
+    assert (b.bidFloor, b.bidfloor_2, b.City_2) == (3.0, None, None)
+
+
+def test_conforming_wrong_types(spark):
+    # Made-up rows with every field as text, as a careless export gives them.
+    rows = [("a", "2.5", "TRUE ", "1772445600", "x"), ("b", "cheap", "0.0", "12.5 s", None), (None, None, "maybe", "", "y")]
+    got = conform_impressions(spark.createDataFrame(rows, "impid string, bidFloor string, label string, timestamp string, own string"))
+    assert [f.dataType.simpleString() for f in got.schema] == ["string", "double", "boolean", "bigint", "string"]
+    assert [tuple(r) for r in got.collect()] == [("a", 2.5, True, 1772445600, "x"), ("b", None, False, None, None), (None, None, None, None, "y")]
+    sizes = spark.createDataFrame([(["320", "x"],), (None,)], "size array<string>")
+    assert [r.size for r in conform_impressions(sizes).collect()] == [[320, None], None]
+
+
 def test_csv_keeps_line_breaks(spark):
     from clickcast.sources.csv import read_csv_strings, write_csv
 
