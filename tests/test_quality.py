@@ -1,5 +1,6 @@
 """Upsert laws of the keyed table and the tolerances of the approximate summaries."""
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from clickcast.operators.quality import (
     approx_quantiles,
     conflicting_ids,
 )
+from clickcast.plans.ingest import load_feed
 from clickcast.sources.tables import read_table
 
 SCHEMA = "impid string, label boolean, publisher string, timestamp bigint, os string"
@@ -28,6 +30,37 @@ def table_rows(spark, table):
     return sorted(table.current(spark).collect(), key=repr)
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark):
+    table = KeyedImpressionTable(tempfile.mkdtemp(prefix="clickcast-test-") + "/t", buckets=8)
+    table.merge(spark, spark.createDataFrame([(str(i), False, "p", i, "ios") for i in range(100)], SCHEMA))
+    before = table.current(spark)
+    again = KeyedImpressionTable(table.root, buckets=3)  # the table keeps its own number
+    assert again.merge(spark, spark.createDataFrame([("7", True, "p", 7, "ios")], SCHEMA)) == 2
+    assert len(glob.glob(f"{table.root}/v=1/bucket=*")) == 8 and len(glob.glob(f"{table.root}/v=2/bucket=*")) == 1
+    assert {r.impid for r in table.current(spark).where("label").collect()} == {"7"} and table.current(spark).count() == 100
+    assert before.where("label").count() == 0
+    table.merge(spark, spark.createDataFrame([], SCHEMA))
+    assert table.current(spark).count() == 100
+
+
+def test_every_feed_line_is_counted_once(spark):
+    # Made-up feed lines and impressions.
+    lines = [("f1", '{"impid":"a","label":1}'), ("f1", '{"impid":"n"}'), ("f1", "{broken"), ("f2", '{"impid":"n","label":true}'),
+             ("f2", '{"impid":null}'), ("f2", '{"impid":5}'), ("f2", ""), ("f3", '{"impid":"N"}'), ("f2", '{"impid":"m","timestamp":9}')]
+    feed = spark.createDataFrame([(i, f, x) for i, (f, x) in enumerate(lines)], "line_no bigint, file string, line string").repartition(3)
+    base = tempfile.mkdtemp(prefix="clickcast-test-")
+    table = KeyedImpressionTable(f"{base}/t", buckets=4)
+    table.merge(spark, spark.createDataFrame(ROWS, SCHEMA))
+    got = {r.file: tuple(r)[1:] for r in load_feed(feed, table, f"{base}/first").collect()}
+    assert got == {"f1": (3, 1, 0, 1, 1), "f2": (5, 1, 2, 1, 1), "f3": (1, 0, 0, 1, 0)}
+    loaded = table_rows(spark, table)
+    assert {r.impid: r.label for r in loaded} == {"a": True, "b": False, "c": None, "n": True, "N": None, "m": None}
+    again = {r.file: tuple(r)[1:] for r in load_feed(feed, table, f"{base}/second").collect()}
+    assert again == {"f1": (3, 1, 0, 0, 2), "f2": (5, 1, 2, 0, 2), "f3": (1, 0, 0, 0, 1)} and table_rows(spark, table) == loaded
+    aside = spark.read.parquet(f"{base}/first")
+    assert {r.corrupt for r in aside.where("kind = 'corrupt'").collect()} == {"{broken", ""}
+
+
 def test_merge_is_idempotent_and_order_free(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     once = KeyedImpressionTable(tempfile.mkdtemp(prefix="clickcast-test-") + "/t")

@@ -63,6 +63,7 @@ CASES = {
     "export_unlabelled": (scores.export_unlabelled, scores.EXPORT_UNLABELLED_SQL),
     "dedupe_impressions": (quality.dedupe_impressions, quality.DEDUPE_IMPRESSIONS_SQL),
     "ingest_impression_lines": (ingest.ingest_impression_lines, ingest.INGEST_IMPRESSION_LINES_SQL),
+    "load_landing_feed": (ingest.load_landing_feed, ingest.LOAD_LANDING_FEED_SQL),
     "conflicting_impressions": (quality.conflicting_impressions, quality.CONFLICTING_IMPRESSIONS_SQL),
     "stream_model_monitor": (streams.stream_model_monitor, streams.STREAM_MODEL_MONITOR_SQL),
     "validate_impressions": (quality.validate_impressions, quality.VALIDATE_IMPRESSIONS_SQL),
