@@ -4,8 +4,9 @@
    sixteen. Whether a run is a seed hardly depends on the words around it, so edits nearby don't matter.
    The forty words from such a run on are a seed as well: earlier texts that hold only fragments of a
    passage have all its short runs, but not these.
-2. A seed that several documents hold is matched with the first of them, so a passage held by
-   thousands of documents costs one match per document and seed, not one per pair.
+2. A seed that several documents hold is matched with the first of them, or the first of those that one
+   task reads together, so a passage held by thousands of documents costs one match per document and
+   seed, not one per pair.
 3. The matches of two documents are joined into chains: in order in both texts, less a cost for the
    words skipped. A Fenwick tree finds each match's best predecessor.
 4. Chains are aligned word by word, which extends them to the passage's true ends. Only then are
@@ -74,10 +75,19 @@ def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         count = np.arange(len(order))
         time = np.empty(len(order), np.uint64)
         time[order] = count - np.maximum.accumulate(np.where(same, 0, count))
-        yield pa.record_batch({
-            "seed": pa.array(mix(seed + time * np.uint64(2**63 + 29)).view(np.int64)), "id": batch.column("id").take(pa.array(doc)),
-            "pos": pa.array((where - at[doc]).astype(np.int32)),
-        })
+        seed = mix(seed + time * np.uint64(2**63 + 29))
+        ids, where = batch.column("id").to_numpy()[doc], where - at[doc]
+        # Of the documents at hand that hold a seed, only the first goes on to look for an earlier one, so
+        # a seed that very many documents hold does not fill a task.
+        order = np.lexsort((ids, seed))
+        seed, ids, where = seed[order], ids[order], where[order]
+        first = np.maximum.accumulate(np.where(np.concatenate([[True], seed[1:] != seed[:-1]]), np.arange(len(seed)), 0)) \
+            if len(seed) else order
+        met = ids != ids[first]
+        lead_id, lead_pos = pa.array(ids[first], mask=~met), pa.array(where[first].astype(np.int32), mask=~met)
+        seed = np.where(met, mix(seed + ids.astype(np.uint64)), seed)  # these are done; spread them
+        yield pa.record_batch({"seed": pa.array(seed.view(np.int64)), "id": pa.array(ids), "pos": pa.array(where.astype(np.int32)),
+                               "lead_id": lead_id, "lead_pos": lead_pos})
 
 
 def chain(p: np.ndarray, q: np.ndarray, n: np.ndarray) -> list[list[int]]:
@@ -265,15 +275,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     work = Workspace(docs.sparkSession, "repeated-passages")
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     docs = docs.where("id is not null and text is not null")
-    seeds = work.save(docs.mapInArrow(_seed_batches, "seed bigint, id bigint, pos int"), "seeds")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("id", "pos")).alias("lead"), F.max("id").alias("other"))
-    first = first.where("other != lead.id").select("seed", "lead")
-    matches = seeds.join(first, "seed").where("id != lead.id").select(
-        "id", F.col("lead.id").alias("lead_id"), "pos", F.col("lead.pos").alias("lead_pos"))
+    seeds = docs.mapInArrow(_seed_batches, "seed bigint, id bigint, pos int, lead_id bigint, lead_pos int")
+    # One shuffle brings the holders of a seed together, the first one in front.
+    first = F.first(F.struct("id", "pos")).over(Window.partitionBy("seed").orderBy("id", "pos"))
+    matches = seeds.withColumn("first", first).select(
+        "id", F.coalesce("lead_id", "first.id").alias("lead_id"), "pos", F.coalesce("lead_pos", "first.pos").alias("lead_pos")).where("id != lead_id")
     chains = matches.repartition("id").sortWithinPartitions("id", "lead_id", "pos", "lead_pos").mapInArrow(
         _chain_batches, "id bigint, lead_id bigint, p array<int>, q array<int>, n array<int>")
     chains = work.save(chains, "chains")
-    work.drop(seeds)
 
     named = chains.select("id").union(chains.select("lead_id")).distinct()
     wanted = work.spark.sparkContext.broadcast(id_filter(named, "id"))
