@@ -102,7 +102,9 @@ CUES = ["licen[sc]e", "permi", "redistribut", "copyright", "public domain"]
 def _sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of ``text``, in order. Other words may stand before and after
     a sentence, as headings, addresses and remarks often run into it."""
-    flat = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![\p{L}\p{N}]))+", " ")
+    # Two steps, as a repeated choice of patterns overflows the stack on long runs of punctuation.
+    flat = F.regexp_replace(F.lower(text), r"\.(?![\p{L}\p{N}])", " ")
+    flat = F.regexp_replace(flat, r"[^\p{L}\p{N}.]+", " ")
     known = {t: i for i, ts in SENTENCES.items() for t in ts}
     any_of = "|".join(t.replace(".", r"\.") for t in sorted(known, key=len, reverse=True))
     found = F.regexp_extract_all(flat, F.lit(rf"(?<![\p{{L}}\p{{N}}.])(?:{any_of})(?!\.?[\p{{L}}\p{{N}}])"), F.lit(0))
