@@ -1,19 +1,21 @@
 """Grammar compression of token ids: frequent pairs become new symbols, again and again.
 
-Each round counts the neighbouring pairs of a shard and gives the most frequent ones a new symbol.
-A rule's expansion is as long as those of its two symbols together. Pairs never cross the end of a
-document, so each document is a run of symbols that can be decoded on its own.
+The first round counts all neighbouring pairs of a shard and gives the most frequent ones a new symbol.
+Later rounds look around the symbols of the one before, as only there new pairs arise, until no pair is
+frequent or no symbol is left. A rule's expansion is as long as those of its two symbols together. Pairs
+never cross the end of a document, so each document is a run of symbols that can be decoded on its own.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from dataclasses import dataclass
 
 import numpy as np
 
 MAGIC = b"TOKGRAM1"
-ROUNDS = 5
+SPENT = 0.6  # of the symbols left, at most so many go to one round
 SYMBOLS = 1 << 16  # terminals and rules together, so that a symbol takes two bytes
 FEWEST = 24  # places that a pair needs to be worth a rule
 _SLOTS = 1 << 20
@@ -50,42 +52,49 @@ class Shard:
         return self._tokens[np.arange(sizes.sum()) + np.repeat(self._ends[s] - before, sizes)]
 
 
-def _frequent_pairs(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
-    """The pairs with the most places, as ``left << 16 | right``, commonest first."""
-    pair = left.astype(np.uint32) << np.uint32(16) | right
-    slot = (pair * np.uint32(2654435761)) >> np.uint32(12)
-    busy = np.bincount(slot, minlength=_SLOTS) >= FEWEST
-    found, count = np.unique(pair[busy[slot]], return_counts=True)
-    order = np.lexsort((found, -count))
-    return found[order][: min(most, int((count >= FEWEST).sum()))]
+def _slot(pair: np.ndarray) -> np.ndarray:
+    return (pair * np.uint32(2654435761)) >> np.uint32(12)
+
+
+def _frequent_pairs(pair: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with the most places, commonest first, and the places of ``pair`` that may hold them."""
+    slot = _slot(pair)
+    maybe = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= FEWEST)[slot])
+    found = np.sort(pair[maybe])
+    start = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else maybe
+    count = np.diff(np.append(start, len(found)))
+    often = count >= FEWEST
+    found, count = found[start[often]], count[often]
+    return found[np.argsort(-count, kind="stable")][:most], maybe
 
 
 def compress(doc_ids: np.ndarray, tokens: np.ndarray, starts: np.ndarray, terminals: int) -> Shard:
     """Compress documents whose ids lie end to end in ``tokens``, document ``i`` from ``starts[i]`` on."""
+    if terminals > SYMBOLS:
+        raise ValueError(f"token ids must be below {SYMBOLS}; there are {terminals}")
     symbols = tokens.astype(np.uint16)
     last = np.zeros(len(symbols), bool)  # the symbol ends its document
     last[starts[1:][np.diff(starts) > 0] - 1] = True
     rules, lengths = np.zeros((0, 2), np.int64), np.ones(terminals, np.int64)
-    for turn in range(ROUNDS):
-        free = SYMBOLS - terminals - len(rules)
-        inside = np.flatnonzero(~last[:-1])
-        pairs = _frequent_pairs(symbols[inside], symbols[inside + 1], free // (ROUNDS - turn))
+    places = np.flatnonzero(~last[:-1])  # where a pair that may be frequent begins
+    while SYMBOLS > len(lengths):
+        pair = symbols[places].astype(np.uint32) << np.uint32(16) | symbols[places + 1]
+        pairs, maybe = _frequent_pairs(pair, math.ceil((SYMBOLS - len(lengths)) * SPENT))
         if not len(pairs):
             break
         order = np.argsort(pairs)
-        pair = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
         busy = np.zeros(_SLOTS, bool)
-        busy[(pairs * np.uint32(2654435761)) >> np.uint32(12)] = True
-        at = np.flatnonzero(busy[(pair * np.uint32(2654435761)) >> np.uint32(12)] & ~last[:-1])
-        where = np.searchsorted(pairs[order], pair[at]).clip(max=len(pairs) - 1)
-        hit = pairs[order][where] == pair[at]
-        at, rule = at[hit], order[where[hit]]
+        busy[_slot(pairs)] = True
+        maybe = maybe[busy[_slot(pair[maybe])]]
+        where = np.searchsorted(pairs[order], pair[maybe]).clip(max=len(pairs) - 1)
+        hit = pairs[order][where] == pair[maybe]
+        at, rule = places[maybe[hit]], order[where[hit]]
         # Of places that overlap, every other one is replaced, from the left.
         new_run = np.concatenate([[True], np.diff(at) > 1])
         begun = np.maximum.accumulate(np.where(new_run, at, 0))
         use = (at - begun) % 2 == 0
         at, rule = at[use], rule[use]
-        symbols[at] = terminals + len(rules) + rule
+        symbols[at] = len(lengths) + rule
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -93,6 +102,10 @@ def compress(doc_ids: np.ndarray, tokens: np.ndarray, starts: np.ndarray, termin
         added = np.stack([pairs >> np.uint32(16), pairs & np.uint32(65535)], axis=1).astype(np.int64)
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added].sum(1)])
+        at -= np.arange(len(at))  # one symbol went at each place before
+        around = np.zeros(len(symbols) + 1, bool)
+        around[at] = around[at - 1] = True
+        places = np.flatnonzero(around[:-2] & ~last[:-1])
     offsets = np.zeros(len(starts), np.int64)
     ends = np.cumsum(lengths[symbols])
     offsets[:] = np.searchsorted(ends, starts, "right")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickcast.llm.grammar import compress, from_bytes, to_bytes
+from clickcast.llm.grammar import SYMBOLS, compress, from_bytes, to_bytes
 from clickcast.llm.shared_files import one_task_each, read_file, task_file_name, write_file
 from clickcast.llm.words import pieces
 from clickcast.llm.workspace import Workspace
@@ -23,6 +23,7 @@ from clickcast.sources.tables import read_table
 
 SHARD_TOKENS = 4 << 20  # a file is closed once it holds this many
 KNOWN_WORDS = 2_000_000  # words whose ids a Python worker remembers, at some 40 bytes each
+TEXT_BYTES = 12 << 20  # encoded at a time; each time known words are looked up anew
 LINE_WORDS = 1000  # words that the tokenizer gets as one text
 END_ID = 2
 
@@ -32,13 +33,13 @@ class WordEncoder:
 
     The tokenizer splits a text before every space that a visible character follows, so the stretches
     between such spaces can be encoded apart. Texts where a space is followed by more white space are
-    encoded whole. The names of special tokens are ordinary text.
+    encoded whole, and so are those that name a special token, which then gets its id.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size()
         # A byte-level token is written with one character for each of its bytes.
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.size)])
@@ -64,6 +65,8 @@ class WordEncoder:
         """The ids of all texts end to end, and the n + 1 offsets of the texts in them."""
         texts = texts.cast(pa.large_string()).fill_null("")
         whole = pc.match_substring_regex(texts, r" [\s\p{Z}\x{85}\x0B\x1C-\x1F]| $")
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
         parts = pc.split_pattern(pc.if_else(whole, pa.scalar("", pa.large_string()), texts), " ")
         at, words = parts.offsets.to_numpy(), parts.flatten()
         # No space stands before the head of a text: its first word, or all of a text encoded whole.
@@ -106,6 +109,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, held, size, done = _encoder(tokenizer), [], 0, 0
+        if max(encoder.size - 1, end_id) >= SYMBOLS:
+            raise ValueError(f"token ids must be below {SYMBOLS} to be stored; {tokenizer} has {encoder.size}")
 
         def close() -> pa.RecordBatch:
             ids, tokens, lengths = (np.concatenate(x) for x in zip(*held))
@@ -115,7 +120,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             return pa.record_batch({"name": pa.array([name]), "first_id": pa.array([int(ids[0])]),
                                     "last_id": pa.array([int(ids[-1])]), "tokens": pa.array([len(tokens)])})
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             tokens, starts = _with_ends(*encoder.encode(batch.column("text")), end_id)
             held.append((batch.column("id").to_numpy(), tokens.astype(np.uint16), np.diff(starts)))
             size += len(tokens)

@@ -61,7 +61,6 @@ def test_token_files_hold_every_id(spark, tokenizers):
     files = write_token_files(docs, folder, path).checkpoint()
     got = sorted(map(tuple, read_token_files(files, folder).collect()))
     plain, start, expected = Tokenizer.from_file(path), 0, []
-    plain.encode_special_tokens = True
     for i, text in sorted((100 - i, t) for i, t in enumerate(TEXTS)):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
@@ -69,6 +68,26 @@ def test_token_files_hold_every_id(spark, tokenizers):
     assert got == expected
 
 
+def test_special_tokens_and_too_large_ids(spark, tokenizers):
+    path, folder = f"{tokenizers}/byte_bpe_50k.json", tempfile.mkdtemp()
+    texts = ["before <|endoftext|> after", "a b<|endoftext|><|endoftext|>c  d"]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    files = write_token_files(docs, folder, path)
+    (name,) = [r.name for r in files.collect()]
+    shard = from_bytes(open(f"{folder}/{name}", "rb").read())
+    assert shard.decode(0).tolist() == [19052, 220, 50256, 706, 2] and shard.decode(1).tolist().count(50256) == 2
+    assert write_token_files(docs.limit(0), folder, path).count() == 0
+    with pytest.raises(Exception, match="below 65536"):
+        write_token_files(docs, folder, path, end_id=70_000).collect()
+
+
+def test_long_repeats_become_few_symbols():
+    passage = np.random.default_rng(3).integers(0, 900, 300)
+    shard = compress(np.arange(100), np.tile(passage, 100), np.arange(101) * 300, 1000)
+    assert shard.lengths.max() > 100 and len(shard.symbols) < 1000
+    assert all(np.array_equal(shard.decode(i), passage) for i in (0, 57, 99))
+
+
 def test_grammar_compresses_and_decodes_any_document():
     rng = np.random.default_rng(2)
     docs = [rng.integers(0, 6, n) for n in (0, 1, 4000, 3, 2500)] + [np.zeros(999, int)]
@@ -123,6 +142,12 @@ def test_licence_sequences(spark):
     assert all(re.search("|".join(CUES), s) for group in SENTENCES.values() for s in group)
 
 
+def test_a_licence_among_very_much_punctuation(spark):
+    text = "MIT License" + "! ." * 400_000 + "-" * 400_000 + " under the MPL 2.0"  # made up
+    (row,) = find_licences(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert row.licences[:1] == ["MIT"]
+
+
 def test_common_licence_notices(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License\n"
            "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
