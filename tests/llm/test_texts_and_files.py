@@ -143,7 +143,7 @@ def test_licence_sequences(spark):
 
 
 def test_a_licence_among_very_much_punctuation(spark):
-    text = "MIT License" + "! ." * 400_000 + "-" * 400_000 + " under the MPL 2.0"  # made up
+    text = "Licensed under the MIT License" + "! ." * 400_000 + "-" * 400_000 + " under the MPL 2.0"  # made up
     (row,) = find_licences(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
     assert row.licences[:1] == ["MIT"]
 
