@@ -23,7 +23,7 @@ from clickcast.sources.tables import read_table
 
 SHARD_TOKENS = 4 << 20  # a file is closed once it holds this many
 KNOWN_WORDS = 2_000_000  # words whose ids a Python worker remembers, at some 40 bytes each
-TEXT_BYTES = 12 << 20  # encoded at a time; each time known words are looked up anew
+TEXT_BYTES = 6 << 20  # encoded at a time; each time known words are looked up anew
 LINE_WORDS = 1000  # words that the tokenizer gets as one text
 END_ID = 2
 
