@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions import features as fx
 from clickcast.functions.layout import export_columns
+from clickcast.operators import bootstrap
 from clickcast.operators import evaluation as ev
 from clickcast.operators.ranking import rank_within_groups, running_sums
 from clickcast.plans import sql_fragments as sq
@@ -81,6 +82,11 @@ def roc_auc_binned(spark: SparkSession, table_dir: str, bins: int = 1000) -> Dat
     return ev.roc_auc_binned(_pairs(spark, table_dir), bins=bins)
 
 
+def roc_auc_interval(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each model's exact ROC area with its 95% confidence interval, so that chance isn't taken for progress."""
+    return bootstrap.roc_auc_interval(_pairs(spark, table_dir))
+
+
 def evaluation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """One report row per model: counts, accuracy, weighted metrics, ROC area and RMSE."""
     return ev.evaluation_report(_pairs(spark, table_dir))

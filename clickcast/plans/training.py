@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickcast.functions import features as fx
 from clickcast.functions.layout import FEATURE_COLUMNS, export_columns
 from clickcast.operators import evaluation as ev
+from clickcast.operators.calibration import calibrate, fit_calibration, load_calibration, save_calibration
 from clickcast.operators.models import (
     DECISION_TREE,
     LABEL,
@@ -215,6 +216,34 @@ def score_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.select("impid", F.col("click_probability").alias("probability"), F.col("predicted").alias("prediction"))
 
 
+def train_calibrated_model(rows: DataFrame, model_path: str, seed: int = DEFAULT_SEED) -> dict:
+    """Train on one side of the seeded split and calibrate on the other.
+
+    Balanced training makes a click look as likely as not, so plain probabilities are far too high. The
+    calibration is saved in the model's folder, beside codes and classifier.
+    """
+    train, held_out = split_sides(rows, TRAIN_SHARE, seed)
+    summary = train_click_model(train, model_path, seed=seed)
+    scored = scored_rows(load_model(model_path), held_out)
+    save_calibration(fit_calibration(scored, "probability"), model_path)
+    return summary
+
+
+def score_calibrated(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add ``raw_probability`` of the model at ``model_path`` to each row, and its calibrated ``probability``
+    with the held-out rows and clicks that it rests on."""
+    scored = score(load_model(model_path), rows).select(*rows.columns, F.col("click_probability").alias("raw_probability"))
+    return calibrate(scored, load_calibration(rows.sparkSession, model_path), "raw_probability")
+
+
+def calibrate_click_probability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Click probabilities of all bid requests that match the click rates of held-out impressions."""
+    path = scratch_path(spark, "calibrate_click_probability") + "/model"
+    train_calibrated_model(_impressions(spark, table_dir), path)
+    return score_calibrated(read_table(spark, table_dir, "bid_requests"), path).select(
+        "impid", "raw_probability", "probability", "group_rows", "group_clicks")
+
+
 def model_roundtrip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train, save, load, and score every bid request with both the in-memory and loaded model."""
     imp = _impressions(spark, table_dir)
