@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions import features as fx
+from clickcast.functions.layout import FEATURE_COLUMNS, indexed_name
 from clickcast.operators import evaluation as ev
-from clickcast.operators.models import score
-from clickcast.operators.sampling import DEFAULT_SEED, content_hash
-from clickcast.plans.training import train_click_model
+from clickcast.operators.models import FEATURES, RANDOM_FOREST, ClassifierSettings, fit_click_model, make_classifier, score, scored_rows
+from clickcast.operators.rate_encoding import out_of_fold_rates, training_rates
+from clickcast.operators.sampling import DEFAULT_SEED, balance_classes, content_hash, split_sides
+from clickcast.plans.training import TRAIN_SHARE, train_click_model
+from clickcast.sources.csv import write_csv
 from clickcast.sources.model_store import load_model
 from clickcast.sources.score_store import store_scores, stored_scores
 from clickcast.sources.tables import materialize, read_table, scratch_path
@@ -22,6 +27,37 @@ START = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
 WEEK = 7 * 24 * 3600
 
 
+RATED_COLUMNS = ("publisher", "media")
+
+
+def compare_rates_with_codes(impressions: DataFrame) -> DataFrame:
+    """``features, auc``: the held-out ROC area of a forest that gets publisher and media as click rates, and of
+    one that gets them as category codes. Both see the same rows and otherwise the same features."""
+    train, held_out = split_sides(impressions.withColumn("media", fx.fill_media("media")), TRAIN_SHARE)
+    # Rates come from all training rows, as balanced ones would make clicks look too frequent.
+    balanced = materialize(balance_classes(out_of_fold_rates(train, RATED_COLUMNS).drop("fold")))
+    tested = training_rates(held_out, train, RATED_COLUMNS)
+    with_codes = fit_click_model(balanced).pipeline
+    cleaner, codes, _, _ = with_codes.stages
+    coded = PipelineModel(stages=[cleaner, codes])
+    others = [indexed_name(c) for c in FEATURE_COLUMNS if c not in RATED_COLUMNS]
+    inputs = VectorAssembler(inputCols=others + [f"{c}_rate" for c in RATED_COLUMNS], outputCol=FEATURES)
+    forest = make_classifier(RANDOM_FOREST, max(codes.getOrDefault("known")) + 1, ClassifierSettings())
+    with_rates = PipelineModel(stages=[coded, inputs, forest.fit(inputs.transform(coded.transform(balanced)))])
+    scored = [scored_rows(model, tested).withColumn("features", F.lit(name))
+              for name, model in (("click rates", with_rates), ("category codes", with_codes))]
+    return ev.roc_auc(scored[0].unionByName(scored[1]), ["features"], score="probability")
+
+
+def click_rate_encoding(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Publisher and media of every impression as click rates that don't know the row's own label. Whether a
+    forest gains by them is written beside, as comma-separated text."""
+    impressions = read_table(spark, table_dir, "impressions")
+    write_csv(compare_rates_with_codes(impressions), scratch_path(spark, "click_rate_encoding") + "/report")
+    encoded = out_of_fold_rates(impressions.withColumn("media", fx.fill_media("media")), RATED_COLUMNS)
+    return encoded.select("impid", "publisher", "media", fx.encode_label("label").alias("label"), "fold", "publisher_rate", "media_rate")
+
+
 def candidate_scores(impressions: DataFrame, model_path: str, cutoff: datetime.datetime, name: str = CANDIDATE) -> DataFrame:
     """Train a model on the impressions before ``cutoff`` and score the impids that only occur from then on.
 

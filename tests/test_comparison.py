@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from clickcast.plans.comparison import backtest, candidate_scores, challenge
+from clickcast.operators.rate_encoding import out_of_fold_rates, training_rates
+from clickcast.plans.comparison import backtest, candidate_scores, challenge, compare_rates_with_codes
 from clickcast.sources.score_store import store_scores, stored_scores
 from clickcast.sources.tables import read_table
 
@@ -75,3 +76,36 @@ def test_backtest_weeks(spark, sf0001):
         (start.date() + datetime.timedelta(weeks=w), sum(len(weeks[k]) for k in weeks if k < w), len(weeks[w]), sum(weeks[w])) for w in later]
     assert got[0].fresh_auc == got[0].stale_auc and all(0 <= r.fresh_auc <= 1 and 0 <= r.stale_auc <= 1 for r in got)
     assert any(r.fresh_auc != r.stale_auc for r in got[1:])
+
+
+def test_rates_come_from_other_folds_only(spark):
+    # Made-up impressions: re-sends with other labels, nulls, and a publisher seen once.
+    rows = [(None if i % 9 == 0 else str(i % 40), None if i % 7 == 0 else f"p{i % 3}", i, i % 5 == 0) for i in range(200)] + [("x", "once", 1, True)]
+    frame = spark.createDataFrame(rows, "impid string, publisher string, timestamp int, label boolean")
+    got = out_of_fold_rates(frame.repartition(4), ["publisher"], folds=3, prior_rows=10).collect()
+    assert len(got) == len(rows) and {r.fold for r in got} == {0, 1, 2}
+    assert all(len({r.fold for r in got if r.impid == i}) == 1 for i in {r.impid for r in got} - {None})
+    for r in got:
+        others = [o for o in got if o.fold != r.fold]
+        same = [o.label for o in others if o.publisher == r.publisher]
+        overall = sum(o.label for o in others) / len(others)
+        assert abs(r.publisher_rate - (sum(same) + 10 * overall) / (len(same) + 10)) < 1e-12
+    flipped = out_of_fold_rates(frame.withColumn("label", F.col("label") != F.col("impid").eqNullSafe("4")), ["publisher"], folds=3, prior_rows=10)
+    fold = next(r.fold for r in got if r.impid == "4")
+    rates = lambda rs: sorted((str(r.impid), r.timestamp, r.publisher_rate) for r in rs if r.fold == fold)
+    assert rates(flipped.collect()) == rates(got)
+    alone = out_of_fold_rates(frame.where("impid = 'x'"), ["publisher"]).first()
+    assert alone.publisher_rate is None
+
+
+def test_held_out_rates_come_from_training_rows(spark):
+    schema = "impid string, publisher string, label boolean"
+    training = spark.createDataFrame([("a", "p", True), ("b", "p", False), ("c", None, False), ("d", "q", False)], schema)
+    rows = spark.createDataFrame([("e", "p", True), ("f", None, None), ("g", "new", False)], schema)
+    got = {r.impid: r.publisher_rate for r in training_rates(rows, training, ["publisher"], prior_rows=2).collect()}
+    assert got == {"e": (1 + 0.5) / 4, "f": 0.5 / 3, "g": 0.25}
+
+
+def test_both_encodings_are_reported(spark, sf001):
+    got = {r.features: r.auc for r in compare_rates_with_codes(read_table(spark, sf001, "impressions")).collect()}
+    assert set(got) == {"click rates", "category codes"} and all(0.5 < a < 1 for a in got.values())
