@@ -143,8 +143,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    chance = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 20))
-    picked = pages.select(F.substring("html", 1, 20_000).alias("html"), chance.alias("c")).orderBy("c", "html").limit(DICTIONARY_PAGES)
+    # Drawn by a hash, about four times as many pages as needed compete, however many there are.
+    chance = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 40))
+    few = pages.where(chance <= 4 * DICTIONARY_PAGES * (1 << 40) // max(1, pages.count()))
+    picked = few.select(F.substring("html", 1, 20_000).alias("html"), chance.alias("c")).orderBy("c", "html").limit(DICTIONARY_PAGES)
     dictionary = spark.sparkContext.broadcast(build_dictionary([r["html"].encode() for r in picked.collect()]))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
