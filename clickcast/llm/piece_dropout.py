@@ -8,6 +8,7 @@ machine, and another seed gives another one. All words of a batch are merged sid
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -25,10 +26,16 @@ from clickcast.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 MERGED_WORDS = 1 << 17  # merged side by side at a time; bounds the working arrays
+LONG_WORD = 256  # characters from which on a word is merged alone, with a heap
 _NONE = np.int64(2**62)
 _PLACE_BITS = 24  # of a merge's order key; the rest is the piece's rank
 
 
+def _mix(h: int) -> int:
+    """``words.mix`` of one number."""
+    return int(mix(np.array([h & (2**64 - 1)], np.uint64))[0])
+
+
 class PieceCodec:
     """Encodes and decodes with a SentencePiece model of merge type with byte fallback."""
 
@@ -61,6 +68,7 @@ class PieceCodec:
         merges = sorted((ids[t[:k]] * size + ids[t[k:]], i, order[i]) for t, i in ids.items()
                         for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids)
         self._pairs, self._merged, self._rank = (np.array(x, np.int64) for x in zip(*merges))
+        self._by_pair = {pair: (rank, i) for pair, i, rank in merges}
 
     def _candidates(self, left, right, word_key, start, stop, dropout):
         """Order key and merged piece of neighbouring symbols; the key is :data:`_NONE` for no merge."""
@@ -72,6 +80,39 @@ class PieceCodec:
             found &= (mix(mix(word_key + place) ^ pair.astype(np.uint64)) >> np.uint64(11)) >= np.uint64(dropout * 2**53)
         return np.where(found, (self._rank[at] << _PLACE_BITS) | start, _NONE), self._merged[at]
 
+    def _merge_long(self, symbol: np.ndarray, word_key: np.uint64, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Merge one long word: where its pieces start, and the pieces. Takes time in proportion to its length,
+        where a pass over the word for each merge would take it squared."""
+        size = len(symbol)
+        at = np.arange(size)
+        order, merged = self._candidates(symbol[:-1], symbol[1:], word_key, at[:-1], at[:-1] + 2, dropout)
+        found = np.flatnonzero(order < _NONE)
+        # A candidate: its order key, its two pieces' bounds and the piece that they form.
+        heap = list(zip(order[found].tolist(), found.tolist(), (found + 1).tolist(), (found + 2).tolist(), merged[found].tolist()))
+        heapq.heapify(heap)
+        piece, stop, before = symbol.tolist(), list(range(1, size + 1)), list(range(-1, size))
+        key, limit = int(word_key), int(dropout * 2**53)
+
+        def look(left: int, right: int) -> None:
+            pair = piece[left] * self._size + piece[right]
+            hit = self._by_pair.get(pair) if piece[left] >= 0 and piece[right] >= 0 else None
+            if hit is None or (dropout > 0 and _mix(_mix(key + (left << 32 | stop[right])) ^ pair) >> 11 < limit):
+                return
+            heapq.heappush(heap, (hit[0] << _PLACE_BITS | left, left, right, stop[right], hit[1]))
+
+        while heap:
+            _, left, right, end, new = heapq.heappop(heap)
+            if stop[left] != right or stop[right] != end:
+                continue  # one of the two has merged since
+            piece[left], stop[left], stop[right] = new, end, -1
+            if end < size:
+                before[end] = left
+                look(left, end)
+            if left:
+                look(before[left], left)
+        starts = np.flatnonzero(np.array(stop) > 0)
+        return starts, np.array(piece)[starts]
+
     def merge(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words end to end, and the n + 1 offsets. ``words`` have plain spaces in front."""
         length = np.array([len(w) for w in words], np.int64)
@@ -87,6 +128,13 @@ class PieceCodec:
             key, merged = self._candidates(symbol[i], symbol[j], keys[word[i]], start[i], stop[j], dropout)
             return np.where((j > i) & (word[i] == word[j]), key, _NONE), merged
 
+        for i in np.flatnonzero(length >= LONG_WORD):
+            lo = int(length[:i].sum())
+            starts, found = self._merge_long(symbol[lo: lo + length[i]], keys[i], dropout)
+            done.append((lo + starts, found))
+        short = length[word] < LONG_WORD
+        if not short.all():
+            symbol, word, start, stop, place = (x[short] for x in (symbol, word, start, stop, place))
         key, merged = look(np.arange(len(symbol))) if len(symbol) else (symbol, symbol)
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickcast.llm import warc
+from clickcast.llm import piece_dropout, warc
 from clickcast.llm.grammar import compress, from_bytes, to_bytes
 from clickcast.llm.licence_rules import CUES, SENTENCES, find_licences
 from clickcast.llm.mixing import mixing_rates
@@ -100,6 +100,18 @@ def test_grammar_compresses_and_decodes_any_document():
         from_bytes(to_bytes(shard)[:-1])
 
 
+def test_long_words_merge_like_short_ones(tokenizers, monkeypatch):
+    codec, rng = PieceCodec(f"{tokenizers}/piece_bpe_32k.model"), np.random.default_rng(6)
+    texts = pa.array(["".join(rng.choice(list(letters), n)) for letters in ("thesandionr", "日本語の文章", "aé\U0001F600b") for n in (255, 256, 700)]
+                     + ["a b " + "x" * 400 + " cc" + " " * 300 + "d"])  # made up
+    keys = np.arange(len(texts), dtype=np.uint64) * np.uint64(7919)
+    for dropout in (0.0, 0.3):
+        monkeypatch.setattr(piece_dropout, "LONG_WORD", 256)
+        alone = codec.encode(texts, keys, dropout)
+        monkeypatch.setattr(piece_dropout, "LONG_WORD", 10**9)
+        assert all(map(np.array_equal, alone, codec.encode(texts, keys, dropout)))
+
+
 def test_pieces_match_the_library_and_always_decode(spark, tokenizers):
     path = f"{tokenizers}/piece_bpe_32k.model"
     codec, library = PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
