@@ -111,6 +111,8 @@ def hour_of_day(epoch_seconds: Column | str) -> Column:
 # Epoch values at or above this are taken as milliseconds by ``epoch_seconds_lenient``: as seconds
 # they would fall after the year 5000, as milliseconds they are after 1973.
 MILLISECOND_EPOCH_FLOOR = 100_000_000_000
+FIRST_SECOND = -62_135_596_800  # start of the year 1
+LAST_MILLISECOND = 253_402_300_799_999  # end of the year 9999
 
 
 def epoch_seconds_lenient(epoch: Column | str) -> Column:
@@ -119,6 +121,16 @@ def epoch_seconds_lenient(epoch: Column | str) -> Column:
     return F.when(ts >= F.lit(MILLISECOND_EPOCH_FLOOR), F.floor(ts / F.lit(1000))).otherwise(ts)
 
 
+def epoch_milliseconds(epoch: Column | str) -> Column:
+    """Epoch milliseconds of a value in either unit, told apart as in :func:`epoch_seconds_lenient`.
+
+    Null for times outside the years 1 to 9999, which timestamps can't hold.
+    """
+    ts = _col(epoch).cast("bigint")
+    ms = F.when(ts >= F.lit(MILLISECOND_EPOCH_FLOOR), ts).when(ts >= F.lit(FIRST_SECOND), ts * F.lit(1000))
+    return F.when(ms <= F.lit(LAST_MILLISECOND), ms)
+
+
 def hour_start(epoch_seconds: Column | str) -> Column:
     """Start of the UTC hour holding an epoch-seconds value, as a timestamp."""
     ts = _col(epoch_seconds).cast("bigint")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions import features as fx
 from clickcast.operators.quality import KeyedImpressionTable
+from clickcast.plans import sql_fragments as sq
 from clickcast.sources.csv import read_csv_strings, write_csv
 from clickcast.sources.json_lines import CORRUPT, infer_json_schema, parse_impression_lines
 from clickcast.sources.tables import read_table, scratch_path
@@ -80,6 +82,29 @@ def load_landing_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     return load_feed(read_table(spark, table_dir, "impression_lines"), table, f"{base}/feed")
 
 
+def landing_delays(lines: DataFrame) -> DataFrame:
+    """``event_day, days_late, impressions, share_landed``: how late each day's impressions land.
+
+    An impression counts once, on the UTC day of its earliest time, and has landed with the earliest file that
+    holds it; files are named by their date, as in ``dt=2026-03-02``. ``share_landed`` is the part of the day's
+    impressions that has landed ``days_late`` days after it. Corrupt lines and those without an impid, a time
+    or a file date are left out.
+    """
+    landed = F.regexp_extract("file", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    parsed = parse_impression_lines(lines).where(F.col(CORRUPT).isNull()).select(
+        "impid", fx.epoch_milliseconds("timestamp").alias("ms"), landed.alias("landed")).dropna()
+    # Per impression first: repeated lines are combined before the shuffle.
+    first = parsed.groupBy("impid").agg(fx.utc_date(F.floor(F.min("ms") / 1000)).alias("event_day"), F.min("landed").alias("landed"))
+    late = first.groupBy("event_day", F.date_diff("landed", "event_day").alias("days_late")).agg(F.count("*").alias("impressions"))
+    day = Window.partitionBy("event_day")  # holds one row per delay
+    return late.withColumn("share_landed", F.sum("impressions").over(day.orderBy("days_late")) / F.sum("impressions").over(day))
+
+
+def landing_completeness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many days after an event day its impressions have landed, to start daily training neither early nor late."""
+    return landing_delays(read_table(spark, table_dir, "impression_lines"))
+
+
 def infer_json_schema_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every top-level key of the landing feed with the narrowest type holding all its values."""
     lines = read_table(spark, table_dir, "impression_lines")
@@ -147,3 +172,14 @@ LOAD_LANDING_FEED_SQL = (
     "count_if(corrupt IS NULL AND impid IS NULL) AS no_impid, count_if(impid IS NOT NULL AND new) AS inserted, "
     "count_if(impid IS NOT NULL AND NOT new) AS updated FROM k GROUP BY file"
 )
+
+# Each event day's impressions by the days that they took to land.
+LANDING_COMPLETENESS_SQL = (
+    f"WITH p AS ({INGEST_IMPRESSION_LINES_SQL}), l AS (SELECT impid, {sq.milliseconds_sql()} AS ms, "
+    "TRY_CAST(regexp_extract(file, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS landed FROM p WHERE corrupt IS NULL), "
+    "i AS (SELECT impid, CAST(make_timestamp(min(ms) * 1000) AS DATE) AS event_day, min(landed) AS landed FROM l "
+    "WHERE impid IS NOT NULL AND ms IS NOT NULL AND landed IS NOT NULL GROUP BY impid) "
+    "SELECT a.event_day, CAST(a.landed - a.event_day AS INTEGER) AS days_late, count(DISTINCT a.impid) AS impressions, "
+    "count(DISTINCT b.impid) / (SELECT count(*) FROM i c WHERE c.event_day = a.event_day) AS share_landed "
+    "FROM i a JOIN i b ON a.event_day = b.event_day AND b.landed <= a.landed GROUP BY a.event_day, a.landed"
+)

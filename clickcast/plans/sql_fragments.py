@@ -27,6 +27,10 @@ def hour_sql(c: str = "timestamp") -> str:
     return f"CAST(((({c} % 86400) + 86400) % 86400) // 3600 AS INTEGER)"
 
 
+def milliseconds_sql(c: str = "timestamp") -> str:
+    return f"CASE WHEN {c} >= 100000000000 THEN {c} ELSE {c} * 1000 END"
+
+
 def size_sql(c: str = "size") -> str:
     w, h = f"{c}[1]", f"{c}[2]"
     parts = []

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from clickcast.plans import features, ingest, quality, reports, scores, streams
+from clickcast.plans import features, ingest, quality, reports, scores, streams, traffic
 
 TABLES = ("impressions", "bid_requests", "model_scores", "interest_categories", "impression_lines")
 
@@ -64,6 +64,9 @@ CASES = {
     "dedupe_impressions": (quality.dedupe_impressions, quality.DEDUPE_IMPRESSIONS_SQL),
     "ingest_impression_lines": (ingest.ingest_impression_lines, ingest.INGEST_IMPRESSION_LINES_SQL),
     "load_landing_feed": (ingest.load_landing_feed, ingest.LOAD_LANDING_FEED_SQL),
+    "landing_completeness": (ingest.landing_completeness, ingest.LANDING_COMPLETENESS_SQL),
+    "history_features": (traffic.history_features, traffic.HISTORY_FEATURES_SQL),
+    "screen_robot_users": (traffic.screen_robot_users, traffic.SCREEN_ROBOT_USERS_SQL),
     "conflicting_impressions": (quality.conflicting_impressions, quality.CONFLICTING_IMPRESSIONS_SQL),
     "stream_model_monitor": (streams.stream_model_monitor, streams.STREAM_MODEL_MONITOR_SQL),
     "validate_impressions": (quality.validate_impressions, quality.VALIDATE_IMPRESSIONS_SQL),
