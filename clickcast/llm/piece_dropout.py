@@ -29,6 +29,7 @@ MERGED_WORDS = 1 << 17  # merged side by side at a time; bounds the working arra
 LONG_WORD = 256  # characters from which on a word is merged alone, with a heap
 _NONE = np.int64(2**62)
 _PLACE_BITS = 24  # of a merge's order key; the rest is the piece's rank
+_SLOTS_A_PAIR = 16  # of the table that finds pairs; few of its slots are then wanted twice
 
 
 def _mix(h: int) -> int:
@@ -36,6 +37,37 @@ def _mix(h: int) -> int:
     return int(mix(np.array([h & (2**64 - 1)], np.uint64))[0])
 
 
+class _PairTable:
+    """Finds whole numbers among ``keys`` by a hash table, several times faster than by a binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(4, int(len(keys) * _SLOTS_A_PAIR).bit_length())
+        self._keys, self._shift = keys, np.uint64(64 - bits)
+        self._slots = np.full((1 << bits) + len(keys), -1, np.int32)  # a full slot's key goes to the next one
+        left, slot = np.arange(len(keys)), self._slot(keys)
+        while len(left):
+            free = self._slots[slot] < 0
+            self._slots[slot[free]] = left[free]
+            waits = self._slots[slot] != left
+            left, slot = left[waits], slot[waits] + 1
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each number's place in ``keys`` and whether it is there; the place means nothing if not."""
+        slot = self._slot(wanted)
+        at = self._slots[slot]
+        found = (self._keys[at] == wanted) & (at >= 0)
+        again = np.flatnonzero(~found & (at >= 0))
+        while len(again):
+            slot[again] += 1
+            at[again] = self._slots[slot[again]]
+            found[again] = (self._keys[at[again]] == wanted[again]) & (at[again] >= 0)
+            again = again[~found[again] & (at[again] >= 0)]
+        return at, found
+
+
 class PieceCodec:
     """Encodes and decodes with a SentencePiece model of merge type with byte fallback."""
 
@@ -58,7 +90,7 @@ class PieceCodec:
         self._raw_ends = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
         self._raw = np.frombuffer(b"".join(raw), np.uint8)
         # A character without a piece is held as a negative number until it becomes bytes.
-        self._first = -np.arange(1, 0x110001, dtype=np.int64)
+        self._first = -np.arange(1, 0x110001, dtype=np.int32)
         for t, i in ids.items():
             if len(t) == 1:
                 self._first[ord(t)] = i
@@ -67,14 +99,15 @@ class PieceCodec:
         order = {i: r for r, i in enumerate(sorted(ids.values(), key=lambda i: (-model.get_score(i), i)))}
         merges = sorted((ids[t[:k]] * size + ids[t[k:]], i, order[i]) for t, i in ids.items()
                         for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids)
-        self._pairs, self._merged, self._rank = (np.array(x, np.int64) for x in zip(*merges))
+        pairs, merged, rank = zip(*merges)
+        self._pairs, self._merged, self._rank = _PairTable(np.array(pairs)), np.array(merged, np.int32), np.array(rank)
         self._by_pair = {pair: (rank, i) for pair, i, rank in merges}
 
     def _candidates(self, left, right, word_key, start, stop, dropout):
         """Order key and merged piece of neighbouring symbols; the key is :data:`_NONE` for no merge."""
-        pair = left * self._size + right
-        at = np.searchsorted(self._pairs, pair).clip(max=len(self._pairs) - 1)
-        found = (self._pairs[at] == pair) & (left >= 0) & (right >= 0)
+        pair = left.astype(np.int64) * self._size + right
+        at, found = self._pairs.find(pair)
+        found &= (left >= 0) & (right >= 0)
         if dropout > 0:
             place = (start.astype(np.uint64) << np.uint64(32)) | stop.astype(np.uint64)
             found &= (mix(mix(word_key + place) ^ pair.astype(np.uint64)) >> np.uint64(11)) >= np.uint64(dropout * 2**53)
@@ -113,14 +146,15 @@ class PieceCodec:
         starts = np.flatnonzero(np.array(stop) > 0)
         return starts, np.array(piece)[starts]
 
-    def merge(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, words: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words end to end, and the n + 1 offsets. ``words`` have plain spaces in front."""
-        length = np.array([len(w) for w in words], np.int64)
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-        symbol = np.where(points == 32, self._space, self._first[points])
-        word = np.repeat(np.arange(len(words)), length)
-        start = np.arange(len(points)) - np.repeat(np.cumsum(length) - length, length)
-        stop, place = start + 1, np.arange(len(points))
+        length = pc.utf8_length(words).to_numpy().astype(np.int64)
+        points = np.frombuffer(text_buffer(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        symbol = np.where(points == 32, np.int32(self._space), self._first[points])
+        word = np.repeat(np.arange(len(words), dtype=np.int32), length)
+        place = np.arange(len(points), dtype=np.int32)
+        start = place - np.repeat((np.cumsum(length) - length).astype(np.int32), length)
+        stop = start + 1
         done: list[tuple[np.ndarray, np.ndarray]] = []
 
         def look(i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +181,9 @@ class PieceCodec:
             symbol[i], stop[i] = merged[i], stop[i + 1]
             keep = busy.copy()
             keep[i + 1] = False
-            symbol, word, start, stop, place, key, merged = (x[keep] for x in (symbol, word, start, stop, place, key, merged))
-            now = np.flatnonzero(hit[keep])
+            kept = np.flatnonzero(keep)
+            symbol, word, start, stop, place, key, merged = (x.take(kept) for x in (symbol, word, start, stop, place, key, merged))
+            now = np.flatnonzero(hit.take(kept))
             for around in (now, now[now > 0] - 1):
                 key[around], merged[around] = look(around)
         if not done:
@@ -193,13 +228,13 @@ class PieceCodec:
         if dropout > 0:  # each occurrence of a word is split in its own way
             count = np.arange(len(units), dtype=np.uint64) - np.repeat(at[:-1], np.diff(at)).astype(np.uint64)
             own = mix(np.repeat(keys, np.diff(at)) + count)
-            parts = [self.merge(units.slice(i, MERGED_WORDS).to_pylist(), own[i: i + MERGED_WORDS], dropout)
+            parts = [self.merge(units.slice(i, MERGED_WORDS), own[i: i + MERGED_WORDS], dropout)
                      for i in range(0, max(1, len(units)), MERGED_WORDS)]
             total = np.concatenate([[0], *(np.diff(ends) for _, ends in parts)]).cumsum()
             return np.concatenate([found for found, _ in parts]), total[at]
         coded = units.dictionary_encode()
         which = coded.indices.to_numpy()
-        found, ends = self.merge(coded.dictionary.to_pylist(), np.zeros(len(coded.dictionary), np.uint64), 0.0)
+        found, ends = self.merge(coded.dictionary, np.zeros(len(coded.dictionary), np.uint64), 0.0)
         size = np.diff(ends)[which]
         total = np.concatenate([[0], np.cumsum(size)])
         return found[np.arange(total[-1]) + np.repeat(ends[which] - total[:-1], size)], total[at]
