@@ -24,7 +24,8 @@ SAMPLE = 16_384  # most vectors that the centroids are fitted on, drawn by a has
 CELL_ROWS = 50  # vectors a cell should hold on average; sets the number of centroids
 MOST_CENTROIDS = 128  # in each half
 QUERY_BLOCK = 2_048  # queries that share one pass over the vectors they visit
-LANES = 4  # tasks that one block's vectors are spread over
+LANES = 4  # least number of tasks that one block's vectors are spread over
+LANE_ROWS = 250_000  # vectors that one of these tasks should meet at most
 ROUNDING = 1e-9  # wider than any rounding difference between two ways of summing a product
 
 
@@ -128,8 +129,8 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 20, share: float
     """``query_id, rank, vec_id, score``: the ``k`` vectors found with the largest inner product.
 
     ``queries`` is a condition on ``df`` that picks the queries; every other row is a candidate. Each
-    query visits cells until they hold ``share`` of all vectors. Vectors without structure need a
-    large share for a high recall, clustered ones a small one. Ties go to the smaller id. Vectors
+    query visits cells until they hold ``share`` of all vectors. Vectors without structure, or of very
+    different lengths, need a large share for a high recall, clustered ones a small one. Ties go to the smaller id. Vectors
     without a direction (see ``comparable_vectors``) take no part; no usable vector gives no rows.
     Ids are expected to be unique; other columns are ignored.
     """
@@ -163,6 +164,13 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 20, share: float
     counts[per_cell["cell"]] = per_cell["n"]
     blocks = max(1, -(-int(per_cell["asks"].sum()) // QUERY_BLOCK))
     wanted = int(np.ceil(share * rows))
+    lanes = max(LANES, -(-rows // LANE_ROWS))
+    # Queries of one cell and its neighbours share a block, as they visit much the same cells. There are at
+    # most MOST_CENTROIDS squared cells.
+    per_cell = per_cell.sort_values("cell")
+    before = per_cell["asks"].cumsum() - per_cell["asks"]
+    runs = F.broadcast(spark.createDataFrame(list(zip(per_cell["cell"].tolist(), before.tolist(), per_cell["asks"].tolist())),
+                                             "cell int, before bigint, together bigint"))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = books.value
@@ -179,17 +187,19 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int = 20, share: float
                     "v": pa.array([v.ravel()], pa.list_(pa.float64())), "seen": pa.array([np.packbits(seen, axis=1).tobytes()], pa.binary()),
                     "cells": pa.array([np.flatnonzero(seen.any(0))], pa.list_(pa.int32()))})
 
-    asked = placed.where("asks").groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
+    own = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)  # the query's place among those of its cell
+    block = F.floor((F.col("before") + own * F.col("together")) / QUERY_BLOCK)
+    asked = placed.where("asks").join(runs, "cell").groupBy(block.alias("block")).agg(
         F.collect_list(F.struct("id", "v")).alias("asks"))
     plans = work.save(asked.repartition(blocks, "block").mapInArrow(
         plan, "block bigint, queries array<bigint>, v array<double>, seen binary, cells array<int>"), "plans")
-    lane = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(LANES))
+    lane = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(lanes))
     met = plans.select("block", F.explode("cells").alias("cell")).join(placed, "cell").select(
         "block", lane.alias("lane"), "id", "v", "cell", F.lit(None).cast("array<bigint>").alias("queries"),
         F.lit(None).cast("binary").alias("seen"))
-    heads = plans.select("block", F.explode(F.expr(f"sequence(0L, {LANES - 1}L)")).alias("lane"),
+    heads = plans.select("block", F.explode(F.expr(f"sequence(0L, {lanes - 1}L)")).alias("lane"),
                          F.lit(None).cast("bigint").alias("id"), "v", F.lit(None).cast("int").alias("cell"), "queries", "seen")
-    found = met.union(heads).repartition(blocks * LANES, "block", "lane").sortWithinPartitions(
+    found = met.union(heads).repartition(blocks * lanes, "block", "lane").sortWithinPartitions(
         "block", "lane", F.col("queries").isNull()).mapInArrow(_search_batches(k), "query_id bigint, vec_id bigint, score double")
     best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id", "score"))), 1, k)
     return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "hit")).select(

@@ -25,6 +25,7 @@ PASSES = 12
 WINDOW = 64  # neighbours that each vector is compared with, on either side
 KEY_BITS = 48
 BLOCK = 512  # vectors compared at a time
+STRIPE = 16  # blocks that meet as many others in one task
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
@@ -129,11 +130,16 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector_colu
 
     sizes = component.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = vectors.join(component.join(sizes, "component_id"), "id")
-    blocks = members.groupBy("component_id", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+    blocks = members.groupBy("component_id", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("id", "v")).alias("rows"))
     blocks = work.save(blocks, "blocks")
-    other = blocks.select("component_id", F.col("block").alias("next"), F.col("rows").alias("two"))
-    met = blocks.withColumnRenamed("rows", "one").join(other, "component_id").where("block <= next")
+    # Stripes of blocks meet pair by pair, so the pairs of a large component are spread over many tasks.
+    stripe = F.floor(F.col("block") / STRIPE)
+    last = F.floor((F.col("blocks") - 1) / STRIPE)
+    ones = blocks.select("component_id", "block", F.col("rows").alias("one"), stripe.alias("row"), F.explode(F.sequence(stripe, last)).alias("column"))
+    twos = blocks.select("component_id", F.col("block").alias("next"), F.col("rows").alias("two"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), stripe)).alias("row"), stripe.alias("column"))
+    met = ones.join(twos, ["component_id", "row", "column"]).where("block <= next")
     counted = met.select("one", "two", (F.col("block") == F.col("next")).alias("same")).mapInArrow(
         _block_links(cosine), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = component.join(counted, "id").select(F.col("id").alias("__id"), "component_id", "n")

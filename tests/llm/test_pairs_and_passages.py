@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.llm import multi_index, projection_dedup
 from clickcast.llm.jaccard_join import near_duplicates
 from clickcast.llm.multi_index import nearest_neighbours
 from clickcast.llm.projection_dedup import near_duplicate_vectors
@@ -156,3 +157,34 @@ def test_neighbours_recall_and_order(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
     few = nearest_neighbours(df.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert len(few) == 2
+
+
+def test_links_of_a_component_are_counted_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(projection_dedup, "BLOCK", 8)
+    monkeypatch.setattr(projection_dedup, "STRIPE", 2)
+    rng = np.random.default_rng(6)
+    v = np.array([1.0, 0, 0, 0]) + rng.normal(0, 0.07, (150, 4))
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(v)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(150, dtype=bool)
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(near.sum(1).tolist()))
+
+
+def test_clustered_queries_need_few_vectors(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "QUERY_BLOCK", 32)
+    monkeypatch.setattr(multi_index, "LANE_ROWS", 300)
+    rng = np.random.default_rng(7)
+    centres = rng.normal(0, 1, (20, 8))
+    centres *= 10 / np.linalg.norm(centres, axis=1, keepdims=True)  # of one length, so the nearest have the largest product
+    v = centres[np.arange(2000) % 20] + rng.normal(0, 0.1, (2000, 8))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    asked = [i for i in range(2000) if i % 7 == 0]
+    found = {}
+    for r in nearest_neighbours(df, F.col("vec_id") % 7 == 0, k=5, share=0.3).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(found) == asked and all(len(x) == 5 for x in found.values())
+    score = v[asked] @ v.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert sum(len(found[q] & set(b.tolist())) for q, b in zip(asked, best)) >= 0.9 * 5 * len(asked)
