@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions import features as fx
 from clickcast.operators.ranking import rank_within_groups
+from clickcast.sources.tables import materialize
 
 DEFAULT_SEED = 42
 BALANCE_BUCKETS = 4096  # hash buckets used to find the cut among non-clicks
@@ -91,7 +92,7 @@ def balance_with_counts(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "l
 
     The cut is found from a summary of at most ``buckets`` rows (non-clicks per hash bucket): all
     non-clicks in lower buckets are kept by a filter, and only the one bucket holding the cut is
-    ranked, spread over many tasks. Identical rows have identical hashes, so which copies are
+    ranked, spread over many tasks. The input is read three times. Identical rows have identical hashes, so which copies are
     picked cannot change the result.
     """
     click = fx.is_click(label)
@@ -122,14 +123,13 @@ def balance_with_counts(df: DataFrame, seed: int = DEFAULT_SEED, label: str = "l
             cut_bucket, remaining = int(r["__bucket"]), wanted - running
             break
         running += n
-    non_clicks = ~F.col("__click")
-    below = keyed.where(non_clicks & (F.col("__bucket") < F.lit(cut_bucket))).select(*out_cols)
-    result = clicks.unionByName(below)
+    result = keyed.where(F.col("__click") | (F.col("__bucket") < F.lit(cut_bucket))).select(*out_cols)
     if remaining > 0:
         second = content_hash(df, seed, "balance-order")
-        cut_rows = keyed.where(non_clicks & (F.col("__bucket") == F.lit(cut_bucket))).select(
+        # Ranking reads its rows twice; the bucket's few rows are written first, so the input isn't.
+        cut_rows = materialize(keyed.where(~F.col("__click") & (F.col("__bucket") == F.lit(cut_bucket))).select(
             *out_cols, "__h", second.alias("__h2"), F.monotonically_increasing_id().alias("__tie")
-        )
+        ))
         ranked = rank_within_groups(
             cut_rows, [], [F.col("__h"), F.col("__h2"), F.col("__tie")], out="__rank"
         )
