@@ -34,9 +34,10 @@ def compare_rates_with_codes(impressions: DataFrame) -> DataFrame:
     """``features, auc``: the held-out ROC area of a forest that gets publisher and media as click rates, and of
     one that gets them as category codes. Both see the same rows and otherwise the same features."""
     train, held_out = split_sides(impressions.withColumn("media", fx.fill_media("media")), TRAIN_SHARE)
-    # Rates come from all training rows, as balanced ones would make clicks look too frequent.
-    balanced = materialize(balance_classes(out_of_fold_rates(train, RATED_COLUMNS).drop("fold")))
-    tested = training_rates(held_out, train, RATED_COLUMNS)
+    # Rates come from all training rows, as balanced ones would make clicks look too frequent. Balancing, both
+    # models and the ranking of scores read their rows several times, so these are written first.
+    balanced = materialize(balance_classes(materialize(out_of_fold_rates(train, RATED_COLUMNS).drop("fold"))))
+    tested = materialize(training_rates(held_out, train, RATED_COLUMNS))
     with_codes = fit_click_model(balanced).pipeline
     cleaner, codes, _, _ = with_codes.stages
     coded = PipelineModel(stages=[cleaner, codes])
@@ -46,7 +47,8 @@ def compare_rates_with_codes(impressions: DataFrame) -> DataFrame:
     with_rates = PipelineModel(stages=[coded, inputs, forest.fit(inputs.transform(coded.transform(balanced)))])
     scored = [scored_rows(model, tested).withColumn("features", F.lit(name))
               for name, model in (("click rates", with_rates), ("category codes", with_codes))]
-    return ev.roc_auc(scored[0].unionByName(scored[1]), ["features"], score="probability")
+    pairs = materialize(scored[0].unionByName(scored[1]).select("features", "label", "probability"))
+    return ev.roc_auc(pairs, ["features"], score="probability")
 
 
 def click_rate_encoding(spark: SparkSession, table_dir: str) -> DataFrame:

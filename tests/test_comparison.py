@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clickcast.operators.rate_encoding import out_of_fold_rates, training_rates
+from clickcast.plans import comparison
 from clickcast.plans.comparison import backtest, candidate_scores, challenge, compare_rates_with_codes
 from clickcast.sources.score_store import store_scores, stored_scores
 from clickcast.sources.tables import read_table
@@ -109,3 +110,10 @@ def test_held_out_rates_come_from_training_rows(spark):
 def test_both_encodings_are_reported(spark, sf001):
     got = {r.features: r.auc for r in compare_rates_with_codes(read_table(spark, sf001, "impressions")).collect()}
     assert set(got) == {"click rates", "category codes"} and all(0.5 < a < 1 for a in got.values())
+
+
+def test_rates_are_joined_once_before_balancing(spark, sf0001, monkeypatch):
+    plans, balance = [], comparison.balance_classes
+    monkeypatch.setattr(comparison, "balance_classes", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or balance(rows))
+    compare_rates_with_codes(read_table(spark, sf0001, "impressions"))
+    assert len(plans) == 1 and "Join" not in plans[0]
