@@ -169,7 +169,9 @@ SCORE_SCHEMA = T.StructType(
         T.StructField("scored_at", T.TimestampType()),
     ]
 )
-MONITOR_SPLITS = 4
+SEEN_SCORES = ("impid string, model string, scored_day date, n bigint, said_click bigint, said_none bigint, "
+               "score_sum double")
+SEEN_FACTS = "impid string, clicked boolean"
 
 
 def _monitor_log(output: str) -> UpdateLog:
@@ -180,8 +182,7 @@ def _monitor_log(output: str) -> UpdateLog:
     return UpdateLog(output, MONITOR_SCHEMA, add_up)
 
 
-def model_monitor_stream(scores: DataFrame, impressions: DataFrame, output: str, checkpoint: str,
-                         splits: int = MONITOR_SPLITS) -> None:
+def model_monitor_stream(scores: DataFrame, impressions: DataFrame, output: str, checkpoint: str) -> None:
     """Match stored scores with impressions and their clicks as both arrive, in either order, and keep
     totals per model and day of scoring (:func:`model_monitor_totals`).
 
@@ -190,32 +191,53 @@ def model_monitor_stream(scores: DataFrame, impressions: DataFrame, output: str,
     counts a score as a pair without a click; the second corrects that, however late it comes. So every
     match only adds to the totals, and neither order nor restarts change the result.
 
-    The state holds all scores and both facts of each impression. The scores of one impid are dealt over
-    ``splits`` tasks, each of which gets the facts.
+    What has arrived is kept in tables under ``<output>/seen``, not in memory: the facts, and the scores
+    added up per impid, model and day. Each micro-batch adds its own folder, replaced if it is replayed,
+    and reads those of earlier batches.
     """
     known = scores.where("impid IS NOT NULL AND score IS NOT NULL AND prediction IS NOT NULL").select(
-        "impid", F.pmod(F.xxhash64("model", "scored_at", "score"), F.lit(splits)).cast("int").alias("split"), "model", "score", "prediction",
-        fx.utc_date(F.unix_seconds("scored_at")).alias("scored_day"),
-    )
+        "impid", "model", "score", "prediction", fx.utc_date(F.unix_seconds("scored_at")).alias("scored_day"))
     facts = F.when(fx.is_click("label"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    facts = impressions.where("impid IS NOT NULL").select("impid", F.explode(facts).alias("clicked")).dropDuplicates(["impid", "clicked"])
-    facts = facts.select("impid", "clicked", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"))
-    matches = known.join(facts, ["impid", "split"])
-
-    said_click = F.col("prediction") == F.lit(1.0)
-    new = ~F.col("clicked")
+    facts = impressions.where("impid IS NOT NULL").select("impid", F.explode(facts).alias("clicked"))
+    arrivals = known.unionByName(facts, allowMissingColumns=True)  # a score has no ``clicked``
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("model", "scored_day").agg(
-            F.count_if(new).alias("pairs"), F.count_if(~new).alias("clicks"), F.count_if(new & said_click).alias("predicted_clicks"),
+        spark = batch.sparkSession
+
+        def earlier(part: str, schema: str) -> DataFrame:
+            rows = _empty_or_read(spark, f"{output}/seen/{part}", T.StructType.fromDDL(f"{schema}, {BATCH} bigint"))
+            return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
+
+        def keep(rows: DataFrame, part: str, schema: str) -> DataFrame:
+            path = f"{output}/seen/{part}/{BATCH}={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(schema).parquet(path)
+
+        old_scores, old_facts = earlier("scores", SEEN_SCORES), earlier("facts", SEEN_FACTS)
+        new_scores = keep(batch.where("clicked IS NULL").groupBy("impid", "model", "scored_day").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.lit(1.0)).alias("said_click"),
+            F.count_if(F.col("prediction") == F.lit(0.0)).alias("said_none"), F.sum("score").alias("score_sum"),
+        ), "scores", SEEN_SCORES)
+        said = batch.where("clicked IS NOT NULL").select("impid", "clicked").distinct()
+        if batch_id:
+            said = said.join(old_facts.join(said, ["impid", "clicked"], "left_semi"), ["impid", "clicked"], "left_anti")
+        new_facts = keep(said, "facts", SEEN_FACTS)
+
+        matches = new_scores.join(new_facts, "impid")
+        if batch_id:
+            matches = matches.union(new_scores.join(old_facts, "impid")).union(old_scores.join(new_facts, "impid"))
+        new = ~F.col("clicked")
+        totals = matches.groupBy("model", "scored_day").agg(
+            F.sum(F.when(new, F.col("n")).otherwise(0)).alias("pairs"),
+            F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("clicks"),
+            F.sum(F.when(new, F.col("said_click")).otherwise(0)).alias("predicted_clicks"),
             # Until a click is known, 0 is the right prediction; the click turns that round.
-            F.sum(F.when(new, F.when(F.col("prediction") == F.lit(0.0), 1).otherwise(0))
-                  .when(said_click, 1).when(F.col("prediction") == F.lit(0.0), -1).otherwise(0)).alias("correct"),
-            F.sum(F.when(new, F.col("score")).otherwise(F.lit(0.0))).alias("score_sum"),
+            F.sum(F.when(new, F.col("said_none")).otherwise(F.col("said_click") - F.col("said_none"))).alias("correct"),
+            F.sum(F.when(new, F.col("score_sum")).otherwise(F.lit(0.0))).alias("score_sum"),
         )
         _monitor_log(output).write(totals, batch_id)
 
-    _run(matches.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+    _run(arrivals.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 
 
 def model_monitor_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs stopped and restarted on the same checkpoint lose and repeat nothing."""
 
 import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -82,6 +83,24 @@ def test_monitor_corrects_totals_when_clicks_come_late(spark):
         assert got == want, order
 
 
+def test_monitor_keeps_what_arrived_in_tables_instead_of_memory(spark):
+    # Made-up scores of one impression, far more than it has models and days.
+    day = datetime.datetime(2026, 3, 2, 12, 0, tzinfo=datetime.timezone.utc)
+    views = spark.createDataFrame([("a", False), ("a", True)], "impid string, label boolean")
+    base = tempfile.mkdtemp(prefix="clickcast-test-")
+    land(views.limit(0), f"{base}/views", "none")
+    for part in ("first", "second"):
+        land(spark.createDataFrame([("a", "m", 0.5, 1.0, day)] * 500, jobs.SCORE_SCHEMA), f"{base}/scores", part)
+        if part == "second":
+            land(views, f"{base}/views", part)
+        jobs.model_monitor_stream(jobs.read_stream(spark, f"{base}/scores/*", jobs.SCORE_SCHEMA),
+                                  jobs.read_stream(spark, f"{base}/views/*", views.schema), f"{base}/out", f"{base}/ckpt")
+    assert not os.path.exists(f"{base}/ckpt/state")
+    assert sorted(r.n for r in spark.read.parquet(f"{base}/out/seen/scores").collect()) == [500, 500]
+    (total,) = jobs.model_monitor_totals(spark, f"{base}/out").collect()
+    assert (total.pairs, total.clicks, total.predicted_clicks, total.correct, total.mean_score) == (1000, 1000, 1000, 1000, 0.5)
+
+
 def test_dedupe_passes_each_impid_once_across_restarts(spark):
     # Made-up impressions: "a" arrives in both parts, nulls pass every time.
     schema = "impid string, publisher string, timestamp bigint, label boolean, os string"
