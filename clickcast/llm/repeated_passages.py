@@ -79,12 +79,14 @@ def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ids, where = batch.column("id").to_numpy()[doc], where - at[doc]
         # Of the documents at hand that hold a seed, only the first goes on to look for an earlier one, so
         # a seed that very many documents hold does not fill a task.
+        # Rows stay in the order of the texts, in which neighbours share an id and take less room in the shuffle.
         order = np.lexsort((ids, seed))
-        seed, ids, where = seed[order], ids[order], where[order]
-        first = np.maximum.accumulate(np.where(np.concatenate([[True], seed[1:] != seed[:-1]]), np.arange(len(seed)), 0)) \
-            if len(seed) else order
-        met = ids != ids[first]
-        lead_id, lead_pos = pa.array(ids[first], mask=~met), pa.array(where[first].astype(np.int32), mask=~met)
+        lead = np.empty_like(order)
+        if len(order):
+            change = np.concatenate([[True], np.diff(seed[order].view(np.int64)) != 0])
+            lead[order] = order[np.maximum.accumulate(np.where(change, np.arange(len(order)), 0))]
+        met = ids != ids[lead]
+        lead_id, lead_pos = pa.array(ids[lead], mask=~met), pa.array(where[lead].astype(np.int32), mask=~met)
         seed = np.where(met, mix(seed + ids.astype(np.uint64)), seed)  # these are done; spread them
         yield pa.record_batch({"seed": pa.array(seed.view(np.int64)), "id": pa.array(ids), "pos": pa.array(where.astype(np.int32)),
                                "lead_id": lead_id, "lead_pos": lead_pos})
@@ -282,12 +284,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "id", F.coalesce("lead_id", "first.id").alias("lead_id"), "pos", F.coalesce("lead_pos", "first.pos").alias("lead_pos")).where("id != lead_id")
     chains = matches.repartition("id").sortWithinPartitions("id", "lead_id", "pos", "lead_pos").mapInArrow(
         _chain_batches, "id bigint, lead_id bigint, p array<int>, q array<int>, n array<int>")
-    chains = work.save(chains, "chains")
+    chains = work.save(chains, "chains", free_shuffles=True)  # the seeds take far more room than all that follows
 
     named = chains.select("id").union(chains.select("lead_id")).distinct()
     wanted = work.spark.sparkContext.broadcast(id_filter(named, "id"))
     words = work.save(docs.withColumn("slot", slot("id")).mapInArrow(
-        _word_batches(wanted), "id bigint, words array<int>").dropDuplicates(["id"]), "words")
+        _word_batches(wanted), "id bigint, words array<int>").dropDuplicates(["id"]), "words", free_shuffles=True)
 
     def stretch(starts: str) -> tuple:
         lo = F.greatest(F.lit(0), F.element_at(starts, 1) - FLANK)

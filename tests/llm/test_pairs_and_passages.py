@@ -1,6 +1,7 @@
 """Near duplicates, repeated passages and vector groups against brute force, odd rows included."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from clickcast.llm.jaccard_join import near_duplicates
 from clickcast.llm.multi_index import nearest_neighbours
 from clickcast.llm.projection_dedup import near_duplicate_vectors
 from clickcast.llm.repeated_passages import chain, remove_repeated_passages, repeated_passages
+from clickcast.llm.workspace import FREE_SHUFFLES, Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -115,6 +117,28 @@ def test_fragments_do_not_hide_a_whole_passage(spark):
     assert found == {(3000 + k, 2000 + k) for k in range(n)}
 
 
+def test_seeds_leave_the_disk_before_words_are_read(spark, monkeypatch):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before, left, save = shuffled(), {}, Workspace.save
+
+    def watched(self, df, name, **options):
+        saved = save(self, df, name, **options)
+        until = time.time() + 10  # files go in the background
+        while shuffled() - before and name == "chains" and time.time() < until:
+            time.sleep(0.1)
+        left[name] = shuffled() - before
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    setting = spark.conf.get(FREE_SHUFFLES, None)
+    text = " ".join(made_up_words(np.random.default_rng(3), 80))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string").repartition(2)
+    assert [(r.doc_id, r.source_id, r.matched_words) for r in repeated_passages(docs).collect()] == [(2, 1, 80)]
+    assert left["chains"] == set()
+    assert spark.conf.get(FREE_SHUFFLES, None) == setting
+
+
 def test_chain_prefers_close_blocks_in_order():
     p, q, n = np.array([0, 20, 40, 22]), np.array([0, 20, 40, 900]), np.array([10, 10, 10, 12])
     assert chain(p, q, n) == [[0, 1, 2], [3]]
