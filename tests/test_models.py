@@ -15,6 +15,7 @@ from clickcast.operators.models import (
     RANDOM_FOREST,
     encoded_training_rows,
     fit_click_model,
+    make_classifier,
     scored_rows,
 )
 from clickcast.operators.sampling import balance_classes, split_sides
@@ -77,6 +78,21 @@ def test_trees_see_open_features_as_numbers_and_the_others_as_categories(spark,
     assert len(kinds["nominal"]) == 17
 
 
+def test_encoded_rows_of_a_scattered_table_have_few_partitions(spark, sf0001):
+    imp = read_table(spark, sf0001, "impressions")
+    encoded = encoded_training_rows(imp.repartition(50)).rows
+    assert encoded.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert encoded.count() == 2 * imp.where("label").count()
+
+
+def test_forest_keeps_node_ids_and_grows_the_same_trees(spark, sf0001):
+    encoded = encoded_training_rows(read_table(spark, sf0001, "impressions"))
+    learner = make_classifier(RANDOM_FOREST, encoded.max_codes, ClassifierSettings(num_trees=5, forest_depth=8))
+    assert learner.getCacheNodeIds()
+    trees = [learner.copy({learner.cacheNodeIds: keep}).fit(encoded.rows).toDebugString.split("\n", 1)[1] for keep in (True, False)]
+    assert trees[0] == trees[1]
+
+
 def test_row_scores_the_same_alone_and_in_a_batch(spark, forest, sf001):
     requests = read_table(spark, sf001, "bid_requests").withColumn("label", F.lit(None).cast("boolean"))
     batch = {r.impid: r.probability for r in scored_rows(forest.pipeline, requests).collect() if r.impid}
